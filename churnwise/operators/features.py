@@ -62,7 +62,13 @@ def contract_peer_means(clean: DataFrame) -> DataFrame:
 
 def collect_peer_means(spark: SparkSession, clean: DataFrame) -> DataFrame:
     """Peer means as a small local table, size checked before any broadcast."""
-    rows = collect_bounded(contract_peer_means(clean), MAX_PEER_GROUPS, "contract groups")
+    return bounded_peer_means(spark, contract_peer_means(clean))
+
+
+def bounded_peer_means(spark: SparkSession, peers: DataFrame) -> DataFrame:
+    """A computed or saved peer-mean table as a small local table (size checked)."""
+    rows = collect_bounded(peers.select(*[f.name for f in PEER_SCHEMA.fields]),
+                           MAX_PEER_GROUPS, "contract groups")
     return small_frame(spark, rows, PEER_SCHEMA)
 
 

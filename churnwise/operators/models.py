@@ -148,6 +148,8 @@ def staged_probabilities(model, rows: DataFrame, counts: list[int]) -> DataFrame
 def _fold_metrics(scored: DataFrame, prob_cols: dict[str, str]) -> dict[str, tuple]:
     """AUC, sensitivity and specificity at probability > 0.5, per probability column."""
     ev = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC", numBins=0)
+    # Several passes read the fold's scores; keep only the needed columns once.
+    scored = scored.select("label", *prob_cols.values()).persist()
     counts = scored.agg(*[
         F.count_if((F.col(c) > 0.5) & (F.col("label") == 1.0)).alias(f"tp_{k}")
         for k, c in prob_cols.items()
@@ -162,6 +164,7 @@ def _fold_metrics(scored: DataFrame, prob_cols: dict[str, str]) -> dict[str, tup
         sens = counts[f"tp_{k}"] / counts["_p"] if counts["_p"] else None
         spec = counts[f"tn_{k}"] / counts["_n"] if counts["_n"] else None
         out[k] = (auc, sens, spec)
+    scored.unpersist()
     return out
 
 

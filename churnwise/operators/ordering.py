@@ -127,7 +127,8 @@ def running_sums(df: DataFrame, order: Sequence[Column], sums: dict[str, str],
         for pdf in batches:
             if pdf.empty:
                 continue
-            marks = pdf[kcols].astype(object).fillna("\u0000")
+            marks = pdf[kcols].astype(object)
+            marks = marks.where(marks.notna(), "\u0000")
             change = (marks != marks.shift()).any(axis=1).to_numpy()
             change[0] = True
             bounds = list(np.flatnonzero(change)) + [len(pdf)]

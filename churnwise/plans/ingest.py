@@ -38,6 +38,11 @@ def index_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     return idx.vintages(tables.responses(spark, data_dir))
 
 
+def index_series_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and month: vintages seen, revisions and the largest step between them."""
+    return idx.revisions(tables.responses(spark, data_dir))
+
+
 def stage_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the snapshot unchanged as a table of the retention database."""
     return stage_table(spark, tables.customers(spark, data_dir), SNAPSHOT_TABLE)
@@ -79,7 +84,7 @@ def duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # stating what each job returns; the tests compare the jobs with it.
 
 RESPONSES_PARSED_SQL = """
-SELECT fetch_id, series_id, fetched_at, http_status,
+SELECT fetch_id, series_id, CAST(fetched_at AS TIMESTAMP) AS fetched_at, http_status,
        CASE WHEN parsed THEN body END AS body, parsed
 FROM (
   SELECT *, COALESCE(http_status = 200 AND CASE WHEN json_valid(body) THEN
@@ -174,3 +179,16 @@ JOIN (SELECT "customerID", COUNT(*) AS n_distinct_rows FROM d GROUP BY 1) d
   ON c."customerID" IS NOT DISTINCT FROM d."customerID"
 WHERE c.n_rows >= 2
 """
+
+INDEX_SERIES_REVISIONS_SQL = f"""
+WITH v AS ({INDEX_VINTAGES_SQL}),
+o AS (
+  SELECT *, LAG(cpi_value) OVER w AS prev, ROW_NUMBER() OVER w AS rn
+  FROM v WINDOW w AS (PARTITION BY series_id, observation_date ORDER BY fetched_at, fetch_id))
+SELECT series_id, observation_date, COUNT(*) AS n_vintages,
+       COUNT(*) FILTER (WHERE rn > 1 AND cpi_value IS DISTINCT FROM prev) AS n_revisions,
+       arg_min_null(cpi_value, (fetched_at, fetch_id)) AS first_value,
+       arg_max_null(cpi_value, (fetched_at, fetch_id)) AS latest_value,
+       MAX(abs(cpi_value - prev)) AS max_step
+FROM o GROUP BY series_id, observation_date
+"""

@@ -39,18 +39,36 @@ def fingerprint(df: DataFrame) -> str:
     return f"{row['n']}-{row['h']}"
 
 
-def _settings() -> list[models.Setting]:
+def default_settings() -> list[models.Setting]:
+    """The tuning grid: logistic, forest of 500 trees over 2/18/34 features per
+    split, boosted trees over 50/100/150 trees x depth 1/2/3."""
     return models.logistic_settings() + models.forest_settings() + models.boosted_settings()
 
 
+def _memory_gb(spark: SparkSession) -> float:
+    text = spark.sparkContext.getConf().get("spark.driver.memory", "1g").strip().lower()
+    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    if text and text[-1] in units:
+        return float(text[:-1]) * units[text[-1]]
+    return float(text) / 1024 ** 3
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """Concurrent fits: several when the driver heap allows, else one at a time."""
+    return 4 if _memory_gb(spark) >= 8 else 1
+
+
 class ModelStore:
     """Training artifacts of one labelled snapshot, kept on shared storage."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, parallelism: int = 4):
-        self.spark, self.data_dir, self.parallelism = spark, data_dir, parallelism
+    def __init__(self, spark: SparkSession, data_dir: str,
+                 settings: list[models.Setting] | None = None, parallelism: int | None = None):
+        self.spark, self.data_dir = spark, data_dir
+        self.settings = settings or default_settings()
+        self.parallelism = parallelism or default_parallelism(spark)
         raw = tables.customers(spark, data_dir)
         resp = tables.responses(spark, data_dir)
-        params = repr([(s.model, s.params, sorted(s.options.items())) for s in _settings()])
+        params = repr([(s.model, s.params, sorted(s.options.items())) for s in self.settings])
         key = hashlib.md5("|".join([fingerprint(raw), fingerprint(resp), params])
                           .encode()).hexdigest()[:16]
         self.root = work_path(spark, "models", key)
@@ -124,7 +142,7 @@ class ModelStore:
 
     # -- cross-validation and final models -----------------------------
     def cv(self, family: str) -> DataFrame:
-        settings = [s for s in _settings() if s.model == family]
+        settings = [s for s in self.settings if s.model == family]
 
         def build():
             design = self.train_design().repartition(_train_partitions(self.train_design()))
@@ -138,7 +156,7 @@ class ModelStore:
         return self._table(f"cv_{family}", build)
 
     def chosen(self, family: str) -> models.Setting:
-        settings = [s for s in _settings() if s.model == family]
+        settings = [s for s in self.settings if s.model == family]
         rows = [tuple(r) for r in self.cv(family).collect()]
         params = models.choose(rows, settings)[family]
         return next(s for s in settings if s.params == params)

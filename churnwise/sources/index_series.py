@@ -69,14 +69,13 @@ def fetch_audit(responses: DataFrame) -> DataFrame:
     obs = F.col("observations")
     missing = F.filter(obs, lambda o: index_number(o["value"]).isNull())
     dates = F.transform(obs, lambda o: _to_date(o["date"]))
+    parsed = F.col("parsed")
     return p.select(
         "fetch_id", "series_id", "fetched_at", "http_status", "parsed",
-        F.size(obs).cast("bigint").alias("n_observations"),
-        F.size(missing).cast("bigint").alias("n_missing"),
+        F.when(parsed, F.size(obs)).cast("bigint").alias("n_observations"),
+        F.when(parsed, F.size(missing)).cast("bigint").alias("n_missing"),
         F.array_min(dates).alias("first_date"),
-        F.array_max(dates).alias("last_date"),
-    ).withColumn("n_observations", F.when(F.col("parsed"), F.col("n_observations")))\
-     .withColumn("n_missing", F.when(F.col("parsed"), F.col("n_missing")))
+        F.array_max(dates).alias("last_date"))
 
 
 def _flatten(df: DataFrame, keep: list[str]) -> DataFrame:
@@ -108,3 +107,31 @@ def latest_series(responses: DataFrame, series: str = INDEX_SERIES,
         F.col("fetch_id").isNotNull())
     flat = _flatten(_with_unique_dates(newest), [])
     return flat.filter(F.col("observation_date") >= F.lit(start))
+
+
+def revisions(responses: DataFrame) -> DataFrame:
+    """How each month's value moved across successive usable vintages of a series.
+
+    Vintages of a (series, month) pair are ordered by arrival (fetched_at,
+    then fetch id); a revision is a change of value from the previous
+    vintage, including a value appearing or disappearing. The window's key is
+    (series, month), so each task orders only the few vintages of its months.
+    """
+    from pyspark.sql import Window
+
+    v = vintages(responses)
+    w = Window.partitionBy("series_id", "observation_date").orderBy("fetched_at", "fetch_id")
+    prev = F.lag("cpi_value").over(w)
+    first = F.row_number().over(w) == 1
+    changed = ~first & ~F.col("cpi_value").eqNullSafe(prev)
+    step = F.abs(F.col("cpi_value") - prev)
+    flagged = v.select("series_id", "observation_date", "fetched_at", "fetch_id", "cpi_value",
+                       changed.alias("_changed"), step.alias("_step"))
+    last = F.max_by("cpi_value", F.struct("fetched_at", "fetch_id"))
+    first_value = F.min_by("cpi_value", F.struct("fetched_at", "fetch_id"))
+    return flagged.groupBy("series_id", "observation_date").agg(
+        F.count(F.lit(1)).alias("n_vintages"),
+        F.count_if("_changed").alias("n_revisions"),
+        first_value.alias("first_value"),
+        last.alias("latest_value"),
+        F.max("_step").alias("max_step"))

@@ -8,6 +8,7 @@ from oracle import check_job
 
 CASES = {
     "index_vintages": (ingest.index_vintages, ingest.INDEX_VINTAGES_SQL),
+    "index_series_revisions": (ingest.index_series_revisions, ingest.INDEX_SERIES_REVISIONS_SQL),
     "load_index_series": (ingest.load_index_series, ingest.LOAD_INDEX_SERIES_SQL),
     "index_fetch_audit": (ingest.index_fetch_audit, ingest.INDEX_FETCH_AUDIT_SQL),
     "stage_customer_snapshot": (ingest.stage_customer_snapshot, ingest.STAGE_CUSTOMER_SNAPSHOT_SQL),
