@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,7 +53,12 @@ def rate(num: Column, den: Column, scale: float = 1.0) -> Column:
 
 def safe_name(prefix: str, level: str) -> str:
     """Column name for a level: lower case, each run of other characters one '_'."""
-    import re
-
     body = re.sub(r"[^a-z0-9]+", "_", level.lower()).strip("_")
     return f"{prefix}_{body}"
+
+
+def format_p_value(p: Column, eps: float = 0.001, digits: int = 4) -> Column:
+    """p-value text for reports: '< eps' below the floor, else rounded digits."""
+    return (F.when(p.isNull(), F.lit(None).cast("string"))
+             .when(p < F.lit(eps), F.lit(f"< {eps:g}"))
+             .otherwise(F.format_number(p, digits)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.columns import is_labelled
+from churnwise.functions.columns import format_p_value, is_labelled
 from churnwise.functions.distributions import chi2_p_value, t_p_value
 from churnwise.operators.describe import long_values
 from churnwise.schema import LABEL, NEGATIVE, POSITIVE, SCREENED
@@ -42,6 +42,14 @@ def welch_t_test(df: DataFrame, value: str = "monthly_charges", alpha: float = 0
     return out.withColumn("significant", F.col("p_value") < F.lit(alpha))
 
 
+def significance_verdict(test: DataFrame, alpha: float = 0.05, eps: float = 0.001) -> DataFrame:
+    """Add the report's verdict text and a floored p-value label to a test row."""
+    verdict = F.when(F.col("p_value") < F.lit(alpha), F.lit("significant")).otherwise(
+        F.lit("not significant"))
+    return test.withColumn("verdict", verdict).withColumn(
+        "p_label", format_p_value(F.col("p_value"), eps))
+
+
 def contingency(df: DataFrame, columns: list[str] = SCREENED) -> DataFrame:
     """Labelled rows per (column, non-null value): n, No and Yes counts."""
     rows = df.filter(is_labelled(F.col(LABEL)))

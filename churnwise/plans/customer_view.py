@@ -9,8 +9,8 @@ from churnwise.plans import tables
 from churnwise.plans.ingest import LOAD_INDEX_SERIES_SQL
 from churnwise.schema import FEATURE_SCHEMA
 from churnwise.session import work_path
-from churnwise.sources.sinks import (read_csv_declared, write_csv_replace,
-                                     write_parquet_replace)
+from churnwise.sources.sinks import (read_csv_declared, read_parquet_current,
+                                     write_csv_replace, write_parquet_replace)
 
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def export_feature_snapshot(spark: SparkSession, data_dir: str,
         write_csv_replace(rows, path)
         return read_csv_declared(spark, path, FEATURE_SCHEMA)
     write_parquet_replace(rows, path)
-    return spark.read.schema(FEATURE_SCHEMA).parquet(path)
+    return read_parquet_current(spark, path, FEATURE_SCHEMA)
 
 
 def contract_peer_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.ml.classification import GBTClassificationModel, RandomForestClassi
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from churnwise.functions.columns import label_value
 from churnwise.operators import encoding, evaluation, features as feat, models, sampling
@@ -26,6 +25,7 @@ from churnwise.plans import tables
 from churnwise.plans.customer_view import MODEL_FRAME_SQL
 from churnwise.schema import FEATURE_NAMES, ID, LABEL
 from churnwise.session import collect_bounded, work_path
+from churnwise.sources.sinks import latest_version, new_version_path, write_version
 
 CV_SCHEMA = ("model string, params string, fold int, auc double, sensitivity double, "
              "specificity double")
@@ -78,13 +78,12 @@ class ModelStore:
         return f"{self.root}/{name}"
 
     def _table(self, name: str, build) -> DataFrame:
+        """The stored table ``name``, written from ``build()`` the first time."""
         with _LOCK:
-            try:
-                return self.spark.read.parquet(self.path(name))
-            except AnalysisException:
-                # Absent, or left unreadable by a write that stopped early.
-                build().write.mode("overwrite").parquet(self.path(name))
-                return self.spark.read.parquet(self.path(name))
+            current = latest_version(self.spark, self.path(name))
+            if current is None:
+                current = write_version(build(), self.path(name))
+            return self.spark.read.parquet(current)
 
     # -- data ----------------------------------------------------------
     def series(self) -> DataFrame:
@@ -165,12 +164,14 @@ class ModelStore:
         loader = {"logistic": GeneralizedLinearRegressionModel,
                   "forest": RandomForestClassificationModel,
                   "boosted": GBTClassificationModel}[family]
-        path = self.path(f"model_{family}")
+        base = self.path(f"model_{family}")
         with _LOCK:
-            try:
-                return loader.load(path)
-            except Exception:
-                pass
+            current = latest_version(self.spark, base)
+            if current is not None:
+                try:
+                    return loader.load(current)
+                except Exception:
+                    pass  # an interrupted save; fit again into a new version
             s = self.chosen(family) if family != "logistic" else None
             design = self.train_design()
             design = design.repartition(_train_partitions(design))
@@ -183,6 +184,7 @@ class ModelStore:
             else:
                 o = s.options
                 m = models.fit_boosted(models.as_vectors(design), o["trees"], o["depth"])
+            path = new_version_path(base)
             m.write().save(path)
             return loader.load(path)
 

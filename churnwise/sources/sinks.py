@@ -1,14 +1,21 @@
-"""Folder sinks that replace earlier output in full.
+"""Versioned folder sinks: every write is a new complete copy, nothing is deleted.
 
-Spark's overwrite mode removes the old copy before the job writes, and the
-file committer publishes task files only when the job commits. A rerun after
-a stop rewrites the same deterministic rows, so a folder never holds a mix of
-two runs.
+Each write goes to a fresh ``v=<microseconds>`` folder under the output path
+through Spark's file committer, which publishes the files only when the job
+commits. Readers take the newest version that holds data files, so a reader
+never sees a mix of two runs: a run that stopped midway left no visible files
+and the previous copy stays current until a rerun completes. Earlier versions
+are kept (retention is an operations choice, not this library's).
 """
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 # Written CSV keeps every text exactly: a null is an unquoted empty field, an
 # empty string is written as "" and surrounding spaces are never trimmed.
@@ -33,16 +40,54 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+_VERSION = re.compile(r"/v=(\d+)/")
+
+
+def new_version_path(base: str) -> str:
+    return f"{base.rstrip('/')}/v={time.time_ns() // 1000:017d}"
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """The newest version folder under ``base`` that holds files, or None."""
+    try:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(base).select("path"))
+        found = files.select(F.regexp_extract("path", _VERSION.pattern, 1).alias("v")) \
+            .filter(F.col("v") != "").agg(F.max("v")).first()[0]
+    except AnalysisException:
+        return None
+    return f"{base.rstrip('/')}/v={found}" if found else None
+
+
+def write_version(df: DataFrame, base: str, fmt: str = "parquet",
+                  options: dict | None = None) -> str:
+    """Write ``df`` as a new version under ``base``; returns the version folder."""
+    path = new_version_path(base)
+    df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
+    return path
+
+
+def write_parquet_replace(df: DataFrame, path: str) -> str:
+    """A new current Parquet copy at ``path``."""
+    return write_version(df, path, "parquet")
+
 
-def write_parquet_replace(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def write_csv_replace(df: DataFrame, path: str) -> str:
+    """A new current headed-CSV copy at ``path`` (no row numbers)."""
+    return write_version(df, path, "csv", CSV_WRITE_OPTIONS)
 
 
-def write_csv_replace(df: DataFrame, path: str) -> None:
-    """Headed CSV without row numbers, replacing ``path``."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+def read_parquet_current(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    current = latest_version(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no complete copy under {path}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(current)
 
 
 def read_csv_declared(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read headed CSV against a declared schema; columns map by header name."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read the current headed-CSV copy against a declared schema (columns by header)."""
+    current = latest_version(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no complete copy under {path}")
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(current)

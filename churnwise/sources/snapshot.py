@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.schema import ACTIVE_SCHEMA, DATABASE, RAW_SCHEMA
 from churnwise.session import work_path
-from churnwise.sources.sinks import read_csv_declared, write_csv_replace
+from churnwise.sources.sinks import read_csv_declared, write_csv_replace, write_version
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -34,14 +34,18 @@ def stage_table(spark: SparkSession, df: DataFrame, table: str,
                 database: str = DATABASE) -> DataFrame:
     """Replace ``database.table`` with the rows of ``df`` and return the table.
 
-    The table is external, stored as Parquet under the database folder, so a
-    new session finds the same files; each run overwrites them in full.
+    The rows go to a new Parquet version folder under the database folder;
+    the external table is then pointed at it, so readers switch from the old
+    complete copy to the new one and no file is deleted.
     """
     location = ensure_database(spark, database)
     name = f"{database}.{table}"
-    (df.write.mode("overwrite").format("parquet")
-       .option("path", f"{location}/{table}").saveAsTable(name))
-    spark.catalog.refreshTable(name)
+    path = write_version(df, f"{location}/{table}")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     return spark.table(name)
 
 

@@ -42,3 +42,14 @@ def test_chi2_two_df_identity():
 def test_tiny_p_values_underflow_to_zero_not_negative():
     assert 0.0 <= t_two_sided(80.0, 5000.0) < 1e-300 or t_two_sided(80.0, 5000.0) == 0.0
     assert chi2_upper(5000.0, 3) >= 0.0
+
+
+def test_significance_verdict_labels(spark):
+    from churnwise.operators.inference import significance_verdict
+
+    rows = spark.createDataFrame([(1e-20,), (0.2,), (None,)], "p_value double")
+    out = {r["p_value"]: (r["verdict"], r["p_label"])
+           for r in significance_verdict(rows).collect()}
+    assert out[1e-20] == ("significant", "< 0.001")
+    assert out[0.2] == ("not significant", "0.2000")
+    assert out[None][1] is None
