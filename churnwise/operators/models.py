@@ -54,9 +54,11 @@ def logistic_settings() -> list[Setting]:
 
 
 def forest_settings(features_per_split=(2, 18, 34), trees: int = 500,
-                    depth: int = 6) -> list[Setting]:
+                    depth: int = 6, memory_mb: int = 512) -> list[Setting]:
+    """Forest settings; ``memory_mb`` bounds the split statistics held per pass."""
     return [Setting("forest", f"features_per_split={m}",
-                    {"m": m, "trees": trees, "depth": depth}) for m in features_per_split]
+                    {"m": m, "trees": trees, "depth": depth, "memory_mb": memory_mb})
+            for m in features_per_split]
 
 
 def boosted_settings(trees=(50, 100, 150), depths=(1, 2, 3)) -> list[Setting]:
@@ -103,11 +105,12 @@ def logistic_probability(model, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumnRenamed("_p", "probability_yes")
 
 
-def fit_forest(train: DataFrame, m: int, trees: int = 500, depth: int = 6, seed: int = SEED):
+def fit_forest(train: DataFrame, m: int, trees: int = 500, depth: int = 6, seed: int = SEED,
+               memory_mb: int = 512):
     rf = RandomForestClassifier(numTrees=trees, featureSubsetStrategy=str(m), maxDepth=depth,
                                 maxBins=32, minInstancesPerNode=1, seed=seed,
                                 featuresCol="features", labelCol="label",
-                                maxMemoryInMB=512, cacheNodeIds=True)
+                                maxMemoryInMB=memory_mb, cacheNodeIds=True)
     return rf.fit(train)
 
 
@@ -180,7 +183,8 @@ def _cv_forest(design: DataFrame, fold: int, s: Setting) -> list[tuple]:
     train = as_vectors(design.filter(F.col("fold") != fold))
     test = as_vectors(design.filter(F.col("fold") == fold))
     o = s.options
-    scored = tree_probability(fit_forest(train, o["m"], o["trees"], o["depth"]), test)
+    scored = tree_probability(fit_forest(train, o["m"], o["trees"], o["depth"],
+                                         memory_mb=o.get("memory_mb", 512)), test)
     m = _fold_metrics(scored, {s.params: "probability_yes"})
     return [("forest", s.params, fold, *m[s.params])]
 

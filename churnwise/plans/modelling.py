@@ -39,10 +39,11 @@ def fingerprint(df: DataFrame) -> str:
     return f"{row['n']}-{row['h']}"
 
 
-def default_settings() -> list[models.Setting]:
+def default_settings(memory_mb: int = 512) -> list[models.Setting]:
     """The tuning grid: logistic, forest of 500 trees over 2/18/34 features per
     split, boosted trees over 50/100/150 trees x depth 1/2/3."""
-    return models.logistic_settings() + models.forest_settings() + models.boosted_settings()
+    return (models.logistic_settings() + models.forest_settings(memory_mb=memory_mb)
+            + models.boosted_settings())
 
 
 def _memory_gb(spark: SparkSession) -> float:
@@ -64,7 +65,9 @@ class ModelStore:
     def __init__(self, spark: SparkSession, data_dir: str,
                  settings: list[models.Setting] | None = None, parallelism: int | None = None):
         self.spark, self.data_dir = spark, data_dir
-        self.settings = settings or default_settings()
+        # Split statistics per forest pass stay within an eighth of the heap.
+        memory_mb = max(64, min(512, int(_memory_gb(spark) * 1024 / 8)))
+        self.settings = settings or default_settings(memory_mb)
         self.parallelism = parallelism or default_parallelism(spark)
         raw = tables.customers(spark, data_dir)
         resp = tables.responses(spark, data_dir)
@@ -72,6 +75,7 @@ class ModelStore:
         key = hashlib.md5("|".join([fingerprint(raw), fingerprint(resp), params])
                           .encode()).hexdigest()[:16]
         self.root = work_path(spark, "models", key)
+        self._levels: dict[str, list[str]] | None = None
 
     # -- small helpers -------------------------------------------------
     def path(self, name: str) -> str:
@@ -96,9 +100,10 @@ class ModelStore:
         return self._table("peer_means", lambda: feat.contract_peer_means(clean))
 
     def features(self) -> DataFrame:
+        """The feature view built from the saved series and peer means, as scoring is."""
         clean = feat.clean_snapshot(tables.customers(self.spark, self.data_dir))
         return feat.customer_features(clean, feat.collect_series(self.spark, self.series()),
-                                      feat.collect_peer_means(self.spark, clean))
+                                      feat.bounded_peer_means(self.spark, self.peer_means()))
 
     def split(self) -> DataFrame:
         """Model frame rows with split 'train' or 'holdout' (written once)."""
@@ -115,11 +120,16 @@ class ModelStore:
             self.split().drop("split")))
 
     def levels(self) -> dict[str, list[str]]:
-        rows = collect_bounded(self.levels_table(), encoding.MAX_LEVELS, "category levels")
-        out: dict[str, list[str]] = {c: [] for c in encoding.TEXT_COLUMNS}
-        for r in sorted(rows, key=lambda r: (r["column_name"], r["level_index"])):
-            out.setdefault(r["column_name"], []).append(r["level"])
-        return out
+        """Level lists per text column (collected once, size checked)."""
+        with _LOCK:
+            if self._levels is None:
+                rows = collect_bounded(self.levels_table(), encoding.MAX_LEVELS,
+                                       "category levels")
+                out: dict[str, list[str]] = {c: [] for c in encoding.TEXT_COLUMNS}
+                for r in sorted(rows, key=lambda r: (r["column_name"], r["level_index"])):
+                    out.setdefault(r["column_name"], []).append(r["level"])
+                self._levels = out
+            return self._levels
 
     def train_design(self) -> DataFrame:
         """Design rows of the training folds with their fold, written once."""
@@ -147,8 +157,10 @@ class ModelStore:
             design = self.train_design().repartition(_train_partitions(self.train_design()))
             design = design.persist()
             try:
-                rows = models.cross_validate(design, self.levels(), settings,
-                                             parallelism=self.parallelism)
+                # Boosting and IRLS fits are many small jobs (latency-bound);
+                # forests aggregate large split statistics (memory-bound).
+                par = self.parallelism if family == "forest" else 2 * self.parallelism
+                rows = models.cross_validate(design, self.levels(), settings, parallelism=par)
             finally:
                 design.unpersist()
             return self.spark.createDataFrame(rows, CV_SCHEMA)
@@ -180,7 +192,8 @@ class ModelStore:
                     design, models.independent_columns(self.levels())))
             elif family == "forest":
                 o = s.options
-                m = models.fit_forest(models.as_vectors(design), o["m"], o["trees"], o["depth"])
+                m = models.fit_forest(models.as_vectors(design), o["m"], o["trees"], o["depth"],
+                                      memory_mb=o.get("memory_mb", 512))
             else:
                 o = s.options
                 m = models.fit_boosted(models.as_vectors(design), o["trees"], o["depth"])
