@@ -67,7 +67,14 @@ def boosted_settings(trees=(50, 100, 150), depths=(1, 2, 3)) -> list[Setting]:
 
 
 def independent_columns(levels: dict[str, list[str]]) -> list[int]:
-    """Positions of the design columns kept for the logistic model."""
+    """Positions of the design columns the models are fitted on.
+
+    The other design columns are exact functions of these, so they add no
+    information to any model; for trees they would only split a variable's
+    importance between copies (the contract peer mean alone separates
+    month-to-month contracts, the reference level, in one split), and for the
+    logistic model they would make the optimum non-unique.
+    """
     keep = [i for i, c in enumerate(NUMERIC) if c not in REDUNDANT_NUMERIC]
     pos = len(NUMERIC)
     for c in CATEGORICAL:
@@ -107,6 +114,8 @@ def logistic_probability(model, rows: DataFrame) -> DataFrame:
 
 def fit_forest(train: DataFrame, m: int, trees: int = 500, depth: int = 6, seed: int = SEED,
                memory_mb: int = 512):
+    """Random forest trying ``m`` features per split (callers cap m at the column count,
+    so the largest setting means every feature, i.e. bagging)."""
     rf = RandomForestClassifier(numTrees=trees, featureSubsetStrategy=str(m), maxDepth=depth,
                                 maxBins=32, minInstancesPerNode=1, seed=seed,
                                 featuresCol="features", labelCol="label",
@@ -129,21 +138,27 @@ def tree_probability(model, rows: DataFrame) -> DataFrame:
         "rawPrediction", "probability", "prediction")
 
 
-def staged_probabilities(model, rows: DataFrame, counts: list[int]) -> DataFrame:
+def staged_probabilities(model, rows: DataFrame, counts: list[int],
+                         cut_every: int = 25) -> DataFrame:
     """Probability of Yes from the first T trees of a boosted model, for each T.
 
-    The margin is the weighted sum of tree predictions; the logistic loss
-    maps it to 1 / (1 + exp(-2 margin)), as the fitted model itself does.
+    The margin is the running weighted sum of tree predictions, in tree order;
+    the logistic loss maps it to 1 / (1 + exp(-2 margin)), as the fitted model
+    does. The plan is checkpointed every ``cut_every`` trees so that adding a
+    tree never re-analyses a deep plan.
     """
     trees, weights = model.trees, model.treeWeights
-    out = rows
+    cur = rows.withColumn("_margin", F.lit(0.0))
     for i, t in enumerate(trees[:max(counts)]):
-        out = t.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(out)
-    cols = []
-    for n in counts:
-        margin = sum((F.lit(float(weights[i])) * F.col(f"_t{i}") for i in range(n)), F.lit(0.0))
-        cols.append((F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))).alias(f"_prob_{n}"))
-    return out.select(*rows.columns, *cols)
+        cur = t.copy().setFeaturesCol("features").setPredictionCol("_t").transform(cur)
+        cur = cur.withColumn("_margin", F.col("_margin") + F.lit(float(weights[i])) * F.col("_t"))
+        cur = cur.drop("_t")
+        if i + 1 in counts:
+            prob = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col("_margin")))
+            cur = cur.withColumn(f"_prob_{i + 1}", prob)
+        if (i + 1) % cut_every == 0:
+            cur = cur.checkpoint(eager=True)
+    return cur.select(*rows.columns, *[f"_prob_{n}" for n in counts])
 
 
 # ---------------------------------------------------------- cross-validation
@@ -179,19 +194,20 @@ def _cv_logistic(design: DataFrame, fold: int, keep: list[int]) -> list[tuple]:
     return [("logistic", "none", fold, *m["none"])]
 
 
-def _cv_forest(design: DataFrame, fold: int, s: Setting) -> list[tuple]:
-    train = as_vectors(design.filter(F.col("fold") != fold))
-    test = as_vectors(design.filter(F.col("fold") == fold))
+def _cv_forest(design: DataFrame, fold: int, s: Setting, keep: list[int]) -> list[tuple]:
+    train = as_vectors(design.filter(F.col("fold") != fold), keep)
+    test = as_vectors(design.filter(F.col("fold") == fold), keep)
     o = s.options
-    scored = tree_probability(fit_forest(train, o["m"], o["trees"], o["depth"],
+    scored = tree_probability(fit_forest(train, min(o["m"], len(keep)), o["trees"], o["depth"],
                                          memory_mb=o.get("memory_mb", 512)), test)
     m = _fold_metrics(scored, {s.params: "probability_yes"})
     return [("forest", s.params, fold, *m[s.params])]
 
 
-def _cv_boosted(design: DataFrame, fold: int, depth: int, settings: list[Setting]) -> list[tuple]:
-    train = as_vectors(design.filter(F.col("fold") != fold))
-    test = as_vectors(design.filter(F.col("fold") == fold))
+def _cv_boosted(design: DataFrame, fold: int, depth: int, settings: list[Setting],
+                keep: list[int]) -> list[tuple]:
+    train = as_vectors(design.filter(F.col("fold") != fold), keep)
+    test = as_vectors(design.filter(F.col("fold") == fold), keep)
     counts = sorted({s.options["trees"] for s in settings})
     model = fit_boosted(train, max(counts), depth, checkpoint_interval=-1)
     scored = staged_probabilities(model, test, counts)
@@ -204,7 +220,8 @@ def cross_validate(design: DataFrame, levels: dict[str, list[str]], settings: li
     """(model, params, fold, auc, sensitivity, specificity) for every setting and fold.
 
     ``design`` holds the training rows with ``features`` (array), ``label``
-    and ``fold``; it should be persisted by the caller.
+    and ``fold``; it should be persisted by the caller. Every family is fitted
+    on the independent design columns (see :func:`independent_columns`).
     """
     keep = independent_columns(levels)
     tasks = []
@@ -213,11 +230,11 @@ def cross_validate(design: DataFrame, levels: dict[str, list[str]], settings: li
             tasks.append((_cv_logistic, (design, f, keep)))
         for s in settings:
             if s.model == "forest":
-                tasks.append((_cv_forest, (design, f, s)))
+                tasks.append((_cv_forest, (design, f, s, keep)))
         boosted = [s for s in settings if s.model == "boosted"]
         for d in sorted({s.options["depth"] for s in boosted}):
             tasks.append((_cv_boosted, (design, f, d,
-                                        [s for s in boosted if s.options["depth"] == d])))
+                                        [s for s in boosted if s.options["depth"] == d], keep)))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(lambda t: t[0](*t[1]), tasks))
     rows = [r for rs in results for r in rs]

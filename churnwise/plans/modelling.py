@@ -71,7 +71,8 @@ class ModelStore:
         self.parallelism = parallelism or default_parallelism(spark)
         raw = tables.customers(spark, data_dir)
         resp = tables.responses(spark, data_dir)
-        params = repr([(s.model, s.params, sorted(s.options.items())) for s in self.settings])
+        params = repr([(s.model, s.params, sorted(s.options.items())) for s in self.settings]
+                      + ["predictors=independent"])
         key = hashlib.md5("|".join([fingerprint(raw), fingerprint(resp), params])
                           .encode()).hexdigest()[:16]
         self.root = work_path(spark, "models", key)
@@ -140,6 +141,10 @@ class ModelStore:
                             label_value(F.col(LABEL)).alias("label"), "fold")
         return self._table("train_design", build)
 
+    def keep(self) -> list[int]:
+        """Design positions the models use (the independent columns)."""
+        return models.independent_columns(self.levels())
+
     def holdout(self) -> DataFrame:
         return self.split().filter(F.col("split") == "holdout").drop("split")
 
@@ -186,30 +191,30 @@ class ModelStore:
                     pass  # an interrupted save; fit again into a new version
             s = self.chosen(family) if family != "logistic" else None
             design = self.train_design()
-            design = design.repartition(_train_partitions(design))
+            design = models.as_vectors(design.repartition(_train_partitions(design)),
+                                       self.keep())
             if family == "logistic":
-                m = models.fit_logistic(models.as_vectors(
-                    design, models.independent_columns(self.levels())))
+                m = models.fit_logistic(design)
             elif family == "forest":
                 o = s.options
-                m = models.fit_forest(models.as_vectors(design), o["m"], o["trees"], o["depth"],
+                m = models.fit_forest(design, min(o["m"], len(self.keep())), o["trees"],
+                                      o["depth"],
                                       memory_mb=o.get("memory_mb", 512))
             else:
                 o = s.options
-                m = models.fit_boosted(models.as_vectors(design), o["trees"], o["depth"])
+                m = models.fit_boosted(design, o["trees"], o["depth"])
             path = new_version_path(base)
             m.write().save(path)
             return loader.load(path)
 
     def holdout_probabilities(self, family: str) -> DataFrame:
         """customer_id, churn and the probability of Yes for every holdout row."""
-        h = self.holdout_design()
+        h = models.as_vectors(self.holdout_design(), self.keep())
         m = self.model(family)
         if family == "logistic":
-            keep = models.independent_columns(self.levels())
-            out = models.logistic_probability(m, models.as_vectors(h, keep))
+            out = models.logistic_probability(m, h)
         else:
-            out = models.tree_probability(m, models.as_vectors(h))
+            out = models.tree_probability(m, h)
         return out.select(ID, LABEL, F.col("probability_yes").alias("probability"))
 
 
@@ -337,7 +342,8 @@ def feature_importance(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     s = store(spark, data_dir)
     imp = s.model("boosted").featureImportances.toArray()
     names = encoding.design_names(s.levels(), drop_first=True)
-    rows = sorted(((names[i], float(v)) for i, v in enumerate(imp) if v > 0),
+    used = [names[i] for i in s.keep()]
+    rows = sorted(((used[i], float(v)) for i, v in enumerate(imp) if v > 0),
                   key=lambda t: (-t[1], t[0]))[:k]
     return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(rows)],
                                  "rank int, feature string, importance double")
@@ -362,7 +368,7 @@ def scored_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     design = F.array(*encoding.design_columns(s.levels()))
     scored = models.tree_probability(
         s.model("boosted"),
-        models.as_vectors(rows.withColumn("features", design))).drop("features")
+        models.as_vectors(rows.withColumn("features", design), s.keep())).drop("features")
     out = evaluation.classify(scored.withColumnRenamed("probability_yes", "churn_risk_score"),
                               "churn_risk_score", name="predicted_churn")
     path = work_path(spark, "exports", "scored_roster")
