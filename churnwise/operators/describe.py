@@ -189,3 +189,17 @@ def approx_distinct(df: DataFrame, key: str, group: str, rsd: float = 0.004) ->
     return df.groupBy(group).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct(key, rsd).alias("approx_customers"))
+
+
+def order_categories(df: DataFrame, column: str, levels: list[str] | None = None,
+                     by: str | None = None, descending: bool = False) -> DataFrame:
+    """Rows ordered by a given level list (unknown values last) or by a measure.
+
+    Meant for small result tables (chart data), where the order is the point.
+    """
+    if levels is not None:
+        pos = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(column))
+        key = F.when(pos > 0, pos).otherwise(F.lit(len(levels) + 1))
+        return df.orderBy(key, F.col(column))
+    measure = F.col(by).desc() if descending else F.col(by).asc()
+    return df.orderBy(measure, F.col(column))

@@ -91,3 +91,17 @@ def read_csv_declared(spark: SparkSession, path: str, schema) -> DataFrame:
     if current is None:
         raise FileNotFoundError(f"no complete copy under {path}")
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(current)
+
+
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read headed CSV files: against ``schema`` when given, else with inferred types.
+
+    Inference scans the data once more and guesses types per file set; jobs
+    use declared schemas, inference is for a first look at a new export.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    if schema is None:
+        reader = reader.option("inferSchema", "true").option("enforceSchema", "true")
+    else:
+        reader = reader.schema(schema)
+    return reader.csv(path)
