@@ -1,19 +1,15 @@
 """Tail probabilities of Student's t and chi-square, for finished test statistics.
 
 Spark reduces each test to one row of statistics; these closed-form helpers
-finish that row. They use the regularised incomplete beta and gamma functions
-(continued fractions and series, as in standard numerical references) and are
-applied through an Arrow-batched pandas UDF on the few result rows.
+finish that row on the driver. They use the regularised incomplete beta and
+gamma functions (continued fractions and series, as in standard numerical
+references).
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _EPS = 1e-16
 _TINY = 1e-300
@@ -104,25 +100,3 @@ def chi2_upper(stat: float, df: float) -> float:
     if stat is None or df is None or math.isnan(stat) or df <= 0:
         return float("nan")
     return gammainc_upper_reg(df / 2.0, stat / 2.0)
-
-
-@F.pandas_udf(T.DoubleType())
-def _t_p(t: pd.Series, df: pd.Series) -> pd.Series:
-    return pd.Series([None if (pd.isna(a) or pd.isna(b)) else t_two_sided(float(a), float(b))
-                      for a, b in zip(t, df)], dtype="float64")
-
-
-@F.pandas_udf(T.DoubleType())
-def _chi2_p(stat: pd.Series, df: pd.Series) -> pd.Series:
-    return pd.Series([None if (pd.isna(a) or pd.isna(b)) else chi2_upper(float(a), float(b))
-                      for a, b in zip(stat, df)], dtype="float64")
-
-
-def t_p_value(t: Column, df: Column) -> Column:
-    """Two-sided p-value column of a t statistic."""
-    return _t_p(t.cast("double"), df.cast("double"))
-
-
-def chi2_p_value(stat: Column, df: Column) -> Column:
-    """Upper-tail p-value column of a chi-square statistic."""
-    return _chi2_p(stat.cast("double"), df.cast("double"))

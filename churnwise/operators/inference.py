@@ -1,8 +1,9 @@
 """Hypothesis tests of churn drivers.
 
 Each test is one aggregation that reduces the customer rows to a handful of
-sufficient statistics (counts, means, variances, contingency cells); the
-statistic, degrees of freedom and p-value are then computed on those rows.
+sufficient statistics (counts, means, variances, contingency cells) and the
+statistic and degrees of freedom. Those few rows (one per test) are collected
+and the p-value is computed from the t or chi-square tail on the driver.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import format_p_value, is_labelled
-from churnwise.functions.distributions import chi2_p_value, t_p_value
+from churnwise.functions.distributions import chi2_upper, t_two_sided
 from churnwise.operators.describe import long_values
 from churnwise.schema import LABEL, NEGATIVE, POSITIVE, SCREENED
 
@@ -38,8 +39,14 @@ def welch_t_test(df: DataFrame, value: str = "monthly_charges", alpha: float = 0
         F.coalesce(checked, F.col("n_no")).cast("bigint").alias("n_no"),
         F.col("n_yes").cast("bigint"), "mean_no", "mean_yes",
         t.alias("t_statistic"), dof.alias("df"))
-    out = out.withColumn("p_value", t_p_value(F.col("t_statistic"), F.col("df")))
-    return out.withColumn("significant", F.col("p_value") < F.lit(alpha))
+    row = out.first()
+    p = None
+    if row["t_statistic"] is not None and row["df"] is not None:
+        p = t_two_sided(row["t_statistic"], row["df"])
+    result = [(*row, p, None if p is None else p < alpha)]
+    return df.sparkSession.createDataFrame(
+        result, "n_no bigint, n_yes bigint, mean_no double, mean_yes double, "
+                "t_statistic double, df double, p_value double, significant boolean")
 
 
 def significance_verdict(test: DataFrame, alpha: float = 0.05, eps: float = 0.001) -> DataFrame:
@@ -87,5 +94,9 @@ def chi_square_test(df: DataFrame, columns: list[str] = SCREENED) -> DataFrame:
         "column_name", "n", "levels",
         F.when(valid, F.col("_stat")).alias("statistic"),
         (F.col("levels") - 1).cast("int").alias("df"))
-    return out.withColumn("p_value", F.when(F.col("statistic").isNotNull(),
-                                            chi2_p_value(F.col("statistic"), F.col("df"))))
+    # One row per screened column.
+    rows = [(*r, None if r["statistic"] is None else chi2_upper(r["statistic"], r["df"]))
+            for r in out.collect()]
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, n bigint, levels int, statistic double, df int, "
+              "p_value double")
