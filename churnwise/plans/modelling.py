@@ -55,7 +55,7 @@ def _memory_gb(spark: SparkSession) -> float:
 
 
 def default_parallelism(spark: SparkSession) -> int:
-    """Concurrent fits: several when the driver heap allows, else one at a time."""
+    """Concurrent forest fits: several when the driver heap allows, else one at a time."""
     return 4 if _memory_gb(spark) >= 8 else 1
 
 
@@ -164,7 +164,7 @@ class ModelStore:
             try:
                 # Boosting and IRLS fits are many small jobs (latency-bound);
                 # forests aggregate large split statistics (memory-bound).
-                par = self.parallelism if family == "forest" else 2 * self.parallelism
+                par = self.parallelism if family == "forest" else max(8, 2 * self.parallelism)
                 rows = models.cross_validate(design, self.levels(), settings, parallelism=par)
             finally:
                 design.unpersist()
