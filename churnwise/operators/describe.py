@@ -184,11 +184,17 @@ def approx_quantiles(df: DataFrame, value: str = "monthly_charges", group: str =
     return out.select(group, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def approx_distinct(df: DataFrame, key: str, group: str, rsd: float = 0.004) -> DataFrame:
-    """Exact rows and HyperLogLog++ distinct keys per group (bounded state)."""
+def approx_distinct(df: DataFrame, key: str, group: str, lg_config_k: int = 18) -> DataFrame:
+    """Exact rows and approximate distinct keys per group, from mergeable HLL sketches.
+
+    Each task builds one sketch of 2^``lg_config_k`` registers per group and the
+    shuffle carries only sketches; the relative standard error is about
+    1.04 / sqrt(2^lg_config_k), 0.2% at the default, and small counts are exact.
+    """
+    sketch = F.hll_sketch_agg(key, lg_config_k)
     return df.groupBy(group).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(key, rsd).alias("approx_customers"))
+        F.hll_sketch_estimate(sketch).alias("approx_customers"))
 
 
 def order_categories(df: DataFrame, column: str, levels: list[str] | None = None,

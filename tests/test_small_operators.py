@@ -39,3 +39,15 @@ def test_csv_infer_and_declared(spark):
     assert dict(inferred.dtypes)["a"] == "int"
     declared = read_csv(spark, current, "a int, b string, c string")
     assert sorted(tuple(r) for r in declared.collect()) == [(1, " 4.5 ", None), (2, "", "x")]
+
+
+def test_approx_distinct_within_bound(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from churnwise.plans.statistics import approx_distinct_customers
+    raw = spark.read.parquet(os.path.join(odd_dir, "telco_customers.parquet"))
+    exact = {r["Contract"]: r["d"] for r in
+             raw.groupBy("Contract").agg(F.count_distinct("customerID").alias("d")).collect()}
+    for r in approx_distinct_customers(spark, odd_dir).collect():
+        e = exact[r["contract"]]
+        assert abs(r["approx_customers"] - e) <= (1 if e < 50 else 0.02 * e)
