@@ -42,23 +42,43 @@ def simple_type(dtype: T.DataType) -> str:
     return dtype.simpleString()
 
 
+def _as_text(c: str, dtype: T.DataType):
+    col = F.col(c)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        # -0.0 equals 0.0 as a number; give both the same text.
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+    return col.cast("string")
+
+
 def snapshot_profile(raw: DataFrame) -> DataFrame:
-    """Per column: type, null and non-null counts and exact distinct non-null values."""
+    """Per column: type, null and non-null counts and exact distinct non-null values.
+
+    Every row is unpivoted into (position, value as text) pairs in the map
+    stage and aggregated per pair before the shuffle, so the shuffle carries
+    one row per distinct value per column, never 21 copies of every row.
+    """
     fields = raw.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, f in enumerate(fields):
-        aggs.append(F.count(F.col(f.name)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(f.name)).alias(f"_nd{i}"))
-    stats = raw.agg(*aggs)
-    per_col = F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
-                 F.lit(simple_type(f.dataType)).alias("data_type"),
-                 F.col(f"_nn{i}").alias("non_null"), F.col(f"_nd{i}").alias("n_distinct"))
-        for i, f in enumerate(fields)])
-    return stats.select(F.col("_n").alias("n_rows"), F.inline(per_col)).select(
-        "position", "column_name", "data_type", "n_rows",
-        F.lit(len(fields)).alias("n_columns"), "non_null",
-        (F.col("n_rows") - F.col("non_null")).alias("n_null"), "n_distinct")
+    pairs = F.array(*[F.struct(F.lit(i + 1).alias("position"), _as_text(f.name, f.dataType)
+                               .alias("v")) for i, f in enumerate(fields)])
+    per_value = (raw.select(F.inline(pairs))
+                    .groupBy("position", "v").agg(F.count(F.lit(1)).alias("c")))
+    per_col = per_value.groupBy("position").agg(
+        F.sum("c").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("c"))), F.lit(0))
+         .alias("non_null"),
+        F.count("v").alias("n_distinct"))
+    meta = raw.sparkSession.createDataFrame(
+        [(i + 1, f.name, simple_type(f.dataType)) for i, f in enumerate(fields)],
+        "position int, column_name string, data_type string")
+    # per_col holds one row per column of the table, so it is the side to broadcast.
+    return (meta.join(F.broadcast(per_col), "position", "left")
+            .select("position", "column_name", "data_type",
+                    F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+                    F.lit(len(fields)).alias("n_columns"),
+                    F.coalesce(F.col("non_null"), F.lit(0)).cast("bigint").alias("non_null"),
+                    (F.coalesce(F.col("n_rows"), F.lit(0))
+                     - F.coalesce(F.col("non_null"), F.lit(0))).cast("bigint").alias("n_null"),
+                    F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias("n_distinct")))
 
 
 def preview(raw: DataFrame, n: int = 100, first: str = "customerID") -> DataFrame:
