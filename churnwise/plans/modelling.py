@@ -218,7 +218,7 @@ class ModelStore:
         return out.select(ID, LABEL, F.col("probability_yes").alias("probability"))
 
 
-def _train_partitions(df: DataFrame, rows_per_partition: int = 200_000) -> int:
+def _train_partitions(df: DataFrame, rows_per_partition: int = 50_000) -> int:
     """Few partitions for small training sets, more as the data grows."""
     n = df.count()
     return max(2, -(-n // rows_per_partition))
