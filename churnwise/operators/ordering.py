@@ -30,6 +30,7 @@ from churnwise.session import collect_bounded, shared_dir, small_frame
 
 _PART = "_range_part"
 _IDX = "_range_idx"
+_TIE = "_range_tie"
 MAX_GROUPS = 1_000
 
 
@@ -37,11 +38,17 @@ def _sorted_ranges(df: DataFrame, order: Sequence[Column], parts: int | None) ->
     spark = df.sparkSession
     shared_dir(spark)
     n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_IDX, F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    # Exact copies share the whole key; a last per-row tiebreaker lets the range
+    # partitioner split even a group of copies holding a large share of the
+    # rows. Copies are indistinguishable, so their order changes no result.
+    keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
+    full = [*order, F.col(_TIE).asc()]
+    return (keyed.repartitionByRange(n, *full)
+                 .sortWithinPartitions(*full)
+                 .drop(_TIE)
+                 .withColumn(_PART, F.spark_partition_id())
+                 .withColumn(_IDX, F.monotonically_increasing_id())
+                 .checkpoint(eager=True))
 
 
 def _group_key(values: tuple) -> tuple:

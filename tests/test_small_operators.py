@@ -51,3 +51,20 @@ def test_approx_distinct_within_bound(spark, odd_dir):
     for r in approx_distinct_customers(spark, odd_dir).collect():
         e = exact[r["contract"]]
         assert abs(r["approx_customers"] - e) <= (1 if e < 50 else 0.02 * e)
+
+
+def test_positions_spread_a_hot_group_of_copies(spark):
+    from pyspark.sql import functions as F
+
+    from churnwise.operators.ordering import positions
+    # Made-up rows: one exact copy repeated 3000 times plus 3000 distinct rows.
+    hot = spark.range(3000).select(F.lit("0000-UNREG").alias("id"), F.lit(1.0).alias("x"))
+    rest = spark.range(3000).select(F.format_string("%04d-AAAAA", "id").alias("id"),
+                                    F.col("id").cast("double").alias("x"))
+    df = hot.unionByName(rest)
+    out, counts = positions(df, [F.col("id").asc(), F.col("x").asc()], parts=8)
+    assert counts[()] == 6000
+    got = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in got) < 3000          # the copies were split
+    pos = sorted(r["position"] for r in out.select("position").collect())
+    assert pos == list(range(1, 6001))
