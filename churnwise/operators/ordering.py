@@ -37,13 +37,16 @@ MAX_GROUPS = 1_000
 def _sorted_ranges(df: DataFrame, order: Sequence[Column], parts: int | None) -> DataFrame:
     spark = df.sparkSession
     shared_dir(spark)
-    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Exact copies share the whole key; a last per-row tiebreaker lets the range
     # partitioner split even a group of copies holding a large share of the
     # rows. Copies are indistinguishable, so their order changes no result.
     keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
     full = [*order, F.col(_TIE).asc()]
-    return (keyed.repartitionByRange(n, *full)
+    # Without a fixed count, adaptive execution may merge adjacent small ranges,
+    # which keeps the global order.
+    ranged = (keyed.repartitionByRange(parts, *full) if parts
+              else keyed.repartitionByRange(*full))
+    return (ranged
                  .sortWithinPartitions(*full)
                  .drop(_TIE)
                  .withColumn(_PART, F.spark_partition_id())
