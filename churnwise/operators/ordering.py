@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,8 @@ _PART = "_range_part"
 _IDX = "_range_idx"
 _TIE = "_range_tie"
 MAX_GROUPS = 1_000
+# Inputs up to this many rows take the single-window path of running_sums.
+SMALL_ROWS = 100_000
 
 
 def _sorted_ranges(df: DataFrame, order: Sequence[Column], parts: int | None) -> DataFrame:
@@ -113,8 +115,11 @@ def running_sums(df: DataFrame, order: Sequence[Column], sums: dict[str, str],
     """Inclusive running sums of numeric columns in ``order``, restarting per ``group``.
 
     ``sums`` maps output names to input columns. Returns the frame and each
-    group's grand totals.
+    group's grand totals. Inputs proven small (a bounded count) are summed by
+    one ordered window; larger ones by the range-partitioned pass.
     """
+    if parts is None and df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
+        return _running_sums_small(df, order, sums, group)
     ranged = _sorted_ranges(df, order, parts)
     totals = _partition_totals(ranged, group, {k: F.col(c) for k, c in sums.items()})
     acc: dict[tuple, dict[str, float]] = {}
@@ -162,6 +167,23 @@ def running_sums(df: DataFrame, order: Sequence[Column], sums: dict[str, str],
     return ranged.mapInPandas(cumulate, T.StructType(fields)), acc
 
 
+def _running_sums_small(df: DataFrame, order: Sequence[Column], sums: dict[str, str],
+                        group: Sequence[str]):
+    # At most SMALL_ROWS rows, so ordering them in one task is cheap.
+    w = (Window.partitionBy(*group).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cols = []
+    for k, c in sums.items():
+        t = "bigint" if isinstance(types[c], (T.LongType, T.IntegerType)) else "double"
+        cols.append(F.coalesce(F.sum(c).over(w), F.lit(0)).cast(t).alias(k))
+    out = df.select(*df.columns, *cols)
+    totals = collect_bounded(df.groupBy(*group).agg(*[F.sum(c).alias(k) for k, c in sums.items()]),
+                             MAX_GROUPS, "groups")
+    grand = {tuple(r[g] for g in group): {k: (r[k] or 0) for k in sums} for r in totals}
+    return out, grand
+
+
 def exact_quantiles(df: DataFrame, value: str, group: str | None,
                     probs: Sequence[float]) -> dict:
     """Linearly interpolated quantiles (value at position (n - 1) p from 0) per group.

@@ -68,3 +68,19 @@ def test_positions_spread_a_hot_group_of_copies(spark):
     assert max(r["count"] for r in got) < 3000          # the copies were split
     pos = sorted(r["position"] for r in out.select("position").collect())
     assert pos == list(range(1, 6001))
+
+
+def test_running_sum_paths_agree(spark):
+    from pyspark.sql import functions as F
+
+    from churnwise.operators.ordering import running_sums
+    base = spark.range(5000).select(
+        (F.col("id") % 97).cast("double").alias("s"),
+        F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.col("id") % 3)
+         .cast("string").alias("g"))
+    agg = base.groupBy("g", "s").agg(F.count(F.lit(1)).alias("w"))
+    order = [F.col("g").asc_nulls_first(), F.col("s").desc()]
+    small, g_small = running_sums(agg, order, {"c": "w"}, ["g"])
+    wide, g_wide = running_sums(agg, order, {"c": "w"}, ["g"], parts=4)
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, wide.collect()), key=str)
+    assert {k: int(v["c"]) for k, v in g_small.items()} == {k: int(v["c"]) for k, v in g_wide.items()}
