@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from churnwise.functions.columns import label_value, safe_name
 from churnwise.operators.describe import long_values
 from churnwise.schema import CATEGORICAL, ID, LABEL, NUMERIC
-from churnwise.session import collect_bounded
 
 MAX_LEVELS = 100_000
 TEXT_COLUMNS = CATEGORICAL + [LABEL]
@@ -30,14 +29,6 @@ def category_levels(frame: DataFrame, columns: list[str] = TEXT_COLUMNS) -> Data
                            idx.cast("int").alias("level_index"))
 
 
-def fit_levels(frame: DataFrame, columns: list[str] = TEXT_COLUMNS) -> dict[str, list[str]]:
-    """Level lists per column, ordered, for encoding and for saving with a model."""
-    rows = collect_bounded(category_levels(frame, columns), MAX_LEVELS, "category levels")
-    out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in sorted(rows, key=lambda r: (r["column_name"], r["level_index"])):
-        out[r["column_name"]].append(r["level"])
-    return out
-
 
 def design_names(levels: dict[str, list[str]], drop_first: bool = True) -> list[str]:
     """Design column names: numeric predictors, then one indicator per kept level."""

@@ -182,10 +182,3 @@ def score_density(df: DataFrame, label: str = LABEL, score: str = "score",
         .agg(F.sum(kern).alias("_k"))
     return dens.select("churn", "point_index", "x", "bandwidth",
                        (F.col("_k") / (F.col("_n") * F.col("bandwidth"))).alias("density"))
-
-
-def pairwise_auc(df: DataFrame, label: str = LABEL, score: str = "score") -> float | None:
-    """The pairwise area as a Python float (for quality checks and model choice)."""
-    row = roc_auc(df, label, score).first()
-    return row["auc"] if row else None
-

@@ -11,7 +11,6 @@ of a longer fit are exactly the T-tree model.
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -253,10 +252,3 @@ def choose(rows: list[tuple], settings: list[Setting]) -> dict[str, str]:
         if s.model not in best or mean > best[s.model][0]:
             best[s.model] = (mean, s.params)
     return {k: v[1] for k, v in best.items()}
-
-
-def interpolated(values: list[float], p: float) -> float:
-    v = sorted(values)
-    h = (len(v) - 1) * p
-    lo, hi = math.floor(h), math.ceil(h)
-    return v[lo] + (h - lo) * (v[hi] - v[lo])
