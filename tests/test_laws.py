@@ -91,3 +91,14 @@ def test_roc_curve_is_monotone_and_ends_at_one(spark, tiny_dir):
     pts = sorted(pts, key=lambda t: -t[0])
     assert all(a[1] <= b[1] and a[2] <= b[2] for a, b in zip(pts, pts[1:]))
     assert pts[-1][1:] == (1.0, 1.0)
+
+
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+def test_feature_snapshot_csv_round_trip_is_exact(spark, request, which):
+    from churnwise.plans.customer_view import export_feature_snapshot
+    d = request.getfixturevalue(which)
+    as_csv = export_feature_snapshot(spark, d, fmt="csv")
+    as_parquet = export_feature_snapshot(spark, d, fmt="parquet")
+    assert as_csv.dtypes == as_parquet.dtypes
+    assert as_csv.exceptAll(as_parquet).count() == 0
+    assert as_parquet.exceptAll(as_csv).count() == 0
