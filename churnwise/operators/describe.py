@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.columns import is_labelled, is_positive, rate
-from churnwise.schema import LABEL, SCREENED
+from churnwise.functions.columns import is_labelled, is_positive, rate, signup_month
+from churnwise.schema import LABEL, SCREENED, SNAPSHOT_DATE
 
 
 def _counts() -> list[Column]:
@@ -129,6 +129,12 @@ def signup_index_band_rates(df: DataFrame, cut: float = 300.0) -> DataFrame:
     return churn_rate_by(rows, "index_band")
 
 
+def churn_rate_by_signup_year(df: DataFrame, anchor=None) -> DataFrame:
+    """Churn percentage per sign-up year (snapshot date minus tenure), null tenure its own row."""
+    year = F.year(signup_month(F.col("tenure"), anchor or SNAPSHOT_DATE)).alias("signup_year")
+    return churn_rate_by(df.filter(F.col(LABEL).isNotNull()).select(year, LABEL), "signup_year")
+
+
 def segment_risk_ratio(df: DataFrame, segment: str = "internet_service",
                        baseline: str = "DSL") -> DataFrame:
     """Each segment's churn rate relative to a baseline segment's rate."""

@@ -50,6 +50,11 @@ def signup_index_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.signup_index_band_rates(tables.features(spark, data_dir))
 
 
+def churn_rate_by_signup_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort churn: percentage churned per year the customer signed up."""
+    return describe.churn_rate_by_signup_year(tables.features(spark, data_dir))
+
+
 def segment_risk_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.segment_risk_ratio(tables.features(spark, data_dir))
 
@@ -197,3 +202,10 @@ FROM s, LATERAL (VALUES ('Total Potential MRR', s.total, 'Total'),
                         ('Retained MRR', s.kept, 'Retained'),
                         ('Lost MRR (Churn)', s.lost, 'Lost')) c(category, amount, status)
 """
+
+CHURN_RATE_BY_SIGNUP_YEAR_SQL = f"""
+SELECT CAST(year(DATE '2024-01-01' - to_months(tenure)) AS INTEGER) AS signup_year,
+       COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE churn = 'Yes') AS n_churned,
+       100.0 * COUNT(*) FILTER (WHERE churn = 'Yes') / COUNT(*) AS churn_rate_pct
+FROM {_F} WHERE churn IS NOT NULL GROUP BY ALL
+"""

@@ -26,6 +26,7 @@ CASES = {
     "index_coverage_gaps": (cv.index_coverage_gaps, cv.INDEX_COVERAGE_GAPS_SQL),
     "churn_rate_by_contract": (st.churn_rate_by_contract, st.CHURN_RATE_BY_CONTRACT_SQL),
     "churn_rate_by_category": (st.churn_rate_by_category, st.CHURN_RATE_BY_CATEGORY_SQL),
+    "churn_rate_by_signup_year": (st.churn_rate_by_signup_year, st.CHURN_RATE_BY_SIGNUP_YEAR_SQL),
     "segment_shares": (st.segment_shares, st.SEGMENT_SHARES_SQL),
     "tenure_histogram": (st.tenure_histogram, st.TENURE_HISTOGRAM_SQL),
     "charge_box_stats": (st.charge_box_stats, st.CHARGE_BOX_STATS_SQL),
