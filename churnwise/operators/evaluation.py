@@ -182,3 +182,42 @@ def score_density(df: DataFrame, label: str = LABEL, score: str = "score",
         .agg(F.sum(kern).alias("_k"))
     return dens.select("churn", "point_index", "x", "bandwidth",
                        (F.col("_k") / (F.col("_n") * F.col("bandwidth"))).alias("density"))
+
+
+def score_drift(expected: DataFrame, actual: DataFrame, score: str = "score",
+                bins: int = 10) -> DataFrame:
+    """Population stability of a score: share of each bin in both sets and the PSI.
+
+    Bin edges are the exact deciles (or ``bins``-quantiles) of the expected
+    scores; each set is reduced to counts per bin with one aggregation, and
+    only the ``bins`` rows are combined. psi sums (a - e) ln(a / e) over bins
+    whose shares are both positive.
+    """
+    spark = expected.sparkSession
+    e_rows = expected.select(F.col(score).cast("double").alias("_s")).filter("_s IS NOT NULL")
+    a_rows = actual.select(F.col(score).cast("double").alias("_s")).filter("_s IS NOT NULL")
+    probs = [i / bins for i in range(1, bins)]
+    edges = exact_quantiles(e_rows, "_s", None, probs)[None] if probs else []
+
+    def binned(rows):
+        b = F.lit(0)
+        for edge in edges:
+            b = b + F.when(F.col("_s") > F.lit(edge), F.lit(1)).otherwise(F.lit(0))
+        return {r["_b"]: r["n"] for r in rows.groupBy(b.alias("_b"))
+                .agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    e, a = binned(e_rows), binned(a_rows)
+    ne, na = sum(e.values()), sum(a.values())
+    out, psi = [], 0.0
+    for i in range(bins):
+        es = e.get(i, 0) / ne if ne else None
+        as_ = a.get(i, 0) / na if na else None
+        lo = edges[i - 1] if i > 0 else None
+        hi = edges[i] if i < len(edges) else None
+        if es and as_:
+            psi += (as_ - es) * math.log(as_ / es)
+        out.append((i + 1, lo, hi, e.get(i, 0), a.get(i, 0), es, as_))
+    return spark.createDataFrame(
+        [(*r, psi) for r in out],
+        "bin int, lower double, upper double, n_expected bigint, n_actual bigint, "
+        "expected_share double, actual_share double, psi double")

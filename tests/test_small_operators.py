@@ -84,3 +84,16 @@ def test_running_sum_paths_agree(spark):
     wide, g_wide = running_sums(agg, order, {"c": "w"}, ["g"], parts=4)
     assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, wide.collect()), key=str)
     assert {k: int(v["c"]) for k, v in g_small.items()} == {k: int(v["c"]) for k, v in g_wide.items()}
+
+
+def test_score_drift_laws(spark):
+    from pyspark.sql import functions as F
+
+    from churnwise.operators.evaluation import score_drift
+    base = spark.range(2000).select((F.col("id") / 2000.0).alias("score"))
+    same = score_drift(base, base).collect()
+    assert len(same) == 10 and abs(same[0]["psi"]) < 1e-12
+    assert abs(sum(r["expected_share"] for r in same) - 1) < 1e-12
+    shifted = score_drift(base, base.select((F.col("score") * 0.5).alias("score"))).collect()
+    assert shifted[0]["psi"] > 0.1
+    assert sum(r["n_actual"] for r in shifted) == 2000
