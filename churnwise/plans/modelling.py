@@ -18,14 +18,16 @@ from pyspark.ml.classification import GBTClassificationModel, RandomForestClassi
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.functions.columns import label_value
 from churnwise.operators import encoding, evaluation, features as feat, models, sampling
 from churnwise.plans import tables
 from churnwise.plans.customer_view import MODEL_FRAME_SQL
-from churnwise.schema import FEATURE_NAMES, ID, LABEL
+from churnwise.schema import FEATURE_NAMES, FEATURE_SCHEMA, ID, LABEL
 from churnwise.session import collect_bounded, work_path
-from churnwise.sources.sinks import latest_version, new_version_path, write_version
+from churnwise.sources.sinks import (latest_version, new_version_path, read_csv_declared,
+                                     write_csv_replace, write_version)
 
 CV_SCHEMA = ("model string, params string, fold int, auc double, sensitivity double, "
              "specificity double")
@@ -359,10 +361,6 @@ def holdout_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout customers with features, score and class, written as headed CSV."""
-    from churnwise.schema import FEATURE_SCHEMA
-    from churnwise.sources.sinks import read_csv_declared, write_csv_replace
-    from pyspark.sql import types as T
-
     s = store(spark, data_dir)
     rows = s.holdout().select(*FEATURE_NAMES)
     design = F.array(*encoding.design_columns(s.levels()))

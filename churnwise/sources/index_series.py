@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.schema import INDEX_SERIES, INDEX_START
@@ -117,8 +117,6 @@ def revisions(responses: DataFrame) -> DataFrame:
     vintage, including a value appearing or disappearing. The window's key is
     (series, month), so each task orders only the few vintages of its months.
     """
-    from pyspark.sql import Window
-
     v = vintages(responses)
     w = Window.partitionBy("series_id", "observation_date").orderBy("fetched_at", "fetch_id")
     prev = F.lag("cpi_value").over(w)
