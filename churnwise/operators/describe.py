@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.columns import is_labelled, is_positive, rate, signup_month
 from churnwise.schema import LABEL, SCREENED, SNAPSHOT_DATE
+from churnwise.session import collect_bounded, small_frame
+
+MAX_BOX_GROUPS = 10_000
 
 
 def _counts() -> list[Column]:
@@ -80,6 +83,9 @@ def charge_box_stats(df: DataFrame, value: str = "monthly_charges",
     quart = quart.select(
         group, "n",
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    # One row per group, collected with a bound so every broadcast below is small.
+    quart = small_frame(df.sparkSession, collect_bounded(quart, MAX_BOX_GROUPS, "box groups"),
+                        quart.schema)
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(
         F.col(group).alias("_g"),
