@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.columns import is_labelled
 from churnwise.operators.ordering import exact_quantiles, running_sums
 from churnwise.schema import LABEL, NEGATIVE, POSITIVE
-from churnwise.session import small_frame
+from churnwise.session import collect_bounded, small_frame
 
 
 def classify(df: DataFrame, score: str = "score", threshold: float = 0.5,
@@ -159,9 +159,10 @@ def score_density(df: DataFrame, label: str = LABEL, score: str = "score",
     spark = df.sparkSession
     rows = df.filter(is_labelled(F.col(label)) & F.col(score).isNotNull()).select(
         F.col(label).alias("churn"), F.col(score).cast("double").alias("_s"))
-    stats = {r["churn"]: r for r in rows.groupBy("churn").agg(
+    per_class = rows.groupBy("churn").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("_s").alias("sd"),
-        F.min("_s").alias("lo"), F.max("_s").alias("hi")).collect()}
+        F.min("_s").alias("lo"), F.max("_s").alias("hi"))
+    stats = {r["churn"]: r for r in collect_bounded(per_class, 2, "label classes")}
     quart = exact_quantiles(rows, "_s", "churn", [0.25, 0.75])
     grid = []
     for c, st in stats.items():
