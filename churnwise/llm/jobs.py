@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import inner_product, license_scan, near_duplicates, packing, quality, token_files
+from churnwise.llm import inner_product, license_scan, near_duplicates, packing, quality, repeats, token_files
 from churnwise.llm.byte_bpe import default_vocabulary
 from churnwise.plans.tables import table_path
 from churnwise.session import work_path
@@ -64,4 +64,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's near-duplicate component; the smallest id of a component is kept."""
     found = near_duplicates.near_duplicate_groups(documents(spark, data_dir), new_folder(spark, "near_duplicates"))
-    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return found.select("doc_id", "n_shingles", "component_id",
+                        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document once 50-byte repeats of earlier documents are gone."""
+    rest = repeats.remove_repeats(documents(spark, data_dir).select("doc_id", "text"),
+                                  new_folder(spark, "repeats"))
+    lengths = F.transform("removed", lambda run: run.length)
+    return rest.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -176,9 +176,10 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, folder: str) -> DataFrame:
-    """Rows (doc_id, n_shingles, component_id), one per row of ``documents`` (doc_id, text).
+    """Rows (doc_id, n_shingles, component_id, component, text_key), one per row of ``documents``.
 
-    ``component_id`` is the smallest doc_id that links reach, the row's own included.
+    ``component_id`` is the smallest doc_id that links reach, the row's own included;
+    ``component`` numbers the component and ``text_key`` is the text's xxhash64.
     Texts without words (null and empty ones too) are linked with nothing. Rows without
     an id take part and can't name a component; other columns are ignored. Intermediate
     tables are written under ``folder``.
@@ -229,4 +230,20 @@ def near_duplicate_groups(documents: DataFrame, folder: str) -> DataFrame:
     least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "component", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        "component", "text_key")
+
+
+def without_near_duplicates(documents: DataFrame, folder: str) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group, that of the smallest id.
+
+    Every text without words stays.
+    """
+    groups = near_duplicate_groups(documents, folder)
+    first = (groups.where("n_shingles > 0").groupBy("component")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")).select("first.*"))
+    kept = first.select("doc_id", "text_key").unionByName(
+        groups.where("n_shingles = 0").select("doc_id", "text_key").distinct()).alias("k")
+    texts = documents.select(F.struct("*").alias("row")).alias("d")
+    matches = F.expr("xxhash64(d.row.text) = k.text_key and cast(d.row.doc_id as long) <=> k.doc_id")
+    return texts.join(kept, matches, "left_semi").dropDuplicates(["row"]).select("row.*")
