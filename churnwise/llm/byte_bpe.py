@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 # A space before a visible Latin character always starts a new piece.
 _WORD_START = re.compile(r" (?=[!-~¡-ɏ])")
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_000_000
 _LASTING_LENGTH = 8
 END_OF_TEXT = 0
 
@@ -42,12 +42,12 @@ class ByteBpe:
         self._words: dict[str, bytes] = {}
 
     def _plain(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u2")
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u2")
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words in runs of one call each and cut the ids at word ends."""
-        for at in range(0, len(words), 2000):
-            run = words[at:at + 2000]
+        for at in range(0, len(words), 200):
+            run = words[at:at + 200]
             parts = [" " + word for word in run]
             ids = self._plain("".join(parts))
             word_ends = np.cumsum([len(part.encode()) for part in parts])
