@@ -225,8 +225,13 @@ def near_duplicate_groups(documents: DataFrame, folder: str) -> DataFrame:
     across = pairs_in_groups(dealt.join(sketches, "node"), across=True).select("a", "b").distinct()
     more = stored(confirmed(across, texts), "more_links")
 
-    found = components(links.unionByName(more), f"{folder}/components")
-    named = rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # The later links join components of the first ones, a much smaller graph.
+    part_of = lambda name: placed.select(F.col("node").alias(name), F.col("component").alias(f"{name}_part")).distinct()
+    joined = components(more.join(part_of("a"), "a").join(part_of("b"), "b")
+                        .select(F.col("a_part").alias("a"), F.col("b_part").alias("b")), f"{folder}/components")
+    joined = joined.select(F.col("node").alias("part"), F.col("component").alias("whole"))
+    named = (rows.join(found, "node", "left").withColumn("part", F.coalesce("component", "node"))
+             .join(joined, "part", "left").withColumn("component", F.coalesce("whole", "part")))
     least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "component", "left").select(
         "doc_id", "n_shingles",
