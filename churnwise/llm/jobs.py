@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import inner_product, license_scan, near_duplicates, packing, quality, repeats, token_files
+from churnwise.llm import inner_product, license_scan, near_duplicates, packing, pieces, quality, repeats, token_files
 from churnwise.llm.byte_bpe import default_vocabulary
 from churnwise.plans.tables import table_path
 from churnwise.session import work_path
@@ -77,3 +77,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of all documents, with the digest of the text that they decode to."""
+    found = pieces.encode_and_decode(documents(spark, data_dir), pieces.default_pieces())
+    return found.select("doc_id", "n_tokens", "ids_crc32", F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
