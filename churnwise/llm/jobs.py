@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from churnwise.llm import inner_product, license_scan, near_duplicates, packing, pieces, quality, repeats, token_files
 from churnwise.llm.byte_bpe import default_vocabulary
 from churnwise.plans.tables import table_path
-from churnwise.session import work_path
+from churnwise.session import share_package, work_path
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder of this run alone, on storage that all executors share."""
+    share_package(spark)
     return work_path(spark, name, uuid.uuid4().hex)
 
 

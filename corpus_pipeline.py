@@ -14,10 +14,12 @@ from churnwise.llm import near_duplicates, packing, quality, repeats
 from churnwise.llm.byte_bpe import default_vocabulary
 from churnwise.llm.jobs import documents, new_folder
 from churnwise.plans.tables import table_path
+from churnwise.session import share_package
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality network rejects."""
+    share_package(spark)
     network = quality.fit_network(docs, spark.read.parquet(table_path(sf_dir, "labels")))
     return (quality.with_quality(docs, network).where(F.col("score") >= quality.ACCEPTED)
             .select(*docs.columns))
