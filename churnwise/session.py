@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,3 +55,21 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
 def small_frame(spark: SparkSession, rows: list, schema) -> DataFrame:
     """A local relation built from collected rows, cheap to broadcast."""
     return spark.createDataFrame(rows, schema)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once per session.
+
+    Workers can then import it wherever they were started.
+    """
+    context = spark.sparkContext
+    if not any(name.startswith("churnwise-") for name in context._python_includes):
+        package = os.path.dirname(os.path.abspath(__file__))
+        target = os.path.join(tempfile.mkdtemp(prefix="package-"), f"churnwise-{os.getpid()}.zip")
+        with zipfile.ZipFile(target, "w") as archive:
+            for folder, _, names in os.walk(package):
+                for name in names:
+                    if name.endswith(".py"):
+                        path = os.path.join(folder, name)
+                        archive.write(path, os.path.relpath(path, os.path.dirname(package)))
+        context.addPyFile(target)
