@@ -1,30 +1,36 @@
 """Churn classifiers on the design matrix: logistic regression, forest, boosted trees.
 
-All three are ``pyspark.ml`` learners, so every fit is a distributed job over
-the persisted design frame. Cross-validation shares one fold column across
-families, fits the folds concurrently from a thread pool (the scheduler
-interleaves their jobs on the same executors), and evaluates boosted models
-at every tree count from a single fit: boosting is sequential and each
-iteration's subsample is seeded by the iteration number, so the first T trees
-of a longer fit are exactly the T-tree model.
+The logistic model is one distributed fit over all training rows. Tree models are tuned
+on a bounded set of labelled rows: each combination of fold and setting is one Spark
+task, so all of them run side by side. A boosted model of 150 trees also gives the
+results of its first 50 and 100 trees.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+import numpy as np
+import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.operators import ensembles
 from churnwise.schema import CATEGORICAL, NUMERIC
+from churnwise.session import share_package
 
 SEED = 42
 FAMILIES = ("logistic", "forest", "boosted")
+# Labelled rows that tree models are fitted on, at most, and those that tune a forest.
+LABELLED_ROWS = 30_000
+FOREST_TUNING_ROWS = 3_000
+CV_SCHEMA = ("model string, params string, fold int, auc double, sensitivity double, "
+             "specificity double")
 
 # Design columns that are linear combinations of others: every add-on's
 # "No internet service" level equals internet_service = "No", "No phone
@@ -52,11 +58,8 @@ def logistic_settings() -> list[Setting]:
     return [Setting("logistic", "none")]
 
 
-def forest_settings(features_per_split=(2, 18, 34), trees: int = 500,
-                    depth: int = 6, memory_mb: int = 512) -> list[Setting]:
-    """Forest settings; ``memory_mb`` bounds the split statistics held per pass."""
-    return [Setting("forest", f"features_per_split={m}",
-                    {"m": m, "trees": trees, "depth": depth, "memory_mb": memory_mb})
+def forest_settings(features_per_split=(2, 18, 34), trees: int = 500) -> list[Setting]:
+    return [Setting("forest", f"features_per_split={m}", {"m": m, "trees": trees})
             for m in features_per_split]
 
 
@@ -66,13 +69,9 @@ def boosted_settings(trees=(50, 100, 150), depths=(1, 2, 3)) -> list[Setting]:
 
 
 def independent_columns(levels: dict[str, list[str]]) -> list[int]:
-    """Positions of the design columns the models are fitted on.
+    """Positions of the design columns that the logistic model is fitted on.
 
-    The other design columns are exact functions of these, so they add no
-    information to any model; for trees they would only split a variable's
-    importance between copies (the contract peer mean alone separates
-    month-to-month contracts, the reference level, in one split), and for the
-    logistic model they would make the optimum non-unique.
+    The others are exact functions of these and would make its optimum non-unique.
     """
     keep = [i for i, c in enumerate(NUMERIC) if c not in REDUNDANT_NUMERIC]
     pos = len(NUMERIC)
@@ -92,10 +91,6 @@ def as_vectors(design: DataFrame, keep: list[int] | None = None) -> DataFrame:
     return design.withColumn("features", array_to_vector(arr))
 
 
-def _positive_probability(col: str = "probability") -> Column:
-    return vector_to_array(F.col(col))[1]
-
-
 # ----------------------------------------------------------------- fitting
 
 def fit_logistic(train: DataFrame, max_iter: int = 100, tol: float = 1e-10):
@@ -111,53 +106,31 @@ def logistic_probability(model, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumnRenamed("_p", "probability_yes")
 
 
-def fit_forest(train: DataFrame, m: int, trees: int = 500, depth: int = 6, seed: int = SEED,
-               memory_mb: int = 512):
-    """Random forest trying ``m`` features per split (callers cap m at the column count,
-    so the largest setting means every feature, i.e. bagging)."""
-    rf = RandomForestClassifier(numTrees=trees, featureSubsetStrategy=str(m), maxDepth=depth,
-                                maxBins=32, minInstancesPerNode=1, seed=seed,
-                                featuresCol="features", labelCol="label",
-                                maxMemoryInMB=memory_mb, cacheNodeIds=True)
-    return rf.fit(train)
-
+def labelled_arrays(design: DataFrame, rows: int = LABELLED_ROWS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, labels and folds of at most ``rows`` training rows, chosen by hash."""
+    found = (design.select("features", "label", "fold")
+             .orderBy(F.xxhash64("features", "label", "fold"), "features", "label", "fold").limit(rows).toPandas())
+    return np.array(found["features"].tolist(), float), found["label"].to_numpy(float), found["fold"].to_numpy()
 
-def fit_boosted(train: DataFrame, trees: int, depth: int, seed: int = SEED,
-                checkpoint_interval: int = 10):
-    gbt = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.1, minInstancesPerNode=10,
-                        subsamplingRate=0.5, seed=seed, featuresCol="features",
-                        labelCol="label", checkpointInterval=checkpoint_interval,
-                        cacheNodeIds=True)
-    return gbt.fit(train)
 
+def fit_trees(design: DataFrame, setting: Setting, rows: int = LABELLED_ROWS) -> DataFrame:
+    """The final tree model of a setting, one row per tree; a forest's trees grow in parallel."""
+    spark = design.sparkSession
+    share_package(spark)
+    x, y, _ = labelled_arrays(design, rows)
+    data, options = spark.sparkContext.broadcast((x, y)), setting.options
+    tasks = 1 if setting.model == "boosted" else min(options["trees"], 50)
 
-def tree_probability(model, rows: DataFrame) -> DataFrame:
-    out = model.transform(rows)
-    return out.withColumn("probability_yes", _positive_probability()).drop(
-        "rawPrediction", "probability", "prediction")
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for task in batch["id"]:
+                if setting.model == "boosted":
+                    trees = ensembles.fit_boosted(*data.value, options["trees"], options["depth"], SEED)
+                else:
+                    trees = ensembles.fit_forest(*data.value, options["m"], range(task, options["trees"], tasks), SEED)
+                yield pd.DataFrame(trees)
 
-
-def staged_probabilities(model, rows: DataFrame, counts: list[int],
-                         cut_every: int = 25) -> DataFrame:
-    """Probability of Yes from the first T trees of a boosted model, for each T.
-
-    The margin is the running weighted sum of tree predictions, in tree order;
-    the logistic loss maps it to 1 / (1 + exp(-2 margin)), as the fitted model
-    does. The plan is checkpointed every ``cut_every`` trees so that adding a
-    tree never re-analyses a deep plan.
-    """
-    trees, weights = model.trees, model.treeWeights
-    cur = rows.withColumn("_margin", F.lit(0.0))
-    for i, t in enumerate(trees[:max(counts)]):
-        cur = t.copy().setFeaturesCol("features").setPredictionCol("_t").transform(cur)
-        cur = cur.withColumn("_margin", F.col("_margin") + F.lit(float(weights[i])) * F.col("_t"))
-        cur = cur.drop("_t")
-        if i + 1 in counts:
-            prob = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col("_margin")))
-            cur = cur.withColumn(f"_prob_{i + 1}", prob)
-        if (i + 1) % cut_every == 0:
-            cur = cur.checkpoint(eager=True)
-    return cur.select(*rows.columns, *[f"_prob_{n}" for n in counts])
+    return spark.range(0, tasks, 1, tasks).mapInPandas(fit, ensembles.TREES_SCHEMA)
 
 
 # ---------------------------------------------------------- cross-validation
@@ -193,50 +166,56 @@ def _cv_logistic(design: DataFrame, fold: int, keep: list[int]) -> list[tuple]:
     return [("logistic", "none", fold, *m["none"])]
 
 
-def _cv_forest(design: DataFrame, fold: int, s: Setting, keep: list[int]) -> list[tuple]:
-    train = as_vectors(design.filter(F.col("fold") != fold), keep)
-    test = as_vectors(design.filter(F.col("fold") == fold), keep)
-    o = s.options
-    scored = tree_probability(fit_forest(train, min(o["m"], len(keep)), o["trees"], o["depth"],
-                                         memory_mb=o.get("memory_mb", 512)), test)
-    m = _fold_metrics(scored, {s.params: "probability_yes"})
-    return [("forest", s.params, fold, *m[s.params])]
-
-
-def _cv_boosted(design: DataFrame, fold: int, depth: int, settings: list[Setting],
-                keep: list[int]) -> list[tuple]:
-    train = as_vectors(design.filter(F.col("fold") != fold), keep)
-    test = as_vectors(design.filter(F.col("fold") == fold), keep)
-    counts = sorted({s.options["trees"] for s in settings})
-    model = fit_boosted(train, max(counts), depth, checkpoint_interval=-1)
-    scored = staged_probabilities(model, test, counts)
-    m = _fold_metrics(scored, {s.params: f"_prob_{s.options['trees']}" for s in settings})
-    return [("boosted", s.params, fold, *m[s.params]) for s in settings]
+def _fold_row(setting: Setting, fold: int, y: np.ndarray, score: np.ndarray) -> tuple:
+    share = lambda hit, of: float(hit[of].mean()) if of.any() else None
+    return (setting.model, setting.params, fold, ensembles.pairwise_auc(y, score),
+            share(score > 0.5, y == 1), share(score <= 0.5, y == 0))
+
+
+def _cv_trees(design: DataFrame, settings: list[Setting], folds: int) -> list[tuple]:
+    """Every fold of every tree setting, one task each; boosted settings of one depth share a fit."""
+    spark = design.sparkSession
+    share_package(spark)
+    data = spark.sparkContext.broadcast(labelled_arrays(design))
+    groups = [[s] for s in settings if s.model == "forest"]
+    boosted = [s for s in settings if s.model == "boosted"]
+    groups += [[s for s in boosted if s.options["depth"] == d] for d in sorted({s.options["depth"] for s in boosted})]
+    # The longest fits come first.
+    tasks = [(group, fold) for group in reversed(groups) for fold in range(folds)]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        x, y, fold_of = data.value
+        for number in (n for batch in batches for n in batch["id"]):
+            group, fold = tasks[number]
+            train, test = np.flatnonzero(fold_of != fold), fold_of == fold
+            if group[0].model == "forest":
+                options = group[0].options
+                train = train[:FOREST_TUNING_ROWS]
+                trees = ensembles.fit_forest(x[train], y[train], options["m"], range(options["trees"]), SEED)
+            else:
+                most = max(s.options["trees"] for s in group)
+                trees = ensembles.fit_boosted(x[train], y[train], most, group[0].options["depth"], SEED)
+            yield pd.DataFrame([_fold_row(s, fold, y[test], ensembles.probabilities(
+                trees[:s.options["trees"]], x[test])) for s in group], columns=CV_SCHEMA.replace(",", "").split()[::2])
+
+    found = spark.range(0, len(tasks), 1, max(1, len(tasks))).mapInPandas(run, CV_SCHEMA)
+    return [tuple(row) for row in found.collect()]
 
 
 def cross_validate(design: DataFrame, levels: dict[str, list[str]], settings: list[Setting],
-                   folds: int = 10, parallelism: int = 4) -> list[tuple]:
+                   folds: int = 10, parallelism: int = 8) -> list[tuple]:
     """(model, params, fold, auc, sensitivity, specificity) for every setting and fold.
 
     ``design`` holds the training rows with ``features`` (array), ``label``
-    and ``fold``; it should be persisted by the caller. Every family is fitted
-    on the independent design columns (see :func:`independent_columns`).
+    and ``fold``; it should be persisted by the caller.
     """
-    keep = independent_columns(levels)
-    tasks = []
-    for f in range(folds):
-        if any(s.model == "logistic" for s in settings):
-            tasks.append((_cv_logistic, (design, f, keep)))
-        for s in settings:
-            if s.model == "forest":
-                tasks.append((_cv_forest, (design, f, s, keep)))
-        boosted = [s for s in settings if s.model == "boosted"]
-        for d in sorted({s.options["depth"] for s in boosted}):
-            tasks.append((_cv_boosted, (design, f, d,
-                                        [s for s in boosted if s.options["depth"] == d], keep)))
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(lambda t: t[0](*t[1]), tasks))
-    rows = [r for rs in results for r in rs]
+    rows, trees = [], [s for s in settings if s.model != "logistic"]
+    if len(trees) < len(settings):
+        keep = independent_columns(levels)
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            rows = [r for found in pool.map(lambda f: _cv_logistic(design, f, keep), range(folds)) for r in found]
+    if trees:
+        rows += _cv_trees(design, trees, folds)
     order = {(s.model, s.params): i for i, s in enumerate(settings)}
     return sorted(rows, key=lambda r: (order[(r[0], r[1])], r[2]))
 

@@ -14,14 +14,13 @@ from __future__ import annotations
 import hashlib
 import threading
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import label_value
-from churnwise.operators import encoding, evaluation, features as feat, models, sampling
+from churnwise.operators import encoding, ensembles, evaluation, features as feat, models, sampling
 from churnwise.plans import tables
 from churnwise.plans.customer_view import MODEL_FRAME_SQL
 from churnwise.schema import FEATURE_NAMES, FEATURE_SCHEMA, ID, LABEL
@@ -29,53 +28,33 @@ from churnwise.session import collect_bounded, work_path
 from churnwise.sources.sinks import (latest_version, new_version_path, read_csv_declared,
                                      write_csv_replace, write_version)
 
-CV_SCHEMA = ("model string, params string, fold int, auc double, sensitivity double, "
-             "specificity double")
 _LOCK = threading.RLock()
 
 
 def fingerprint(df: DataFrame) -> str:
     """Content fingerprint of a table: row count and an order-free sum of row hashes."""
     row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+                 F.sum(F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns]).cast("decimal(38,0)")).alias("h")).first()
     return f"{row['n']}-{row['h']}"
 
 
-def default_settings(memory_mb: int = 512) -> list[models.Setting]:
+def default_settings() -> list[models.Setting]:
     """The tuning grid: logistic, forest of 500 trees over 2/18/34 features per
     split, boosted trees over 50/100/150 trees x depth 1/2/3."""
-    return (models.logistic_settings() + models.forest_settings(memory_mb=memory_mb)
-            + models.boosted_settings())
-
-
-def _memory_gb(spark: SparkSession) -> float:
-    text = spark.sparkContext.getConf().get("spark.driver.memory", "1g").strip().lower()
-    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
-    if text and text[-1] in units:
-        return float(text[:-1]) * units[text[-1]]
-    return float(text) / 1024 ** 3
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    """Concurrent forest fits: several when the driver heap allows, else one at a time."""
-    return 4 if _memory_gb(spark) >= 8 else 1
+    return models.logistic_settings() + models.forest_settings() + models.boosted_settings()
 
 
 class ModelStore:
     """Training artifacts of one labelled snapshot, kept on shared storage."""
 
     def __init__(self, spark: SparkSession, data_dir: str,
-                 settings: list[models.Setting] | None = None, parallelism: int | None = None):
+                 settings: list[models.Setting] | None = None):
         self.spark, self.data_dir = spark, data_dir
-        # Split statistics per forest pass stay within an eighth of the heap.
-        memory_mb = max(64, min(512, int(_memory_gb(spark) * 1024 / 8)))
-        self.settings = settings or default_settings(memory_mb)
-        self.parallelism = parallelism or default_parallelism(spark)
-        raw = tables.customers(spark, data_dir)
-        resp = tables.responses(spark, data_dir)
-        params = repr([(s.model, s.params, sorted(s.options.items())) for s in self.settings]
-                      + ["predictors=independent"])
-        key = hashlib.md5("|".join([fingerprint(raw), fingerprint(resp), params])
+        self.settings = settings or default_settings()
+        # Index responses land every night and are not part of the key: scoring goes on
+        # with the saved model and the series that it was trained on.
+        params = repr([(s.model, s.params, sorted(s.options.items())) for s in self.settings])
+        key = hashlib.md5("|".join([fingerprint(tables.customers(spark, data_dir)), params])
                           .encode()).hexdigest()[:16]
         self.root = work_path(spark, "models", key)
         self._levels: dict[str, list[str]] | None = None
@@ -144,7 +123,7 @@ class ModelStore:
         return self._table("train_design", build)
 
     def keep(self) -> list[int]:
-        """Design positions the models use (the independent columns)."""
+        """Design positions that the logistic model uses (the independent columns)."""
         return models.independent_columns(self.levels())
 
     def holdout(self) -> DataFrame:
@@ -164,13 +143,10 @@ class ModelStore:
             design = self.train_design().repartition(_train_partitions(self.train_design()))
             design = design.persist()
             try:
-                # Boosting and IRLS fits are many small jobs (latency-bound);
-                # forests aggregate large split statistics (memory-bound).
-                par = self.parallelism if family == "forest" else max(8, 2 * self.parallelism)
-                rows = models.cross_validate(design, self.levels(), settings, parallelism=par)
+                rows = models.cross_validate(design, self.levels(), settings)
             finally:
                 design.unpersist()
-            return self.spark.createDataFrame(rows, CV_SCHEMA)
+            return self.spark.createDataFrame(rows, models.CV_SCHEMA)
         return self._table(f"cv_{family}", build)
 
     def chosen(self, family: str) -> models.Setting:
@@ -179,44 +155,29 @@ class ModelStore:
         params = models.choose(rows, settings)[family]
         return next(s for s in settings if s.params == params)
 
-    def model(self, family: str):
-        loader = {"logistic": GeneralizedLinearRegressionModel,
-                  "forest": RandomForestClassificationModel,
-                  "boosted": GBTClassificationModel}[family]
-        base = self.path(f"model_{family}")
+    def trees(self, family: str) -> list[dict]:
+        """The final forest or boosted model, fitted once and read from its table."""
+        found = self._table(f"model_{family}", lambda: models.fit_trees(self.train_design(), self.chosen(family)))
+        return [row.asDict() for row in found.orderBy("tree").collect()]
+
+    def logistic(self) -> GeneralizedLinearRegressionModel:
+        base = self.path("model_logistic")
         with _LOCK:
             current = latest_version(self.spark, base)
-            if current is not None:
-                try:
-                    return loader.load(current)
-                except Exception:
-                    pass  # an interrupted save; fit again into a new version
-            s = self.chosen(family) if family != "logistic" else None
-            design = self.train_design()
-            design = models.as_vectors(design.repartition(_train_partitions(design)),
-                                       self.keep())
-            if family == "logistic":
-                m = models.fit_logistic(design)
-            elif family == "forest":
-                o = s.options
-                m = models.fit_forest(design, min(o["m"], len(self.keep())), o["trees"],
-                                      o["depth"],
-                                      memory_mb=o.get("memory_mb", 512))
-            else:
-                o = s.options
-                m = models.fit_boosted(design, o["trees"], o["depth"])
-            path = new_version_path(base)
-            m.write().save(path)
-            return loader.load(path)
+            if current is None:
+                design = self.train_design()
+                design = models.as_vectors(design.repartition(_train_partitions(design)), self.keep()).persist()
+                current = new_version_path(base)
+                models.fit_logistic(design).write().save(current)
+                design.unpersist()
+            return GeneralizedLinearRegressionModel.load(current)
 
     def holdout_probabilities(self, family: str) -> DataFrame:
         """customer_id, churn and the probability of Yes for every holdout row."""
-        h = models.as_vectors(self.holdout_design(), self.keep())
-        m = self.model(family)
         if family == "logistic":
-            out = models.logistic_probability(m, h)
+            out = models.logistic_probability(self.logistic(), models.as_vectors(self.holdout_design(), self.keep()))
         else:
-            out = models.tree_probability(m, h)
+            out = ensembles.with_probability(self.holdout_design(), self.trees(family))
         return out.select(ID, LABEL, F.col("probability_yes").alias("probability"))
 
 
@@ -272,7 +233,7 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     s = store(spark, data_dir)
-    m = s.model("logistic")
+    m = s.logistic()
     lv = s.levels()
     names = encoding.design_names(lv, drop_first=True)
     keep = models.independent_columns(lv)
@@ -342,10 +303,9 @@ def _evaluation_row(auc: DataFrame, m: DataFrame) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     s = store(spark, data_dir)
-    imp = s.model("boosted").featureImportances.toArray()
     names = encoding.design_names(s.levels(), drop_first=True)
-    used = [names[i] for i in s.keep()]
-    rows = sorted(((used[i], float(v)) for i, v in enumerate(imp) if v > 0),
+    imp = ensembles.importances(s.trees("boosted"), len(names))
+    rows = sorted(((names[i], float(v)) for i, v in enumerate(imp) if v > 0),
                   key=lambda t: (-t[1], t[0]))[:k]
     return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(rows)],
                                  "rank int, feature string, importance double")

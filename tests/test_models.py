@@ -9,22 +9,23 @@ and the scoring stream is exactly-once across restarts.
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators import models
+from churnwise.operators import ensembles, models
 from churnwise.plans.modelling import ModelStore
 from churnwise.plans.scoring import active_features, score_rows
 from churnwise.streaming.rescore import start_rescore
 
 SMALL_GRID = (models.logistic_settings()
-              + models.forest_settings(features_per_split=(2, 34), trees=20, depth=4)
+              + models.forest_settings(features_per_split=(2, 34), trees=20)
               + models.boosted_settings(trees=(5, 10), depths=(1, 2)))
 
 
 @pytest.fixture(scope="module")
 def store(spark, tiny_dir):
-    return ModelStore(spark, tiny_dir, settings=SMALL_GRID, parallelism=4)
+    return ModelStore(spark, tiny_dir, settings=SMALL_GRID)
 
 
 def _probs(df, col):
@@ -32,15 +33,14 @@ def _probs(df, col):
 
 
 def test_prefix_of_boosting_equals_shorter_fit(store):
-    train = models.as_vectors(store.train_design().filter("fold != 0"))
-    test = models.as_vectors(store.train_design().filter("fold = 0"))
-    long_fit = models.fit_boosted(train, 10, 2, checkpoint_interval=-1)
-    short_fit = models.fit_boosted(train, 5, 2, checkpoint_interval=-1)
-    staged = models.staged_probabilities(long_fit, test, [5, 10])
-    assert _probs(staged, "_prob_5") == _probs(models.tree_probability(short_fit, test),
-                                               "probability_yes")
-    assert _probs(staged, "_prob_10") == _probs(models.tree_probability(long_fit, test),
-                                                "probability_yes")
+    x, y, _ = models.labelled_arrays(store.train_design(), 2000)
+    assert ensembles.fit_boosted(x, y, 10, 2, 1)[:5] == ensembles.fit_boosted(x, y, 5, 2, 1)
+
+
+def test_tree_splits_where_the_labels_change():
+    x = np.array([[n, n % 2] for n in range(400)], float)
+    tree = ensembles.fit_boosted(x, (x[:, 0] >= 170).astype(float), 1, 1, 3)[0]
+    assert tree["feature"][0] == 0 and 140 <= tree["cut"][0] <= 200
 
 
 def test_cross_validation_covers_every_setting_and_fold(store):
