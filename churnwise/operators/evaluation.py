@@ -185,14 +185,17 @@ def score_density(df: DataFrame, label: str = LABEL, score: str = "score",
                        (F.col("_k") / (F.col("_n") * F.col("bandwidth"))).alias("density"))
 
 
+LEAST_SHARE = 1e-4
+
+
 def score_drift(expected: DataFrame, actual: DataFrame, score: str = "score",
                 bins: int = 10) -> DataFrame:
     """Population stability of a score: share of each bin in both sets and the PSI.
 
     Bin edges are the exact deciles (or ``bins``-quantiles) of the expected
     scores; each set is reduced to counts per bin with one aggregation, and
-    only the ``bins`` rows are combined. psi sums (a - e) ln(a / e) over bins
-    whose shares are both positive.
+    only the ``bins`` rows are combined. psi sums (a - e) ln(a / e) over bins,
+    where an empty bin counts as a share of ``LEAST_SHARE``.
     """
     spark = expected.sparkSession
     e_rows = expected.select(F.col(score).cast("double").alias("_s")).filter("_s IS NOT NULL")
@@ -215,8 +218,9 @@ def score_drift(expected: DataFrame, actual: DataFrame, score: str = "score",
         as_ = a.get(i, 0) / na if na else None
         lo = edges[i - 1] if i > 0 else None
         hi = edges[i] if i < len(edges) else None
-        if es and as_:
-            psi += (as_ - es) * math.log(as_ / es)
+        if ne and na:
+            held_e, held_a = max(es, LEAST_SHARE), max(as_, LEAST_SHARE)
+            psi += (held_a - held_e) * math.log(held_a / held_e)
         out.append((i + 1, lo, hi, e.get(i, 0), a.get(i, 0), es, as_))
     return spark.createDataFrame(
         [(*r, psi) for r in out],

@@ -185,7 +185,7 @@ WITH v AS ({INDEX_VINTAGES_SQL}),
 o AS (
   SELECT *, LAG(cpi_value) OVER w AS prev, ROW_NUMBER() OVER w AS rn
   FROM v WINDOW w AS (PARTITION BY series_id, observation_date ORDER BY fetched_at, fetch_id))
-SELECT series_id, observation_date, COUNT(*) AS n_vintages,
+SELECT series_id, observation_date, COUNT(cpi_value) AS n_vintages,
        COUNT(*) FILTER (WHERE rn > 1 AND cpi_value IS DISTINCT FROM prev) AS n_revisions,
        arg_min_null(cpi_value, (fetched_at, fetch_id)) AS first_value,
        arg_max_null(cpi_value, (fetched_at, fetch_id)) AS latest_value,

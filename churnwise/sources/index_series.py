@@ -128,7 +128,7 @@ def revisions(responses: DataFrame) -> DataFrame:
     last = F.max_by("cpi_value", F.struct("fetched_at", "fetch_id"))
     first_value = F.min_by("cpi_value", F.struct("fetched_at", "fetch_id"))
     return flagged.groupBy("series_id", "observation_date").agg(
-        F.count(F.lit(1)).alias("n_vintages"),
+        F.count("cpi_value").alias("n_vintages"),
         F.count_if("_changed").alias("n_revisions"),
         first_value.alias("first_value"),
         last.alias("latest_value"),

@@ -37,6 +37,8 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
+    # Quoted texts may hold line breaks.
+    "multiLine": "true",
     "mode": "FAILFAST",
 }
 

@@ -4,8 +4,8 @@ import os
 import tempfile
 
 from churnwise.operators.describe import order_categories
-from churnwise.operators.evaluation import classify, confusion_matrix
-from churnwise.sources.sinks import read_csv, write_csv_replace
+from churnwise.operators.evaluation import classify, confusion_matrix, score_drift
+from churnwise.sources.sinks import read_csv, read_csv_declared, write_csv_replace
 
 
 def test_order_categories_by_levels_and_measure(spark):
@@ -89,7 +89,6 @@ def test_running_sum_paths_agree(spark):
 def test_score_drift_laws(spark):
     from pyspark.sql import functions as F
 
-    from churnwise.operators.evaluation import score_drift
     base = spark.range(2000).select((F.col("id") / 2000.0).alias("score"))
     same = score_drift(base, base).collect()
     assert len(same) == 10 and abs(same[0]["psi"]) < 1e-12
@@ -97,3 +96,16 @@ def test_score_drift_laws(spark):
     shifted = score_drift(base, base.select((F.col("score") * 0.5).alias("score"))).collect()
     assert shifted[0]["psi"] > 0.1
     assert sum(r["n_actual"] for r in shifted) == 2000
+
+
+def test_csv_keeps_line_breaks_in_texts(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "t")
+    rows = [(1, "two\nlines"), (2, "a\rb"), (3, "c\r\nd"), (4, None), (5, "")]
+    write_csv_replace(spark.createDataFrame(rows, "a int, b string"), out)
+    assert sorted(map(tuple, read_csv_declared(spark, out, "a int, b string").collect())) == rows
+
+
+def test_drift_counts_bins_that_emptied(spark):
+    frame = lambda values: spark.createDataFrame([(float(v),) for v in values], "score double")
+    moved = score_drift(frame(range(100)), frame([99] * 100)).collect()
+    assert moved[0]["psi"] > 5
