@@ -5,9 +5,10 @@ some mantissa bits of the smallest shingle hash. Texts that agree in a band of r
 are candidates; those whose estimated likeness, corrected for chance collisions, can
 reach the threshold are compared exactly.
 
-Equal sets count as one node. First every node is compared with its likest companion.
-Then, inside each band's groups, all candidate pairs are compared that the links found
-so far leave in different components; pairs inside a component can't change the result.
+Equal sets count as one node. First every node is compared with its likest companion and
+with the smallest one that is surely alike. Then, inside each band's groups, all candidate
+pairs are compared that the links found so far leave in different components; pairs
+inside a component can't change the result.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ WORDS = 5
 LEAST_PERCENT = 75
 REGISTER_BITS, MANTISSA_BITS = 7, 10
 REGISTERS, BAND = 1 << REGISTER_BITS, 4
+SURELY_ALIKE = 0.8          # an estimate that is seldom wrong about the threshold
+SMALLEST = -1.0             # stands for the estimate of a row's smallest companion
 GROUP_ROWS = 1024           # larger groups of a band are dealt into blocks
 SKETCHES = "doc_id long, text_key long, n_shingles long, node long, registers binary"
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -113,7 +116,9 @@ def can_be_alike(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_righ
 def pairs_in_groups(members: DataFrame, across: bool) -> DataFrame:
     """Candidate pairs among rows (bucket, block, node, n, registers, component).
 
-    With ``across``, all pairs of different components; else each row's likest one.
+    With ``across``, all pairs of different components; else each row's likest one, and
+    its smallest one that is surely alike. In a large group of copies the smallest are
+    the same few for all, so that these links leave few components.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -132,7 +137,7 @@ def pairs_in_groups(members: DataFrame, across: bool) -> DataFrame:
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         bucket, block, node, n, component = (rows[c].to_numpy() for c in ("bucket", "block", "node", "n", "component"))
         registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        best, companion = np.full(len(node), -1.0), np.zeros(len(node), np.int64)
+        best, companion, smallest = np.full(len(node), -1.0), node.copy(), node.copy()
         for distance in range(1, len(node)):
             left = np.flatnonzero((bucket[distance:] == bucket[:-distance]) & (block[distance:] == block[:-distance]))
             if not len(left):
@@ -147,11 +152,15 @@ def pairs_in_groups(members: DataFrame, across: bool) -> DataFrame:
                 if across and len(a):
                     yield pa.record_batch([pa.array(node[a]), pa.array(node[b]), pa.array(estimate)],
                                           names=["a", "b", "estimate"])
-                better = estimate > best[b]
-                best[b[better]], companion[b[better]] = estimate[better], node[a[better]]
-        if not across and (best >= 0).any():
-            yield pa.record_batch([pa.array(node[best >= 0]), pa.array(companion[best >= 0]),
-                                   pa.array(best[best >= 0])], names=["a", "b", "estimate"])
+                sure = estimate >= SURELY_ALIKE
+                smallest[b[sure]] = node[a[sure]]        # rows come in order of node
+                for row, other in ((a, b), (b, a)):
+                    better = estimate > best[row]
+                    best[row[better]], companion[row[better]] = estimate[better], node[other[better]]
+        if not across:
+            for other, estimate in ((companion, best), (smallest, np.full(len(node), SMALLEST))):
+                found = other != node
+                yield pa.record_batch([node[found], other[found], estimate[found]], names=["a", "b", "estimate"])
 
     return (members.select("bucket", "block", "node", "n", "registers", "component")
             .repartition("bucket", "block").sortWithinPartitions("bucket", "block", "node")
@@ -210,7 +219,9 @@ def near_duplicate_groups(documents: DataFrame, folder: str) -> DataFrame:
     own_block = F.pmod(F.xxhash64("node", "bucket"), blocks)
     grouped = members.withColumn("block", own_block).withColumn("component", F.lit(0).cast("long"))
     likest = (pairs_in_groups(grouped.join(sketches, "node"), across=False)
-              .groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b")))
+              .groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("likest"),
+                                F.min(F.when(F.col("estimate") == SMALLEST, F.col("b"))).alias("smallest"))
+              .select("a", F.explode(F.array_distinct(F.array("likest", "smallest"))).alias("b")).where("b is not null"))
     links = stored(confirmed(likest, texts), "first_links")
 
     found = components(links, f"{folder}/first_components")
