@@ -13,15 +13,14 @@ same exact answer at any scale with a single shuffle:
 2. total each (partition, group) - one small row per pair - and turn the
    totals into per-partition starting offsets on the driver;
 3. add the offsets to each row's place inside its partition: positions come
-   from ``monotonically_increasing_id`` (JVM only); weighted running sums from
-   an ordered Arrow pass over each already-sorted partition.
+   from ``monotonically_increasing_id``; weighted running sums from a window
+   over each partition and group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +31,6 @@ _PART = "_range_part"
 _IDX = "_range_idx"
 _TIE = "_range_tie"
 MAX_GROUPS = 1_000
-# Inputs up to this many rows take the single-window path of running_sums.
-SMALL_ROWS = 100_000
 
 
 def _sorted_ranges(df: DataFrame, order: Sequence[Column], parts: int | None) -> DataFrame:
@@ -71,6 +68,17 @@ def _partition_totals(ranged: DataFrame, group: Sequence[str],
     return sorted(rows, key=lambda r: (r[_PART], _group_key(tuple(r[c] for c in group))))
 
 
+def _with_offsets(ranged: DataFrame, group: Sequence[str], offsets: list,
+                  fields: str) -> DataFrame:
+    """Join the offsets, rows (partition, *group, *fields), to the rows they belong to."""
+    types = dict(ranged.dtypes)
+    schema = ", ".join(["_op int"] + [f"`_og_{c}` {types[c]}" for c in group] + [fields])
+    off = F.broadcast(small_frame(ranged.sparkSession, offsets, schema))
+    cond = [F.col(_PART) == F.col("_op")] + [F.col(c).eqNullSafe(F.col(f"_og_{c}"))
+                                             for c in group]
+    return ranged.join(off, cond)
+
+
 def positions(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
               name: str = "position", parts: int | None = None
               ) -> tuple[DataFrame, dict[tuple, int]]:
@@ -94,17 +102,8 @@ def positions(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
         offsets.append((r[_PART], *g, seen.get(g, 0) - before_in_part + 1))
         seen[g] = seen.get(g, 0) + r["_rows"]
         before_in_part += r["_rows"]
-    types = dict(ranged.dtypes)
-    schema = ", ".join([f"{_PART} int"] + [f"`{c}` {types[c]}" for c in group]
-                       + ["_offset bigint"])
-    off = F.broadcast(small_frame(df.sparkSession, offsets, schema)
-                      .withColumnRenamed(_PART, "_op"))
-    for c in group:
-        off = off.withColumnRenamed(c, f"_og_{c}")
-    cond = [F.col(_PART) == F.col("_op")] + [F.col(c).eqNullSafe(F.col(f"_og_{c}"))
-                                             for c in group]
     in_part = F.col(_IDX) - F.shiftleft(F.col(_PART).cast("bigint"), 33)
-    out = ranged.join(off, cond).select(
+    out = _with_offsets(ranged, group, offsets, "_offset bigint").select(
         *df.columns, (in_part + F.col("_offset")).alias(name))
     return out, dict(seen)
 
@@ -115,73 +114,28 @@ def running_sums(df: DataFrame, order: Sequence[Column], sums: dict[str, str],
     """Inclusive running sums of numeric columns in ``order``, restarting per ``group``.
 
     ``sums`` maps output names to input columns. Returns the frame and each
-    group's grand totals. Inputs proven small (a bounded count) are summed by
-    one ordered window; larger ones by the range-partitioned pass.
+    group's grand totals; nulls add nothing.
     """
-    if parts is None and df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
-        return _running_sums_small(df, order, sums, group)
     ranged = _sorted_ranges(df, order, parts)
     totals = _partition_totals(ranged, group, {k: F.col(c) for k, c in sums.items()})
-    acc: dict[tuple, dict[str, float]] = {}
-    start: dict[tuple, dict[str, float]] = {}
+    types = {f.name: f.dataType for f in df.schema.fields}
+    kinds = {k: "bigint" if isinstance(types[c], (T.LongType, T.IntegerType)) else "double"
+             for k, c in sums.items()}
+    grand: dict[tuple, dict[str, float]] = {}
+    offsets = []
     for r in totals:
         g = tuple(r[c] for c in group)
-        a = acc.setdefault(g, {k: 0 for k in sums})
-        start[(r[_PART], *g)] = dict(a)
+        so_far = grand.setdefault(g, {k: 0 if kinds[k] == "bigint" else 0.0 for k in sums})
+        offsets.append((r[_PART], *g, *so_far.values()))
         for k in sums:
-            a[k] = a[k] + (r[k] or 0)
-    group = list(group)
-    names = list(sums)
-
-    kcols = [_PART] + group
-
-    def cumulate(batches):
-        # Rows arrive in sorted order, so each (partition, group) key forms a
-        # contiguous run; each run is one vectorised cumulative sum.
-        running: dict[tuple, dict[str, float]] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            marks = pdf[kcols].astype(object)
-            marks = marks.where(marks.notna(), "\u0000")
-            change = (marks != marks.shift()).any(axis=1).to_numpy()
-            change[0] = True
-            bounds = list(np.flatnonzero(change)) + [len(pdf)]
-            vals = {k: pdf[sums[k]].fillna(0).to_numpy() for k in names}
-            out = {k: np.empty(len(pdf), dtype=vals[k].dtype) for k in names}
-            for s0, s1 in zip(bounds[:-1], bounds[1:]):
-                key = tuple(None if v == "\u0000" else v for v in marks.iloc[s0])
-                base = running.get(key) or start.get(key) or {k: 0 for k in names}
-                for k in names:
-                    out[k][s0:s1] = base[k] + np.cumsum(vals[k][s0:s1])
-                running[key] = {k: out[k][s1 - 1] for k in names}
-            res = pdf.drop(columns=[_PART, _IDX])
-            for k in names:
-                res[k] = out[k]
-            yield res
-
-    types = {f.name: f.dataType for f in df.schema.fields}
-    fields = list(df.schema.fields) + [
-        T.StructField(k, T.LongType() if isinstance(types[sums[k]], (T.LongType, T.IntegerType))
-                      else T.DoubleType(), True) for k in names]
-    return ranged.mapInPandas(cumulate, T.StructType(fields)), acc
-
-
-def _running_sums_small(df: DataFrame, order: Sequence[Column], sums: dict[str, str],
-                        group: Sequence[str]):
-    # At most SMALL_ROWS rows, so ordering them in one task is cheap.
-    w = (Window.partitionBy(*group).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    types = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
-    for k, c in sums.items():
-        t = "bigint" if isinstance(types[c], (T.LongType, T.IntegerType)) else "double"
-        cols.append(F.coalesce(F.sum(c).over(w), F.lit(0)).cast(t).alias(k))
-    out = df.select(*df.columns, *cols)
-    totals = collect_bounded(df.groupBy(*group).agg(*[F.sum(c).alias(k) for k, c in sums.items()]),
-                             MAX_GROUPS, "groups")
-    grand = {tuple(r[g] for g in group): {k: (r[k] or 0) for k in sums} for r in totals}
-    return out, grand
+            so_far[k] += r[k] or 0
+    placed = _with_offsets(ranged, group, offsets,
+                           ", ".join(f"`_from_{k}` {kind}" for k, kind in kinds.items()))
+    within = (Window.partitionBy(_PART, *group).orderBy(_IDX)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.select(*[placed[c] for c in df.columns], *[
+        (F.col(f"_from_{k}") + F.coalesce(F.sum(c).over(within), F.lit(0))).cast(kinds[k]).alias(k)
+        for k, c in sums.items()]), grand
 
 
 def exact_quantiles(df: DataFrame, value: str, group: str | None,
