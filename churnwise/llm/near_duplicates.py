@@ -8,7 +8,8 @@ reach the threshold are compared exactly.
 Equal sets count as one node. First every node is compared with its likest companion and
 with the smallest one that is surely alike. Then, inside each band's groups, all candidate
 pairs are compared that the links found so far leave in different components; pairs
-inside a component can't change the result.
+inside a component can't change the result. Sketches with more registers tell these
+apart, so that few texts are compared in vain.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ WORDS = 5
 LEAST_PERCENT = 75
 REGISTER_BITS, MANTISSA_BITS = 7, 10
 REGISTERS, BAND = 1 << REGISTER_BITS, 4
+FINE_BITS = 10              # registers of the sketches that tell later pairs apart
 SURELY_ALIKE = 0.8          # an estimate that is seldom wrong about the threshold
 SMALLEST = -1.0             # stands for the estimate of a row's smallest companion
 GROUP_ROWS = 1024           # larger groups of a band are dealt into blocks
@@ -66,12 +68,12 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed(total + np.uint64(run)))
 
 
-def sketch(hashes: np.ndarray) -> np.ndarray:
+def sketch(hashes: np.ndarray, bits: int = REGISTER_BITS) -> np.ndarray:
     """HyperMinHash registers of a set: leading zeros and mantissa of each part's smallest hash."""
-    registers = np.zeros(REGISTERS, np.uint16)
-    part = (hashes >> np.uint64(64 - REGISTER_BITS)).astype(np.int64)
+    registers = np.zeros(1 << bits, np.uint16)
+    part = (hashes >> np.uint64(64 - bits)).astype(np.int64)
     used, first = np.unique(part, return_index=True)      # hashes are sorted
-    rest = (hashes[first] << np.uint64(REGISTER_BITS)) | np.uint64(1)
+    rest = (hashes[first] << np.uint64(bits)) | np.uint64(1)
     zeros = np.minimum(53 - np.frexp((rest >> np.uint64(11)).astype(float))[1], 50).astype(np.int64)
     mantissa = (rest << (zeros + 1).astype(np.uint64)) >> np.uint64(64 - MANTISSA_BITS)
     registers[used] = ((zeros + 1) << MANTISSA_BITS | mantissa.astype(np.int64)).astype(np.uint16)
@@ -100,15 +102,36 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
     return keyed_texts(documents).mapInArrow(read, SKETCHES)
 
 
+def fine_sketches(texts: DataFrame) -> DataFrame:
+    """Set size and fine registers of each row of ``texts`` (node, text)."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, registers = [], []
+            for text in batch.column("text"):
+                found = shingles(text.as_py())
+                sizes.append(len(found))
+                registers.append(sketch(found, FINE_BITS).tobytes())
+            yield pa.record_batch([batch["node"], pa.array(sizes, pa.int64()), pa.array(registers, pa.binary())],
+                                  names=["node", "n", "registers"])
+
+    return texts.select("node", "text").mapInArrow(read, "node long, n long, registers binary")
+
+
 def can_be_alike(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray
                  ) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated likeness of sketch pairs, and whether four deviations more reach the threshold."""
+    """Estimated likeness of sketch pairs, and whether four deviations more reach the threshold.
+
+    Registers sample the union of both sets without replacement: the more of it they
+    hold, the smaller the deviation. Two sets at the threshold have the union used here.
+    """
     used = np.maximum(((left | right) != 0).sum(axis=1), 1)
     equal = ((left == right) & (left != 0)).sum(axis=1)
     ratio = n_left / n_right
-    by_chance = 0.1699 * 2.0 ** (REGISTER_BITS - MANTISSA_BITS) * 4 * ratio / (1 + ratio) ** 2
+    by_chance = 0.1699 * left.shape[1] / 2 ** MANTISSA_BITS * 4 * ratio / (1 + ratio) ** 2
     estimate = np.clip((equal - by_chance) / used, 0, 1)
-    near = estimate >= LEAST_PERCENT / 100 - 4 * np.sqrt(0.1875 / used)
+    least = LEAST_PERCENT / 100
+    unseen = np.maximum(1 - used * (1 + least) / (n_left + n_right), 1 / used)
+    near = estimate >= least - 4 * np.sqrt(least * (1 - least) / used * unseen)
     sizes = 100 * np.minimum(n_left, n_right) >= LEAST_PERCENT * np.maximum(n_left, n_right)
     return estimate, near & sizes
 
@@ -116,10 +139,12 @@ def can_be_alike(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_righ
 def pairs_in_groups(members: DataFrame, across: bool) -> DataFrame:
     """Candidate pairs among rows (bucket, block, node, n, registers, component).
 
-    With ``across``, all pairs of different components; else each row's likest one, and
+    With ``across``, all pairs of different components, by fine registers; else each row's likest one, and
     its smallest one that is surely alike. In a large group of copies the smallest are
     the same few for all, so that these links leave few components.
     """
+    width = 1 << FINE_BITS if across else REGISTERS
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -136,7 +161,7 @@ def pairs_in_groups(members: DataFrame, across: bool) -> DataFrame:
 
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         bucket, block, node, n, component = (rows[c].to_numpy() for c in ("bucket", "block", "node", "n", "component"))
-        registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(-1, width)
         best, companion, smallest = np.full(len(node), -1.0), node.copy(), node.copy()
         for distance in range(1, len(node)):
             left = np.flatnonzero((bucket[distance:] == bucket[:-distance]) & (block[distance:] == block[:-distance]))
@@ -145,8 +170,8 @@ def pairs_in_groups(members: DataFrame, across: bool) -> DataFrame:
             right = left + distance
             if across:
                 left, right = (side[component[left] != component[right]] for side in (left, right))
-            for at in range(0, len(left), 20_000):
-                a, b = left[at:at + 20_000], right[at:at + 20_000]
+            for at in range(0, len(left), 5000):
+                a, b = left[at:at + 5000], right[at:at + 5000]
                 estimate, near = can_be_alike(registers[a], registers[b], n[a], n[b])
                 a, b, estimate = a[near], b[near], estimate[near]
                 if across and len(a):
@@ -231,9 +256,11 @@ def near_duplicate_groups(documents: DataFrame, folder: str) -> DataFrame:
                .where("parts > 1"))
     # In a large group, rows outside its largest component meet every block of it.
     every_block = F.sequence(F.lit(0).cast("long"), blocks - 1)
-    dealt = placed.join(largest, "bucket").withColumn("block", F.explode(
+    mixed = stored(placed.join(largest, "bucket"), "mixed_groups")
+    dealt = mixed.withColumn("block", F.explode(
         F.when(F.col("component") == F.col("largest"), F.array(own_block)).otherwise(every_block)))
-    across = pairs_in_groups(dealt.join(sketches, "node"), across=True).select("a", "b").distinct()
+    fine = fine_sketches(texts.join(mixed, "node", "left_semi"))
+    across = pairs_in_groups(dealt.join(fine, "node"), across=True).select("a", "b").distinct()
     more = stored(confirmed(across, texts), "more_links")
 
     # The later links join components of the first ones, a much smaller graph.
