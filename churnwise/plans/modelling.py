@@ -324,9 +324,7 @@ def scored_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     s = store(spark, data_dir)
     rows = s.holdout().select(*FEATURE_NAMES)
     design = F.array(*encoding.design_columns(s.levels()))
-    scored = models.tree_probability(
-        s.model("boosted"),
-        models.as_vectors(rows.withColumn("features", design), s.keep())).drop("features")
+    scored = ensembles.with_probability(rows.withColumn("features", design), s.trees("boosted")).drop("features")
     out = evaluation.classify(scored.withColumnRenamed("probability_yes", "churn_risk_score"),
                               "churn_risk_score", name="predicted_churn")
     path = work_path(spark, "exports", "scored_roster")

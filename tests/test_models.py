@@ -14,8 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import ensembles, models
+from churnwise.plans import modelling
 from churnwise.plans.modelling import ModelStore
 from churnwise.plans.scoring import active_features, score_rows
+from churnwise.schema import FEATURE_NAMES
 from churnwise.streaming.rescore import start_rescore
 
 SMALL_GRID = (models.logistic_settings()
@@ -70,6 +72,13 @@ def test_nightly_path_reproduces_holdout_scores(store):
     assert all(x[0] == y[0] and abs(x[1] - y[1]) <= 1e-9 for x, y in zip(a, b))
 
 
+def test_scored_roster_holds_every_holdout_customer(spark, store, tiny_dir, monkeypatch):
+    monkeypatch.setattr(modelling, "store", lambda *_: store)
+    found = modelling.scored_roster(spark, tiny_dir)
+    assert found.select(*FEATURE_NAMES).exceptAll(store.holdout().select(*FEATURE_NAMES)).count() == 0
+    assert _probs(found, "churn_risk_score") == _probs(store.holdout_probabilities("boosted"), "probability")
+
+
 def test_unseen_level_stops_scoring(spark, store):
     rows = store.holdout().limit(5).withColumn("contract", F.lit("Three year"))
     with pytest.raises(Exception, match="outside the trained levels"):
