@@ -10,6 +10,10 @@ with the smallest one that is surely alike. Then, inside each band's groups, all
 pairs are compared that the links found so far leave in different components; pairs
 inside a component can't change the result. Sketches with more registers tell these
 apart, so that few texts are compared in vain.
+
+Texts of one template fill large groups without being alike. Alike texts also share one of
+their rarest shingles, so a large group is split by these. Only texts whose rarest
+shingles are still common meet within their band, in bounded blocks.
 """
 
 from __future__ import annotations
@@ -30,7 +34,8 @@ REGISTERS, BAND = 1 << REGISTER_BITS, 4
 FINE_BITS = 10              # registers of the sketches that tell later pairs apart
 SURELY_ALIKE = 0.8          # an estimate that is seldom wrong about the threshold
 SMALLEST = -1.0             # stands for the estimate of a row's smallest companion
-GROUP_ROWS = 1024           # larger groups of a band are dealt into blocks
+GROUP_ROWS = 1024           # larger groups are split
+RARITY_BITS = 16            # shingles are counted by so many bits of their hash
 SKETCHES = "doc_id long, text_key long, n_shingles long, node long, registers binary"
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _random = np.random.default_rng(20240101)
@@ -117,6 +122,81 @@ def fine_sketches(texts: DataFrame) -> DataFrame:
     return texts.select("node", "text").mapInArrow(read, "node long, n long, registers binary")
 
 
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of ``texts`` (node, text) have each beginning of a hash."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << RARITY_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                total += np.bincount((shingles(text.as_py()) >> np.uint64(64 - RARITY_BITS)).astype(np.int64),
+                                     minlength=len(total))
+        slot = np.flatnonzero(total)
+        yield pa.record_batch([slot, total[slot]], names=["slot", "total"])
+
+    found = texts.select("text").mapInArrow(count, "slot long, total long").groupBy("slot").agg(F.sum("total").alias("total"))
+    counts, found = np.zeros(1 << RARITY_BITS, np.int64), found.toPandas()
+    counts[found["slot"].to_numpy(np.int64)] = found["total"]
+    return counts
+
+
+def rarest_shingles(texts: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Rows (node, shingle, leads): the shingles of which alike texts share at least one.
+
+    All texts order their shingles in the same way, rare ones first. Were the first ones of
+    two texts all different, too few others would be left to be alike. In the smaller
+    text of a pair, the common one is among fewer shingles, those that ``leads`` marks.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, text in zip(batch["node"].to_pylist(), batch["text"]):
+                found = shingles(text.as_py())
+                n = len(found)
+                first = n + 1 + -LEAST_PERCENT * n // 100
+                leading = n + 1 + -2 * LEAST_PERCENT * n // (100 + LEAST_PERCENT)
+                order = np.lexsort((found, counts[(found >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]))[:first]
+                yield pa.record_batch([np.full(len(order), node), found[order].view(np.int64),
+                                       pa.array(np.arange(len(order)) < leading)], names=["node", "shingle", "leads"])
+
+    return texts.select("node", "text").mapInArrow(read, "node long, shingle long, leads boolean")
+
+
+def block_pairs(groups: DataFrame) -> DataFrame:
+    """Deal rows (bucket, node, component, resting) into blocks that hold each pair of a bucket once.
+
+    Pairs of two resting rows are left out. In a block, rows of equal ``apart`` have met elsewhere.
+    """
+    half = GROUP_ROWS // 2
+    sizes = groups.groupBy("bucket").agg(F.ceil(F.count_if(~F.col("resting")) / half).alias("moving"),
+                                         F.ceil(F.count_if("resting") / half).alias("still"))
+    place = F.xxhash64("node", "bucket")
+    parts = groups.join(sizes.where("moving > 0"), "bucket").withColumn("part", F.when(
+        F.col("resting"), F.col("moving") + F.pmod(place, F.greatest("still", F.lit(1)))).otherwise(F.pmod(place, "moving")))
+    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("resting"), 0).otherwise(F.col("still")) + F.col("moving") - 1)
+    return parts.withColumn("other", F.explode(others)).select(
+        "bucket", "node", "component",
+        (F.least("part", "other") * (F.col("moving") + F.col("still")) + F.greatest("part", "other")).alias("block"),
+        F.when(F.col("part") == F.col("other"), F.col("node")).otherwise(F.col("part")).alias("apart"))
+
+
+def split_groups(crowded: DataFrame, rarest: DataFrame) -> DataFrame:
+    """Blocks for large groups (bucket, node, component, largest), by their texts' ``rarest`` shingles."""
+    keyed = rarest.join(crowded.select("node", "component").distinct(), "node")
+    shared = (keyed.groupBy("shingle").agg(F.count("*").alias("rows"), F.max("leads").alias("led"),
+                                           (F.min("component") != F.max("component")).alias("mixed"))
+              .where("rows > 1 and led and mixed").select("shingle", "rows"))
+    met = keyed.join(shared, "shingle")
+    rare = met.where(F.col("rows") <= GROUP_ROWS).select(
+        F.col("shingle").alias("bucket"), "node", "component", F.lit(-1).cast("long").alias("block"),
+        F.col("node").alias("apart"))
+    common = met.where(F.col("rows") > GROUP_ROWS).groupBy("node").agg(F.max("leads").alias("leads"))
+    rest = crowded.join(common, "node")
+    # No pair is needed inside the largest component, nor among rows that don't lead.
+    inside, follows = F.col("component") == F.col("largest"), ~F.col("leads")
+    sides = rest.groupBy("bucket").agg((F.count_if(inside) >= F.count_if(follows)).alias("by_component"))
+    return rare.unionByName(block_pairs(rest.join(sides, "bucket").withColumn(
+        "resting", F.when(F.col("by_component"), inside).otherwise(follows))))
+
+
 def can_be_alike(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray
                  ) -> tuple[np.ndarray, np.ndarray]:
     """Estimated likeness of sketch pairs, and whether four deviations more reach the threshold.
@@ -137,9 +217,9 @@ def can_be_alike(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_righ
 
 
 def pairs_in_groups(members: DataFrame, across: bool) -> DataFrame:
-    """Candidate pairs among rows (bucket, block, node, n, registers, component).
+    """Candidate pairs among rows (bucket, block, node, n, registers, component, apart).
 
-    With ``across``, all pairs of different components, by fine registers; else each row's likest one, and
+    With ``across``, all pairs that differ in component and ``apart``, by fine registers; else each row's likest one, and
     its smallest one that is surely alike. In a large group of copies the smallest are
     the same few for all, so that these links leave few components.
     """
@@ -160,7 +240,8 @@ def pairs_in_groups(members: DataFrame, across: bool) -> DataFrame:
             yield from compare(pa.Table.from_batches(held))
 
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        bucket, block, node, n, component = (rows[c].to_numpy() for c in ("bucket", "block", "node", "n", "component"))
+        bucket, block, node, n, component, apart = (
+            rows[c].to_numpy() for c in ("bucket", "block", "node", "n", "component", "apart"))
         registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(-1, width)
         best, companion, smallest = np.full(len(node), -1.0), node.copy(), node.copy()
         for distance in range(1, len(node)):
@@ -169,7 +250,8 @@ def pairs_in_groups(members: DataFrame, across: bool) -> DataFrame:
                 break
             right = left + distance
             if across:
-                left, right = (side[component[left] != component[right]] for side in (left, right))
+                new = (component[left] != component[right]) & (apart[left] != apart[right])
+                left, right = left[new], right[new]
             for at in range(0, len(left), 5000):
                 a, b = left[at:at + 5000], right[at:at + 5000]
                 estimate, near = can_be_alike(registers[a], registers[b], n[a], n[b])
@@ -187,7 +269,7 @@ def pairs_in_groups(members: DataFrame, across: bool) -> DataFrame:
                 found = other != node
                 yield pa.record_batch([node[found], other[found], estimate[found]], names=["a", "b", "estimate"])
 
-    return (members.select("bucket", "block", "node", "n", "registers", "component")
+    return (members.select("bucket", "block", "node", "n", "registers", "component", "apart")
             .repartition("bucket", "block").sortWithinPartitions("bucket", "block", "node")
             .mapInArrow(find, "a long, b long, estimate double"))
 
@@ -240,9 +322,9 @@ def near_duplicate_groups(documents: DataFrame, folder: str) -> DataFrame:
     texts = stored(texts.join(example, F.expr("t.text_key = e.text_key and t.doc_id <=> e.doc_id"))
                    .select("node", "text"), "texts")
 
-    blocks = F.ceil(F.col("size") / GROUP_ROWS)
-    own_block = F.pmod(F.xxhash64("node", "bucket"), blocks)
-    grouped = members.withColumn("block", own_block).withColumn("component", F.lit(0).cast("long"))
+    own_block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("size") / GROUP_ROWS))
+    grouped = members.select("*", own_block.alias("block"), F.lit(0).cast("long").alias("component"),
+                             F.col("node").alias("apart"))
     likest = (pairs_in_groups(grouped.join(sketches, "node"), across=False)
               .groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("likest"),
                                 F.min(F.when(F.col("estimate") == SMALLEST, F.col("b"))).alias("smallest"))
@@ -254,11 +336,14 @@ def near_duplicate_groups(documents: DataFrame, folder: str) -> DataFrame:
     largest = (placed.groupBy("bucket", "component").count().groupBy("bucket")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
                .where("parts > 1"))
-    # In a large group, rows outside its largest component meet every block of it.
-    every_block = F.sequence(F.lit(0).cast("long"), blocks - 1)
     mixed = stored(placed.join(largest, "bucket"), "mixed_groups")
-    dealt = mixed.withColumn("block", F.explode(
-        F.when(F.col("component") == F.col("largest"), F.array(own_block)).otherwise(every_block)))
+    dealt = mixed.where(F.col("size") <= GROUP_ROWS).select(
+        "bucket", "node", "component", F.lit(0).cast("long").alias("block"), F.col("node").alias("apart"))
+    crowded = mixed.where(F.col("size") > GROUP_ROWS)
+    if not crowded.isEmpty():
+        crowd = texts.join(crowded, "node", "left_semi")
+        rarest = stored(rarest_shingles(crowd, shingle_counts(crowd)), "rarest_shingles")
+        dealt = dealt.unionByName(split_groups(crowded, rarest))
     fine = fine_sketches(texts.join(mixed, "node", "left_semi"))
     across = pairs_in_groups(dealt.join(fine, "node"), across=True).select("a", "b").distinct()
     more = stored(confirmed(across, texts), "more_links")

@@ -200,6 +200,44 @@ def test_near_duplicates_match_brute_force(spark, rows, nothing, folder):
     assert near_duplicates.near_duplicate_groups(nothing, folder + "-none").count() == 0
 
 
+def test_texts_of_one_template_are_compared_in_bounded_blocks(spark, folder, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_ROWS", 16)
+    draw = random.Random(8)
+    # Made-up texts of one template; every tenth has a near copy.
+    words = lambda count: ["".join(draw.choices("abcdefgh", k=7)) for _ in range(count)]
+    template = words(100)
+    texts = {n: template + words(30) for n in range(150)}
+    texts |= {n + 1000: texts[n][:-3] + words(3) for n in range(0, 150, 10)}
+    dealt, find = [], near_duplicates.pairs_in_groups
+
+    def recorded(members, across):
+        if across:
+            dealt.extend(r["count"] for r in members.groupBy("bucket", "block").count().collect())
+        return find(members, across)
+
+    monkeypatch.setattr(near_duplicates, "pairs_in_groups", recorded)
+    table = spark.createDataFrame([(n, " ".join(text)) for n, text in texts.items()], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(table, folder).collect()
+    assert {r.doc_id: r.component_id for r in found} == {n: n % 1000 for n in texts}
+    assert max(dealt, default=0) <= 32 and sum(dealt) < 10 * len(texts)
+
+
+def test_large_groups_lose_no_link(spark):
+    draw = random.Random(9)
+    # Made-up groups of any mix of resting and other rows: each needed pair meets once.
+    rows = [(bucket, node, node, draw.random() < share) for bucket, share in enumerate((0.0, 0.5, 0.97, 1.0))
+            for node in range(1500)]
+    table = spark.createDataFrame(rows, "bucket long, node long, component long, resting boolean")
+    resting, met = {(b, n): r for b, n, _, r in rows}, np.zeros((4, 1500, 1500), np.int8)
+    for (bucket, _), block in near_duplicates.block_pairs(table).toPandas().groupby(["bucket", "block"]):
+        node, apart = block["node"].to_numpy(), block["apart"].to_numpy()
+        met[bucket][np.ix_(node, node)] += apart[:, None] != apart
+    for bucket in range(4):
+        rests = np.array([resting[bucket, n] for n in range(1500)])
+        needed = ~(rests[:, None] & rests) & ~np.eye(1500, dtype=bool)
+        assert (met[bucket] == needed).all()
+
+
 def test_components_of_a_long_path(spark, folder):
     edges = spark.createDataFrame([(n * 7 % 101, (n + 1) * 7 % 101) for n in range(60)] + [(500, 400)], "a long, b long")
     found = dict(components.components(edges, folder).collect())
