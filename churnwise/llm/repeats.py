@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ STARTS = WINDOW - GRAM + 1
 SEGMENT = 1 << 23
 SNIPPETS_AT_ONCE = 20_000
 SNIPPETS_PER_ANCHOR = 4096
+SHARES = 256                # tasks that the rows of one common string can be dealt to
 NO_ID = (1 << 63) - 1
 _random = np.random.default_rng(20240102)
 _BYTE_VALUE = _random.integers(1, 1 << 63, 256, np.uint64)
@@ -106,7 +107,7 @@ def cut_snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def least_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each snippet, runs of starts whose string has a smaller owner elsewhere.
 
-    Rows come sorted by ``place``; those of one place are compared together.
+    Rows come sorted by ``anchor``; those of one anchor are compared together.
     """
     def compare(rows: pa.Table) -> pa.RecordBatch:
         snippets = rows["snippet"].to_pylist()
@@ -124,15 +125,14 @@ def least_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(opens)
         last = np.append(first[1:], len(found))[:len(first)] - 1
         take = lambda name: rows[name].to_numpy()[string[first]]
-        return pa.record_batch([take("anchor"), take("snippet_key"), take("at") + start[first],
-                                take("at") + start[last], least[first]],
+        return pa.record_batch([take("anchor"), take("snippet_key"), start[first], start[last], least[first]],
                                names=["anchor", "snippet_key", "from", "to", "least"])
 
     held, size = [], 0
     for batch in batches:
-        place = batch["place"].to_numpy()
-        # The last place of a batch may go on in the next one.
-        cut = int(np.flatnonzero(place != place[-1:]).max(initial=-1)) + 1
+        anchor = batch["anchor"].to_numpy()
+        # The last anchor of a batch may go on in the next one.
+        cut = int(np.flatnonzero(anchor != anchor[-1:]).max(initial=-1)) + 1
         if size + cut >= SNIPPETS_AT_ONCE and cut:
             yield compare(pa.Table.from_batches([*held, batch.slice(0, cut)]))
             held, size, batch = [], 0, batch.slice(cut)
@@ -142,6 +142,24 @@ def least_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield compare(pa.Table.from_batches(held))
 
 
+def least_owners_by_string(snippets: DataFrame) -> DataFrame:
+    """What ``least_owners`` finds, for anchors in very many surroundings.
+
+    Each 50-byte string is merged before its smallest owner goes back to the snippets, so
+    one that most texts hold fills no task.
+    """
+    strings = snippets.withColumn("at", F.explode(F.sequence(F.lit(0), F.octet_length("snippet") - WINDOW))).select(
+        "anchor", "snippet_key", "owner", "last_owner", F.col("at").cast("long").alias("at"),
+        F.substring("snippet", F.col("at") + 1, F.lit(WINDOW)).alias("string"),
+        F.pmod("snippet_key", F.lit(SHARES)).alias("share"))
+    shares = strings.groupBy("string", "share").agg(F.min("owner").alias("owner"), F.max("last_owner").alias("last"))
+    least = (shares.groupBy("string").agg(F.min("owner").alias("least"), F.max("last").alias("last"))
+             .where("least < last").select("string", "least"))
+    return (strings.join(shares.select("string", "share").join(least, "string"), ["string", "share"])
+            .where("least < last_owner")
+            .select("anchor", "snippet_key", F.col("at").alias("from"), F.col("at").alias("to"), "least"))
+
+
 def keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row with its remaining bytes and the runs that were removed."""
     for batch in batches:
@@ -171,7 +189,7 @@ def remove_repeats(documents: DataFrame, folder: str) -> DataFrame:
     All strings are judged on the texts as given. Null texts are empty, rows that share
     an id never clear each other, and rows without an id count as the last ones. Other
     columns stay, except that kept and removed are replaced. Anchors shared by several
-    texts are written under ``folder``.
+    texts and the snippets around them are written under ``folder``.
     """
     spark = documents.sparkSession
     keyed = documents.drop("kept", "removed").select(F.struct("*").alias("row")).select(
@@ -192,19 +210,14 @@ def remove_repeats(documents: DataFrame, folder: str) -> DataFrame:
              .select(*keys, F.col("row.text").alias("text"), "hits")
              .mapInArrow(cut_snippets, "anchor long, text_key long, owner long, first long, snippet binary")
              .withColumn("snippet_key", F.xxhash64("snippet")))
-    snippets = found.groupBy("anchor", "snippet_key").agg(
+    (found.groupBy("anchor", "snippet_key").agg(
         F.first("snippet").alias("snippet"), F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-    sized = snippets.withColumn("size", F.count("*").over(Window.partitionBy("anchor")))
-    columns = ["anchor", "snippet_key", "snippet", "owner", "last_owner"]
-    few = sized.where(F.col("size") <= SNIPPETS_PER_ANCHOR).select(
-        *columns, F.col("anchor").alias("place"), F.lit(0).cast("long").alias("at"))
-    # An anchor in very many surroundings would fill one task: there each string is placed by itself.
-    many = (sized.where(F.col("size") > SNIPPETS_PER_ANCHOR)
-            .withColumn("at", F.explode(F.sequence(F.lit(0), F.octet_length("snippet") - WINDOW)))
-            .withColumn("snippet", F.substring("snippet", F.col("at") + 1, F.lit(WINDOW)))
-            .select(*columns, F.xxhash64("snippet").alias("place"), F.col("at").cast("long").alias("at")))
-    repeats = (few.unionByName(many).repartition("place").sortWithinPartitions("place")
-               .mapInArrow(least_owners, "anchor long, snippet_key long, from long, to long, least long"))
+     .write.parquet(f"{folder}/snippets"))
+    snippets = spark.read.parquet(f"{folder}/snippets")
+    many = snippets.groupBy("anchor").count().where(F.col("count") > SNIPPETS_PER_ANCHOR).select("anchor")
+    repeats = (snippets.join(many, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+               .mapInArrow(least_owners, "anchor long, snippet_key long, from long, to long, least long")
+               .unionByName(least_owners_by_string(snippets.join(many, "anchor", "left_semi"))))
     spans = (found.drop("snippet").join(repeats, ["anchor", "snippet_key"]).where("least < owner")
              .groupBy(*keys).agg(F.collect_set(F.struct(
                  (F.col("first") + F.col("from")).alias("from"),

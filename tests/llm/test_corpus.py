@@ -131,6 +131,28 @@ def test_repeats_match_brute_force(rows, nothing, folder, monkeypatch, per_ancho
     assert repeats.remove_repeats(nothing, folder + "-none").count() == 0
 
 
+def test_a_passage_in_many_surroundings_fills_no_task(spark, folder, monkeypatch):
+    monkeypatch.setattr(repeats, "SNIPPETS_PER_ANCHOR", 8)
+    compare = repeats.least_owners
+
+    def bounded(batches):
+        for batch in batches:
+            strings = batch.column("snippet").to_pylist()
+            most = max((sum(string[at:at + 50] in other for other in strings)
+                        for string in set(strings) for at in range(len(string) - 49)), default=0)
+            assert most <= 8
+            yield from compare(iter([batch]))
+
+    monkeypatch.setattr(repeats, "least_owners", bounded)
+    draw = random.Random(4)
+    # Made-up texts that hold one passage between words of their own and a sign that no other has.
+    own = lambda: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(9))
+    texts = [(n, own() + chr(33 + n), chr(33 + n) + own()) for n in range(60)]
+    table = spark.createDataFrame([(n, a + COMMON + b) for n, a, b in texts], "doc_id long, text string")
+    found = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(table, folder).collect()}
+    assert found == {n: a + COMMON + b if n == 0 else a + b for n, a, b in texts}
+
+
 def test_pieces_decode_exactly_and_are_the_likeliest(rows, nothing):
     found = pieces.encode_and_decode(rows, pieces.default_pieces())
     assert sorted((r.doc_id or -1, r.decoded) for r in found.collect()) == sorted(
