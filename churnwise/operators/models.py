@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.operators import ensembles
-from churnwise.schema import CATEGORICAL, NUMERIC
+from churnwise.schema import CATEGORICAL, ID, NUMERIC
 from churnwise.session import share_package
 
 SEED = 42
@@ -29,6 +29,7 @@ FAMILIES = ("logistic", "forest", "boosted")
 # Labelled rows that tree models are fitted on, at most, and those that tune a forest.
 LABELLED_ROWS = 30_000
 FOREST_TUNING_ROWS = 3_000
+NUMBERED_AT_ONCE = 10_000
 CV_SCHEMA = ("model string, params string, fold int, auc double, sensitivity double, "
              "specificity double")
 
@@ -107,9 +108,18 @@ def logistic_probability(model, rows: DataFrame) -> DataFrame:
 
 
 def labelled_arrays(design: DataFrame, rows: int = LABELLED_ROWS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features, labels and folds of at most ``rows`` training rows, chosen by hash."""
-    found = (design.select("features", "label", "fold")
-             .orderBy(F.xxhash64("features", "label", "fold"), "features", "label", "fold").limit(rows).toPandas())
+    """Features, labels and folds of at most ``rows`` training rows, chosen by hash.
+
+    Equal rows are numbered, so that each is chosen by a hash of its own and copies enter in
+    proportion. Very many copies are numbered in several runs, in different tasks.
+    """
+    row = [ID, "features", "label", "fold"]
+    runs = design.groupBy(*row).agg(F.count("*").alias("copies")).withColumn(
+        "run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("copies") - 1) / NUMBERED_AT_ONCE))))
+    first = F.col("run") * NUMBERED_AT_ONCE
+    numbered = runs.repartition(F.xxhash64(*row, "run")).select(*row, F.explode(F.sequence(
+        first, F.least(first + NUMBERED_AT_ONCE, "copies") - 1)).alias("number"))
+    found = numbered.orderBy(F.xxhash64(*row, "number"), *row, "number").limit(rows).select(*row[1:]).toPandas()
     return np.array(found["features"].tolist(), float), found["label"].to_numpy(float), found["fold"].to_numpy()
 
 

@@ -39,6 +39,15 @@ def test_prefix_of_boosting_equals_shorter_fit(store):
     assert ensembles.fit_boosted(x, y, 10, 2, 1)[:5] == ensembles.fit_boosted(x, y, 5, 2, 1)
 
 
+def test_copies_enter_the_labelled_rows_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(models, "NUMBERED_AT_ONCE", 70)
+    # Made-up rows, a third of them exact copies.
+    rows = [(str(n), [float(n)], 0.0, n % 10) for n in range(2000)] + [("copy", [-1.0], 1.0, 3)] * 1000
+    design = spark.createDataFrame(rows, "customer_id string, features array<double>, label double, fold int")
+    assert 0.25 < models.labelled_arrays(design, 600)[1].mean() < 0.42
+    assert sorted(models.labelled_arrays(design, 5000)[0][:, 0]) == sorted(r[1][0] for r in rows)
+
+
 def test_tree_splits_where_the_labels_change():
     x = np.array([[n, n % 2] for n in range(400)], float)
     tree = ensembles.fit_boosted(x, (x[:, 0] >= 170).astype(float), 1, 1, 3)[0]
