@@ -214,7 +214,8 @@ def remove_repeats(documents: DataFrame, folder: str) -> DataFrame:
         F.first("snippet").alias("snippet"), F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
      .write.parquet(f"{folder}/snippets"))
     snippets = spark.read.parquet(f"{folder}/snippets")
-    many = snippets.groupBy("anchor").count().where(F.col("count") > SNIPPETS_PER_ANCHOR).select("anchor")
+    # At most one anchor for every 4,096 snippets, so these few are broadcast.
+    many = F.broadcast(snippets.groupBy("anchor").count().where(F.col("count") > SNIPPETS_PER_ANCHOR).select("anchor"))
     repeats = (snippets.join(many, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(least_owners, "anchor long, snippet_key long, from long, to long, least long")
                .unionByName(least_owners_by_string(snippets.join(many, "anchor", "left_semi"))))
