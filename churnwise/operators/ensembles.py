@@ -150,10 +150,3 @@ def with_probability(rows: DataFrame, trees: list[dict]) -> DataFrame:
             yield batch.assign(probability_yes=probabilities(shared.value, x) if len(batch) else 0.0)
 
     return rows.mapInPandas(score, StructType([*rows.schema, StructField("probability_yes", DoubleType())]))
-
-
-def pairwise_auc(y: np.ndarray, score: np.ndarray) -> float:
-    ranks = pd.Series(score).rank().to_numpy()
-    positive = y == 1
-    n, m = positive.sum(), (~positive).sum()
-    return float((ranks[positive].sum() - n * (n + 1) / 2) / (n * m)) if n and m else float("nan")

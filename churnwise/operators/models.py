@@ -1,13 +1,14 @@
 """Churn classifiers on the design matrix: logistic regression, forest, boosted trees.
 
 The logistic model is one distributed fit over all training rows. Tree models are tuned
-on a bounded set of labelled rows: each combination of fold and setting is one Spark
-task, so all of them run side by side. A boosted model of 150 trees also gives the
+on a bounded set of labelled rows: each combination of fold and setting is fitted in one
+Spark task, so all of them run side by side, and scores its whole fold. A boosted model of 150 trees also gives the
 results of its first 50 and 100 trees.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -176,17 +177,30 @@ def _cv_logistic(design: DataFrame, fold: int, keep: list[int]) -> list[tuple]:
     return [("logistic", "none", fold, *m["none"])]
 
 
-def _fold_row(setting: Setting, fold: int, y: np.ndarray, score: np.ndarray) -> tuple:
-    share = lambda hit, of: float(hit[of].mean()) if of.any() else None
-    return (setting.model, setting.params, fold, ensembles.pairwise_auc(y, score),
-            share(score > 0.5, y == 1), share(score <= 0.5, y == 0))
+def _score_fold(design: DataFrame, fold: int, group: list[Setting], fitted: bytes) -> list[tuple]:
+    """Metrics of settings that share the pickled trees ``fitted``, over every row of a fold."""
+    shared = design.sparkSession.sparkContext.broadcast(fitted)
+    columns = {s.params: f"p{i}" for i, s in enumerate(group)}
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        trees = pickle.loads(shared.value)
+        for batch in batches:
+            x = np.array(batch["features"].tolist(), float).reshape(len(batch), -1)
+            yield pd.DataFrame({"label": batch["label"]} | {
+                columns[s.params]: ensembles.probabilities(trees[:s.options["trees"]], x) for s in group})
+
+    scored = design.filter(F.col("fold") == fold).select("features", "label").mapInPandas(
+        score, ", ".join(f"{c} double" for c in ["label", *columns.values()]))
+    found = _fold_metrics(scored, columns)
+    shared.unpersist()
+    return [(s.model, s.params, fold, *found[s.params]) for s in group]
 
 
-def _cv_trees(design: DataFrame, settings: list[Setting], folds: int) -> list[tuple]:
-    """Every fold of every tree setting, one task each; boosted settings of one depth share a fit."""
+def _cv_trees(design: DataFrame, settings: list[Setting], folds: int, parallelism: int, rows: int) -> list[tuple]:
+    """Every fold of every tree setting, fitted in one task each; boosted settings of one depth share a fit."""
     spark = design.sparkSession
     share_package(spark)
-    data = spark.sparkContext.broadcast(labelled_arrays(design))
+    data = spark.sparkContext.broadcast(labelled_arrays(design, rows))
     groups = [[s] for s in settings if s.model == "forest"]
     boosted = [s for s in settings if s.model == "boosted"]
     groups += [[s for s in boosted if s.options["depth"] == d] for d in sorted({s.options["depth"] for s in boosted})]
@@ -197,7 +211,7 @@ def _cv_trees(design: DataFrame, settings: list[Setting], folds: int) -> list[tu
         x, y, fold_of = data.value
         for number in (n for batch in batches for n in batch["id"]):
             group, fold = tasks[number]
-            train, test = np.flatnonzero(fold_of != fold), fold_of == fold
+            train = np.flatnonzero(fold_of != fold)
             if group[0].model == "forest":
                 options = group[0].options
                 train = train[:FOREST_TUNING_ROWS]
@@ -205,19 +219,29 @@ def _cv_trees(design: DataFrame, settings: list[Setting], folds: int) -> list[tu
             else:
                 most = max(s.options["trees"] for s in group)
                 trees = ensembles.fit_boosted(x[train], y[train], most, group[0].options["depth"], SEED)
-            yield pd.DataFrame([_fold_row(s, fold, y[test], ensembles.probabilities(
-                trees[:s.options["trees"]], x[test])) for s in group], columns=CV_SCHEMA.replace(",", "").split()[::2])
+            yield pd.DataFrame({"task": [number], "trees": [pickle.dumps(trees)]})
+
+    fits = spark.range(0, len(tasks), 1, max(1, len(tasks))).mapInPandas(run, "task long, trees binary").persist()
+    fits.count()
+
+    def evaluate(number: int) -> list[tuple]:
+        group, fold = tasks[number]
+        return _score_fold(design, fold, group, bytes(fits.where(F.col("task") == number).first()["trees"]))
 
-    found = spark.range(0, len(tasks), 1, max(1, len(tasks))).mapInPandas(run, CV_SCHEMA)
-    return [tuple(row) for row in found.collect()]
+    # Few fitted models are held here at a time.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        found = [row for rows_of in pool.map(evaluate, range(len(tasks))) for row in rows_of]
+    fits.unpersist()
+    return found
 
 
 def cross_validate(design: DataFrame, levels: dict[str, list[str]], settings: list[Setting],
-                   folds: int = 10, parallelism: int = 8) -> list[tuple]:
+                   folds: int = 10, parallelism: int = 8, labelled_rows: int = LABELLED_ROWS) -> list[tuple]:
     """(model, params, fold, auc, sensitivity, specificity) for every setting and fold.
 
     ``design`` holds the training rows with ``features`` (array), ``label``
-    and ``fold``; it should be persisted by the caller.
+    and ``fold``; it should be persisted by the caller. Tree models are fitted on at most
+    ``labelled_rows`` of them; every row of a fold is scored.
     """
     rows, trees = [], [s for s in settings if s.model != "logistic"]
     if len(trees) < len(settings):
@@ -225,7 +249,7 @@ def cross_validate(design: DataFrame, levels: dict[str, list[str]], settings: li
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             rows = [r for found in pool.map(lambda f: _cv_logistic(design, f, keep), range(folds)) for r in found]
     if trees:
-        rows += _cv_trees(design, trees, folds)
+        rows += _cv_trees(design, trees, folds, parallelism, labelled_rows)
     order = {(s.model, s.params): i for i, s in enumerate(settings)}
     return sorted(rows, key=lambda r: (order[(r[0], r[1])], r[2]))
 

@@ -65,6 +65,19 @@ def test_cross_validation_covers_every_setting_and_fold(store):
         assert bad == 0
 
 
+def test_every_row_of_a_fold_is_scored(store):
+    design = store.train_design().persist()
+    settings = models.forest_settings((2,), trees=3) + models.boosted_settings((2, 4), (1,))
+    found = models.cross_validate(design, store.levels(), settings, folds=2, labelled_rows=200)
+    sizes = {(r["fold"], r["label"]): r["count"] for r in design.groupBy("fold", "label").count().collect()}
+    assert len(found) == 6
+    for _, _, fold, _, sensitivity, specificity in found:
+        for share, label in ((sensitivity, 1.0), (specificity, 0.0)):
+            hits = share * sizes[fold, label]
+            assert abs(hits - round(hits)) < 1e-6
+    design.unpersist()
+
+
 def test_probabilities_in_unit_interval(store):
     for family in models.FAMILIES:
         p = store.holdout_probabilities(family)
