@@ -234,6 +234,16 @@ def remove_repeats(documents: DataFrame, folder: str) -> DataFrame:
 
 
 def remaining_text(kept: str = "kept", removed: str = "removed") -> Column:
-    """``kept`` as text; characters that a removed run cut through are left out."""
-    text = F.make_valid_utf8(F.col(kept).cast("string"))
-    return F.when(F.size(removed) > 0, F.replace(text, F.lit("\ufffd"), F.lit(""))).otherwise(text)
+    """``kept`` as text; characters that a removed run cut through are left out, all others stay."""
+    # Where runs were removed, as places in the kept bytes.
+    cuts = F.aggregate(removed, F.struct(F.lit(0).cast("long").alias("gone"), F.array().cast("array<long>").alias("cuts")),
+                       lambda done, run: F.struct((done.gone + run.length).alias("gone"), F.concat(
+                           done.cuts, F.array(run.start - done.gone)).alias("cuts"))).cuts
+    starts = F.concat(F.array(F.lit(0).cast("long")), cuts)
+    ends = F.concat(cuts, F.array(F.octet_length(kept).cast("long")))
+    # In Latin-1 each byte is one character, so that a pattern can find incomplete ones.
+    part = lambda start, end: F.regexp_replace(
+        F.decode(F.substring(kept, (start + 1).cast("int"), (end - start).cast("int")), "ISO-8859-1"),
+        r"^[\x80-\xBF]+|(?:[\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z", "")
+    whole = F.encode(F.array_join(F.zip_with(starts, ends, part), ""), "ISO-8859-1")
+    return F.make_valid_utf8(F.when(F.size(removed) > 0, whole).otherwise(F.col(kept)).cast("string"))

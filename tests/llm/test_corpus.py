@@ -153,6 +153,16 @@ def test_a_passage_in_many_surroundings_fills_no_task(spark, folder, monkeypatch
     assert found == {n: a + COMMON + b if n == 0 else a + b for n, a, b in texts}
 
 
+def test_only_cut_characters_leave_the_remaining_text(spark):
+    # Made-up text with a decoding fault; the removed run cuts through two characters.
+    raw = "a\ufffdb\ufffd€".encode() + b"x" * 50 + "é\ufffdz".encode()
+    start, end = raw.index(b"x") - 1, raw.index(b"x") + 51
+    table = spark.createDataFrame([(raw[:start] + raw[end:], [(start, end - start)]), (raw, [])],
+                                  "kept binary, removed array<struct<start: bigint, length: bigint>>")
+    found = [r[0] for r in table.select(repeats.remaining_text()).collect()]
+    assert found == ["a\ufffdb\ufffd\ufffdz", raw.decode()]
+
+
 def test_pieces_decode_exactly_and_are_the_likeliest(rows, nothing):
     found = pieces.encode_and_decode(rows, pieces.default_pieces())
     assert sorted((r.doc_id or -1, r.decoded) for r in found.collect()) == sorted(
