@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import inner_product, license_scan, near_duplicates, packing, pieces, quality, repeats, token_files
+from churnwise.llm import (exact_repeats, importance, inner_product, license_scan, near_duplicates, packing, pieces,
+                           quality, repeats, token_files)
 from churnwise.llm.byte_bpe import default_vocabulary
 from churnwise.plans.tables import table_path
 from churnwise.session import share_package, work_path
@@ -85,3 +86,23 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of all documents, with the digest of the text that they decode to."""
     found = pieces.encode_and_decode(documents(spark, data_dir), pieces.default_pieces())
     return found.select("doc_id", "n_tokens", "ids_crc32", F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space; the smallest id stays.
+
+    The corpus grows by ascending ids: the lower half of the ids is indexed first, and
+    the upper half arrives as the next delivery.
+    """
+    docs = documents(spark, data_dir)
+    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    found = exact_repeats.mark_repeats(docs, new_folder(spark, "exact_repeats"), F.col("doc_id") <= F.lit(middle))
+    return found.select("doc_id", "keep_id", F.col("copies").alias("group_size"),
+                        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+                        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn by their likeness to the benchmark texts."""
+    target = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return importance.draw(documents(spark, data_dir), target, new_folder(spark, "importance"))
