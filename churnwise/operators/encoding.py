@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.columns import label_value, safe_name
 from churnwise.operators.describe import long_values
 from churnwise.schema import CATEGORICAL, ID, LABEL, NUMERIC
+from churnwise.session import collect_bounded
 
 MAX_LEVELS = 100_000
 TEXT_COLUMNS = CATEGORICAL + [LABEL]
@@ -29,6 +30,14 @@ def category_levels(frame: DataFrame, columns: list[str] = TEXT_COLUMNS) -> Data
                            idx.cast("int").alias("level_index"))
 
 
+def level_lists(levels: DataFrame) -> dict[str, list[str]]:
+    """Level lists per text column of a :func:`category_levels` table (collected, size checked)."""
+    out: dict[str, list[str]] = {c: [] for c in TEXT_COLUMNS}
+    for r in sorted(collect_bounded(levels, MAX_LEVELS, "category levels"),
+                    key=lambda r: (r["column_name"], r["level_index"])):
+        out.setdefault(r["column_name"], []).append(r["level"])
+    return out
+
 
 def design_names(levels: dict[str, list[str]], drop_first: bool = True) -> list[str]:
     """Design column names: numeric predictors, then one indicator per kept level."""

@@ -140,13 +140,26 @@ def importances(trees: list[dict], width: int) -> np.ndarray:
     return total / max(total.sum(), 1e-300)
 
 
-def with_probability(rows: DataFrame, trees: list[dict]) -> DataFrame:
-    """Add ``probability_yes`` to rows with an array column ``features``."""
+def collect_trees(table: DataFrame) -> list[dict]:
+    """The trees of a saved model in order; their number is a tuning setting, not a row count."""
+    return [row.asDict() for row in table.orderBy("tree").collect()]
+
+
+def with_probability(rows: DataFrame, trees: list[dict], scored: dict[str, str] | None = None) -> DataFrame:
+    """Add the probability of label 1 for each array column of ``scored`` (column: output).
+
+    By default ``features`` gives ``probability_yes``.
+    """
+    scored = scored or {"features": "probability_yes"}
     shared = rows.sparkSession.sparkContext.broadcast(trees)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x = np.array(batch["features"].tolist(), float).reshape(len(batch), -1)
-            yield batch.assign(probability_yes=probabilities(shared.value, x) if len(batch) else 0.0)
-
-    return rows.mapInPandas(score, StructType([*rows.schema, StructField("probability_yes", DoubleType())]))
+            found = {}
+            for column, output in scored.items():
+                x = np.array(batch[column].tolist(), float).reshape(len(batch), -1)
+                found[output] = probabilities(shared.value, x) if len(batch) else 0.0
+            yield batch.assign(**found)
+
+    return rows.mapInPandas(score, StructType([*rows.schema, *(StructField(output, DoubleType())
+                                                               for output in scored.values())]))

@@ -1,12 +1,13 @@
 """Model training jobs: split, folds, encodings, cross-validation, final models.
 
-Training state is written once per input fingerprint to a model store on the
-shared work folder: the split and fold tables, the fitted level lists, the
+Training state is written once per state of the input files to a model store on
+the shared work folder: the split and fold tables, the fitted level lists, the
 peer means and index series the features used, the cross-validation results
-of each family and the final fitted models. Every job reads what it needs
-from the store and only computes what is missing, so the expensive steps run
-once per snapshot, survive lost executors (the tables are written, not
-cached) and are shared with the nightly scoring jobs.
+of each family and the final fitted models. Every job looks up the store of the
+files as they are now and only computes what is missing. A new snapshot or a new
+index response therefore leads to a new store, and the expensive steps still run
+once per input and survive lost executors (the tables are written, not cached).
+Nightly scoring doesn't read the store; it uses the published model.
 """
 
 from __future__ import annotations
@@ -24,18 +25,20 @@ from churnwise.operators import encoding, ensembles, evaluation, features as fea
 from churnwise.plans import tables
 from churnwise.plans.customer_view import MODEL_FRAME_SQL
 from churnwise.schema import FEATURE_NAMES, FEATURE_SCHEMA, ID, LABEL
-from churnwise.session import collect_bounded, work_path
-from churnwise.sources.sinks import (latest_version, new_version_path, read_csv_declared,
-                                     write_csv_replace, write_version)
+from churnwise.session import work_path
+from churnwise.sources.sinks import (data_files, latest_version, mark_complete, new_version_path,
+                                     read_csv_declared, write_csv_replace, write_version)
 
 _LOCK = threading.RLock()
 
 
-def fingerprint(df: DataFrame) -> str:
-    """Content fingerprint of a table: row count and an order-free sum of row hashes."""
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns]).cast("decimal(38,0)")).alias("h")).first()
-    return f"{row['n']}-{row['h']}"
+def input_identity(spark: SparkSession, data_dir: str) -> str:
+    """Identity of the snapshot and index files: names, sizes and times, without reading them."""
+    found = []
+    for table in (tables.CUSTOMERS, tables.RESPONSES):
+        files = data_files(spark, tables.table_path(data_dir, table))
+        found += files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return repr(found)
 
 
 def default_settings() -> list[models.Setting]:
@@ -51,11 +54,8 @@ class ModelStore:
                  settings: list[models.Setting] | None = None):
         self.spark, self.data_dir = spark, data_dir
         self.settings = settings or default_settings()
-        # Index responses land every night and are not part of the key: scoring goes on
-        # with the saved model and the series that it was trained on.
         params = repr([(s.model, s.params, sorted(s.options.items())) for s in self.settings])
-        key = hashlib.md5("|".join([fingerprint(tables.customers(spark, data_dir)), params])
-                          .encode()).hexdigest()[:16]
+        key = hashlib.md5(f"{input_identity(spark, data_dir)}|{params}".encode()).hexdigest()[:16]
         self.root = work_path(spark, "models", key)
         self._levels: dict[str, list[str]] | None = None
 
@@ -105,12 +105,7 @@ class ModelStore:
         """Level lists per text column (collected once, size checked)."""
         with _LOCK:
             if self._levels is None:
-                rows = collect_bounded(self.levels_table(), encoding.MAX_LEVELS,
-                                       "category levels")
-                out: dict[str, list[str]] = {c: [] for c in encoding.TEXT_COLUMNS}
-                for r in sorted(rows, key=lambda r: (r["column_name"], r["level_index"])):
-                    out.setdefault(r["column_name"], []).append(r["level"])
-                self._levels = out
+                self._levels = encoding.level_lists(self.levels_table())
             return self._levels
 
     def train_design(self) -> DataFrame:
@@ -155,10 +150,12 @@ class ModelStore:
         params = models.choose(rows, settings)[family]
         return next(s for s in settings if s.params == params)
 
+    def tree_table(self, family: str) -> DataFrame:
+        """The final forest or boosted model, one row per tree, fitted once."""
+        return self._table(f"model_{family}", lambda: models.fit_trees(self.train_design(), self.chosen(family)))
+
     def trees(self, family: str) -> list[dict]:
-        """The final forest or boosted model, fitted once and read from its table."""
-        found = self._table(f"model_{family}", lambda: models.fit_trees(self.train_design(), self.chosen(family)))
-        return [row.asDict() for row in found.orderBy("tree").collect()]
+        return ensembles.collect_trees(self.tree_table(family))
 
     def logistic(self) -> GeneralizedLinearRegressionModel:
         base = self.path("model_logistic")
@@ -169,6 +166,7 @@ class ModelStore:
                 design = models.as_vectors(design.repartition(_train_partitions(design)), self.keep()).persist()
                 current = new_version_path(base)
                 models.fit_logistic(design).write().save(current)
+                mark_complete(self.spark, current)
                 design.unpersist()
             return GeneralizedLinearRegressionModel.load(current)
 
@@ -191,11 +189,10 @@ _STORES: dict[tuple, ModelStore] = {}
 
 
 def store(spark: SparkSession, data_dir: str) -> ModelStore:
-    key = (id(spark), data_dir)
+    """The store of the input files as they are now."""
+    current = ModelStore(spark, data_dir)
     with _LOCK:
-        if key not in _STORES:
-            _STORES[key] = ModelStore(spark, data_dir)
-        return _STORES[key]
+        return _STORES.setdefault((id(spark), current.root), current)
 
 
 # ------------------------------------------------------------------ jobs

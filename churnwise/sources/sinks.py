@@ -1,16 +1,15 @@
 """Versioned folder sinks: every write is a new complete copy, nothing is deleted.
 
-Each write goes to a fresh ``v=<microseconds>`` folder under the output path
-through Spark's file committer, which publishes the files only when the job
-commits. Readers take the newest version that holds data files, so a reader
-never sees a mix of two runs: a run that stopped midway left no visible files
-and the previous copy stays current until a rerun completes. Earlier versions
-are kept (retention is an operations choice, not this library's).
+Each write goes to a fresh ``v=<microseconds>`` folder under the output path.
+Once it is complete, a marker beside it states how many data files it holds.
+Readers take the newest version whose marker is there and whose files are all
+present, so a run that stopped midway, or a copy that lost files, is never read:
+the previous copy stays current. Earlier versions are kept (retention is an
+operations choice, not this library's).
 """
 
 from __future__ import annotations
 
-import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,31 +41,51 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-_VERSION = re.compile(r"/v=(\d+)/")
+_VERSION = r"/v=(\d+)/"
+_MARKER = r"/complete=(\d+)-(\d+)/"
+
+
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, length and modification time of the files at or under ``path``, contents unread."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select("path", "length", "modificationTime"))
 
 
 def new_version_path(base: str) -> str:
     return f"{base.rstrip('/')}/v={time.time_ns() // 1000:017d}"
 
 
+def mark_complete(spark: SparkSession, version: str) -> str:
+    """State that ``version``, a folder of :func:`new_version_path`, is whole; returns it.
+
+    The marker is one small file, so it is there or it isn't.
+    """
+    base, number = version.rsplit("/v=", 1)
+    marker = f"{base}/complete={number}-{data_files(spark, version).count()}"
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.text(marker)
+    return version
+
+
 def latest_version(spark: SparkSession, base: str) -> str | None:
-    """The newest version folder under ``base`` that holds files, or None."""
+    """The newest complete version folder under ``base``, or None."""
     try:
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(base).select("path"))
-        found = files.select(F.regexp_extract("path", _VERSION.pattern, 1).alias("v")) \
-            .filter(F.col("v") != "").agg(F.max("v")).first()[0]
+        files = data_files(spark, base)
     except AnalysisException:
         return None
+    held = F.regexp_extract("path", _VERSION, 1)
+    stated = F.when(F.col("path").rlike(_MARKER), F.regexp_extract("path", _MARKER, 2).cast("long"))
+    found = (files.groupBy(F.when(held != "", held).otherwise(F.regexp_extract("path", _MARKER, 1)).alias("version"))
+             .agg(F.count_if(held != "").alias("files"), F.max(stated).alias("stated"))
+             .where("version <> '' and files = stated").agg(F.max("version")).first()[0])
     return f"{base.rstrip('/')}/v={found}" if found else None
 
 
 def write_version(df: DataFrame, base: str, fmt: str = "parquet",
                   options: dict | None = None) -> str:
-    """Write ``df`` as a new version under ``base``; returns the version folder."""
+    """Write ``df`` as a new complete version under ``base``; returns the version folder."""
     path = new_version_path(base)
     df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
-    return path
+    return mark_complete(df.sparkSession, path)
 
 
 def write_parquet_replace(df: DataFrame, path: str) -> str:

@@ -7,6 +7,7 @@ changed file fails fast instead of silently changing types downstream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from churnwise.schema import ACTIVE_SCHEMA, DATABASE, RAW_SCHEMA
 from churnwise.session import work_path
@@ -41,14 +42,21 @@ def stage_table(spark: SparkSession, df: DataFrame, table: str,
     location = ensure_database(spark, database)
     name = f"{database}.{table}"
     path = write_version(df, f"{location}/{table}")
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    point_table(spark, name, path, spark.read.parquet(path).schema)
     return spark.table(name)
 
 
+def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Let the external Parquet table ``name`` show the files under ``path``."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path, "parquet", schema)
+    elif spark.table(name).dtypes != [(field.name, field.dataType.simpleString()) for field in schema]:
+        raise ValueError(f"{name} has other columns than the data at {path}")
+    else:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+
+
 def column_catalog(spark: SparkSession, table: str) -> DataFrame:
     """Columns of a catalog table in stored order: position, name and simple type."""
     cols = spark.catalog.listColumns(table)

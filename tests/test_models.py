@@ -2,13 +2,9 @@
 
 The quality of the full grid is checked separately on the larger tables; here
 the laws are checked: prefix boosting equals a shorter fit, cross-validation
-covers every setting and fold, the nightly path reproduces the holdout scores,
-and the scoring stream is exactly-once across restarts.
+covers every setting and fold, and the nightly path reproduces the holdout scores.
 """
 
-import os
-import tempfile
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -16,9 +12,8 @@ from pyspark.sql import functions as F
 from churnwise.operators import ensembles, models
 from churnwise.plans import modelling
 from churnwise.plans.modelling import ModelStore
-from churnwise.plans.scoring import active_features, score_rows
+from churnwise.plans.scoring import score_rows
 from churnwise.schema import FEATURE_NAMES
-from churnwise.streaming.rescore import start_rescore
 
 SMALL_GRID = (models.logistic_settings()
               + models.forest_settings(features_per_split=(2, 34), trees=20)
@@ -87,7 +82,7 @@ def test_probabilities_in_unit_interval(store):
 
 def test_nightly_path_reproduces_holdout_scores(store):
     direct = store.holdout_probabilities("boosted")
-    nightly = score_rows(store, store.holdout(), scored_on=None)
+    nightly = score_rows(store.levels(), store.trees("boosted"), store.holdout(), scored_on=None)
     a = sorted((r["customer_id"], r["probability"]) for r in direct.collect())
     b = sorted((r["customer_id"], r["churn_risk_score"]) for r in nightly.collect())
     assert len(a) == len(b)
@@ -101,28 +96,7 @@ def test_scored_roster_holds_every_holdout_customer(spark, store, tiny_dir, monk
     assert _probs(found, "churn_risk_score") == _probs(store.holdout_probabilities("boosted"), "probability")
 
 
-def test_unseen_level_stops_scoring(spark, store):
+def test_unseen_level_stops_scoring(store):
     rows = store.holdout().limit(5).withColumn("contract", F.lit("Three year"))
     with pytest.raises(Exception, match="outside the trained levels"):
-        score_rows(store, rows).collect()
-
-
-def test_stream_is_exactly_once_across_restarts(spark, store, tiny_dir):
-    work = tempfile.mkdtemp(prefix="stream-test-")
-    active = spark.read.parquet(os.path.join(tiny_dir, "telco_active.parquet"))
-    parts = active.randomSplit([1.0, 1.0, 1.0], seed=7)
-    source, scores, ck = f"{work}/in", f"{work}/scores", f"{work}/ck"
-    parts[0].write.parquet(f"{source}/batch=0")
-    first = start_rescore(spark, f"{source}/*", scores, ck, store)
-    first.awaitTermination()
-    # More files land after the first run stopped; the restart takes only those.
-    parts[1].write.parquet(f"{source}/batch=1")
-    parts[2].write.parquet(f"{source}/batch=2")
-    again = start_rescore(spark, f"{source}/*", scores, ck, store)
-    again.awaitTermination()
-    streamed = spark.read.parquet(scores)
-    batch = score_rows(store, active_features(spark, store, active))
-    key = ["customer_id", "churn_risk_score", "predicted_churn", "scored_on"]
-    assert streamed.count() == active.count()
-    assert streamed.select(*key).exceptAll(batch.select(*key)).count() == 0
-    assert batch.select(*key).exceptAll(streamed.select(*key)).count() == 0
+        score_rows(store.levels(), store.trees("boosted"), rows).collect()

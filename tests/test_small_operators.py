@@ -5,7 +5,8 @@ import tempfile
 
 from churnwise.operators.describe import order_categories
 from churnwise.operators.evaluation import classify, confusion_matrix, score_drift
-from churnwise.sources.sinks import read_csv, read_csv_declared, write_csv_replace
+from churnwise.sources.sinks import (latest_version, new_version_path, read_csv, read_csv_declared,
+                                     write_csv_replace, write_version)
 
 
 def test_order_categories_by_levels_and_measure(spark):
@@ -109,3 +110,17 @@ def test_drift_counts_bins_that_emptied(spark):
     frame = lambda values: spark.createDataFrame([(float(v),) for v in values], "score double")
     moved = score_drift(frame(range(100)), frame([99] * 100)).collect()
     assert moved[0]["psi"] > 5
+
+
+def test_only_whole_versions_are_current(spark, tmp_path):
+    base = f"{tmp_path}/t"
+    assert latest_version(spark, base) is None
+    rows = spark.range(100).repartition(4)
+    whole = write_version(rows, base)
+    # Made-up faults: a run stopped before its marker, and a marked version that lost a file.
+    rows.limit(25).write.parquet(new_version_path(base))
+    assert latest_version(spark, base) == whole
+    broken = write_version(rows, base)
+    assert latest_version(spark, base) == broken
+    os.rename(next(entry.path for entry in os.scandir(broken) if entry.name.endswith(".parquet")), f"{tmp_path}/lost")
+    assert latest_version(spark, base) == whole
