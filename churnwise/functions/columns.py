@@ -57,8 +57,16 @@ def safe_name(prefix: str, level: str) -> str:
     return f"{prefix}_{body}"
 
 
-def format_p_value(p: Column, eps: float = 0.001, digits: int = 4) -> Column:
-    """p-value text for reports: '< eps' below the floor, else rounded digits."""
+def format_p_value(p: Column, eps: float = 0.001) -> Column:
+    """p-value text for reports: '<eps' below the floor, else at most five significant digits."""
+    places = F.round(p, 6).cast("decimal(7,6)")
+    digits = F.when(p < 0.1, places).otherwise(F.round(places, 5))
     return (F.when(p.isNull(), F.lit(None).cast("string"))
-             .when(p < F.lit(eps), F.lit(f"< {eps:g}"))
-             .otherwise(F.format_number(p, digits)))
+             .when(p < F.lit(eps), F.lit(f"<{eps:g}"))
+             .otherwise(F.regexp_replace(digits.cast("string"), r"\.?0+$", "")))
+
+
+def format_figure(value: Column, places: int, before: str = "", after: str = "") -> Column:
+    """A number as report text: rounded half up, thousands separated, with its unit."""
+    rounded = F.round(value.cast("decimal(38,12)"), places)
+    return F.concat(F.lit(before), F.format_number(rounded, places), F.lit(after))

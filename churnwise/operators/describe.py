@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import is_labelled, is_positive, rate, signup_month
-from churnwise.schema import LABEL, SCREENED, SNAPSHOT_DATE
+from churnwise.schema import LABEL, SCREENED, SHARED_ID, SNAPSHOT_DATE
 from churnwise.session import collect_bounded, small_frame
 
 MAX_BOX_GROUPS = 10_000
@@ -221,3 +221,51 @@ def order_categories(df: DataFrame, column: str, levels: list[str] | None = None
         return df.orderBy(key, F.col(column))
     measure = F.col(by).desc() if descending else F.col(by).asc()
     return df.orderBy(measure, F.col(column))
+
+
+def retention_curve(rows: DataFrame, segment: str = "contract") -> DataFrame:
+    """Product-limit estimate of the share still there after each tenure, per segment.
+
+    A row with the positive label left at its tenure; the others are still there. One
+    aggregation leaves a row per segment and tenure, and the windows run over those.
+    """
+    known = rows.where(F.col(segment).isNotNull() & F.col("tenure").isNotNull() & F.col(LABEL).isNotNull())
+    steps = known.groupBy(segment, "tenure").agg(*_counts())
+    in_order = Window.partitionBy(segment).orderBy("tenure")
+    at_risk = F.sum("n_rows").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    steps = steps.withColumn("n_at_risk", at_risk)
+    staying = F.product(1 - F.col("n_churned") / F.col("n_at_risk"))
+    return steps.select(segment, "tenure", "n_at_risk", "n_churned", staying.over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("survival"))
+
+
+MOVEMENTS = ("opening", "new", "lost", "expansion", "contraction", "unchanged", "uncompared", "closing")
+
+
+def revenue_bridge(opening: DataFrame, closing: DataFrame, shared_id: str = SHARED_ID) -> DataFrame:
+    """How monthly charges moved between two bases of raw rows, per kind of movement.
+
+    Exact repeats of a row count once in their base. Both bases meet in one aggregation by
+    customer number, which sums within each task first, so the number that many lines
+    share fills no task. Lines under that number, and customers with an unknown charge,
+    can't be compared.
+    """
+    cents = F.coalesce(F.col("MonthlyCharges").cast("decimal(12,2)"), F.lit(0))
+    lines = [base.distinct().select(F.col("customerID").alias("id"), F.col("MonthlyCharges").isNull().alias("unknown"),
+                                    *(F.when(F.lit(own == name), cents).alias(name) for name in ("before", "after")))
+             for own, base in (("before", opening), ("after", closing))]
+    customers = lines[0].unionByName(lines[1]).groupBy("id").agg(
+        F.sum("before").alias("before"), F.sum("after").alias("after"), F.max("unknown").alias("unknown"))
+    before, after = F.col("before"), F.col("after")
+    movement = (F.when((F.col("id") == shared_id) | F.col("unknown"), "uncompared")
+                .when(before.isNull(), "new").when(after.isNull(), "lost")
+                .when(after > before, "expansion").when(after < before, "contraction").otherwise("unchanged"))
+    change = F.coalesce(after, F.lit(0)) - F.coalesce(before, F.lit(0))
+    entries = F.array(*(F.struct(name.alias("movement"), amount.cast("decimal(18,2)").alias("amount"))
+                        for name, amount in ((F.lit("opening"), before), (F.lit("closing"), after), (movement, change))))
+    found = (customers.select(F.inline(entries)).where("amount is not null")
+             .groupBy("movement").agg(F.count("*").alias("n_customers"), F.sum("amount").alias("amount")))
+    every = F.broadcast(small_frame(opening.sparkSession, [(name,) for name in MOVEMENTS], "movement string"))
+    return found.join(every, "movement", "right").select(
+        "movement", F.coalesce("n_customers", F.lit(0)).alias("n_customers"),
+        F.coalesce("amount", F.lit(0)).cast("decimal(18,2)").alias("amount"))

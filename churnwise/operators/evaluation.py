@@ -140,12 +140,14 @@ def approx_roc_auc(df: DataFrame, label: str = LABEL, score: str = "score",
          .alias("auc"))
 
 
-def bandwidth(n: int, sd: float, iqr: float) -> float:
-    """Silverman's rule: 0.9 min(sd, iqr / 1.34) n^-0.2, falling back to sd, then 1."""
-    lo = min(sd, iqr / 1.34)
-    if not lo:
-        lo = sd or 1.0
-    return 0.9 * lo * n ** -0.2
+def bandwidth(n: int, sd: float, iqr: float, lowest: float) -> float:
+    """Silverman's rule: 0.9 min(sd, iqr / 1.34) n^-0.2.
+
+    Where that minimum is 0, sd takes its place; where all scores are equal, their
+    absolute value, or 1.
+    """
+    spread = min(sd, iqr / 1.34) or sd or abs(lowest) or 1.0
+    return 0.9 * spread * n ** -0.2
 
 
 def score_density(df: DataFrame, label: str = LABEL, score: str = "score",
@@ -170,7 +172,7 @@ def score_density(df: DataFrame, label: str = LABEL, score: str = "score",
         if n < 2:
             continue
         q1, q3 = quart[c]
-        bw = bandwidth(n, st["sd"], q3 - q1)
+        bw = bandwidth(n, st["sd"], q3 - q1, st["lo"])
         lo, hi = st["lo"] - 3 * bw, st["hi"] + 3 * bw
         for i in range(points):
             grid.append((c, i, lo + i * (hi - lo) / (points - 1), bw, n))

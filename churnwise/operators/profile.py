@@ -9,7 +9,9 @@ partial aggregation has reduced each task's rows for that key to one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,3 +101,30 @@ def duplicate_ids(raw: DataFrame, id_col: str = "customerID") -> DataFrame:
         F.count(F.lit(1)).alias("n_distinct_rows"))
     return (per_id.filter(F.col("n_rows") >= 2)
                   .withColumn("conflicting", F.col("n_distinct_rows") > 1))
+
+
+INTERNET_ADD_ONS = ("OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies")
+PLAIN_NUMBER = r"\A[0-9]+(\.[0-9]+)?\z"
+
+
+def snapshot_defects(raw: DataFrame) -> DataFrame:
+    """Defective rows of a raw snapshot, each with all its reasons; sound rows are left out.
+
+    A null never contradicts anything; only a missing total is a defect by itself.
+    """
+    total, tenure = F.btrim("TotalCharges", F.lit(" ")), F.col("tenure")
+
+    def disagree(service: str, line: str, none: str) -> Column:
+        return (F.col(service) == "No") != (F.col(line) == none)
+
+    rules = {
+        "unreadable total": (total != "") & ~total.rlike(PLAIN_NUMBER),
+        "missing total": (tenure > 0) & is_blank_amount(F.col("TotalCharges")),
+        "negative value": (tenure < 0) | (F.col("MonthlyCharges") < 0),
+        "phone conflict": disagree("PhoneService", "MultipleLines", "No phone service"),
+        "internet conflict": reduce(lambda a, b: a | b, (
+            disagree("InternetService", line, "No internet service") for line in INTERNET_ADD_ONS)),
+    }
+    reasons = F.concat_ws(", ", *(F.when(broken, reason) for reason, broken in rules.items()))
+    return (raw.select(F.col("customerID").alias("customer_id"), "tenure", F.col("TotalCharges").alias("total_charges"),
+                       reasons.alias("reasons")).where("reasons <> ''"))

@@ -19,6 +19,7 @@ from churnwise.plans import tables
 
 SNAPSHOT_TABLE = "raw_telco_churn"
 SERIES_TABLE = "raw_index_series"
+QUARANTINE_TABLE = "snapshot_quarantine"
 
 
 def load_index_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +81,11 @@ def duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.duplicate_ids(tables.customers(spark, data_dir))
 
 
+def snapshot_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put defective snapshot rows into the quarantine table, replacing the earlier ones."""
+    return stage_table(spark, profile.snapshot_defects(tables.customers(spark, data_dir)), QUARANTINE_TABLE)
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
 # stating what each job returns; the tests compare the jobs with it.
 
@@ -192,3 +198,20 @@ SELECT series_id, observation_date, COUNT(cpi_value) AS n_vintages,
        MAX(abs(cpi_value - prev)) AS max_step
 FROM o GROUP BY series_id, observation_date
 """
+
+_ADD_ON_CONFLICTS = " OR ".join(
+    f"""(("InternetService" = 'No') <> ("{c}" = 'No internet service'))""" for c in profile.INTERNET_ADD_ONS)
+
+SNAPSHOT_DEFECTS_SQL = f"""
+SELECT * FROM (
+  SELECT "customerID" AS customer_id, tenure, "TotalCharges" AS total_charges,
+         concat_ws(', ',
+           CASE WHEN trim("TotalCharges", ' ') <> ''
+                 AND NOT regexp_full_match(trim("TotalCharges", ' '), '[0-9]+([.][0-9]+)?') THEN 'unreadable total' END,
+           CASE WHEN tenure > 0 AND coalesce(trim("TotalCharges", ' '), '') = '' THEN 'missing total' END,
+           CASE WHEN tenure < 0 OR "MonthlyCharges" < 0 THEN 'negative value' END,
+           CASE WHEN ("PhoneService" = 'No') <> ("MultipleLines" = 'No phone service') THEN 'phone conflict' END,
+           CASE WHEN {_ADD_ON_CONFLICTS} THEN 'internet conflict' END) AS reasons
+  FROM telco_customers)
+WHERE reasons <> ''
+"""

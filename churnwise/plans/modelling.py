@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import label_value
-from churnwise.operators import encoding, ensembles, evaluation, features as feat, models, sampling
+from churnwise.operators import campaign, encoding, ensembles, evaluation, features as feat, models, sampling
 from churnwise.plans import tables
 from churnwise.plans.customer_view import MODEL_FRAME_SQL
 from churnwise.schema import FEATURE_NAMES, FEATURE_SCHEMA, ID, LABEL
@@ -312,6 +312,11 @@ def holdout_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_matrix(score_holdout(spark, data_dir))
 
 
+def holdout_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gains table of the final model on the holdout rows."""
+    return campaign.gains(store(spark, data_dir).holdout_probabilities("boosted"))
+
+
 def holdout_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_curve(score_holdout(spark, data_dir), score="probability")
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from churnwise.functions.columns import format_figure, format_p_value
 from churnwise.operators import describe, inference
 from churnwise.plans import tables
 from churnwise.plans.customer_view import FEATURES_SQL
-from churnwise.schema import SCREENED
+from churnwise.schema import POSITIVE, SCREENED
+from churnwise.session import small_frame
 
 
 def churn_rate_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +76,55 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
                                     "customerID", "contract")
 
 
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still there after each month of tenure, per contract type."""
+    raw = tables.customers(spark, data_dir)
+    return describe.retention_curve(raw.select(F.col("Contract").alias("contract"), "tenure", F.col("Churn").alias("churn")))
+
+
+def mrr_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movement of monthly recurring revenue from the snapshot's remaining customers to the active extract."""
+    stayed = tables.customers(spark, data_dir).where(~F.col("Churn").eqNullSafe(POSITIVE))
+    return describe.revenue_bridge(stayed, tables.active(spark, data_dir))
+
+
+# Report figures in their order, and how each is written.
+FINDINGS = {
+    "month_to_month_churn": lambda value: format_figure(value, 1, after="%"),
+    "two_year_churn": lambda value: format_figure(value, 1, after="%"),
+    "mean_charge_retained": lambda value: format_figure(value, 2, "$"),
+    "mean_charge_churned": lambda value: format_figure(value, 2, "$"),
+    "charge_p_value": format_p_value,
+    "potential_mrr": lambda value: format_figure(value, 0, "$"),
+    "retained_mrr": lambda value: format_figure(value, 0, "$"),
+    "lost_mrr": lambda value: format_figure(value, 0, "$"),
+    "annual_lost": lambda value: format_figure(value, 0, "$"),
+    "fiber_risk_ratio": lambda value: format_figure(value, 1, after="x"),
+}
+
+
+def report_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's headline figures, each as a number and as display text.
+
+    The parts are aggregates of a few rows; a figure without any rows stays null.
+    """
+    view = tables.features(spark, data_dir)
+    by_contract = {r["contract"]: r["churn_rate_pct"] for r in describe.churn_rate_by(view, "contract").collect()}
+    test = inference.welch_t_test(view).first()
+    revenue = {r["status"]: r for r in describe.revenue_summary(view).collect()}
+    ratios = {r["segment"]: r["risk_ratio"] for r in describe.segment_risk_ratio(view).collect()}
+    values = [by_contract.get("Month-to-month"), by_contract.get("Two year"), test["mean_no"], test["mean_yes"],
+              test["p_value"], *(revenue[status]["amount"] for status in ("Total", "Retained", "Lost")),
+              revenue["Lost"]["annual_lost"], ratios.get("Fiber optic")]
+    rows = [(name, None if value is None else float(value)) for name, value in zip(FINDINGS, values)]
+    found = small_frame(spark, rows, "finding string, value double")
+    value, is_p = F.col("value"), F.col("finding") == "charge_p_value"
+    text = F.coalesce(*(F.when(F.col("finding") == name, write(value)) for name, write in FINDINGS.items()))
+    position = F.array_position(F.lit(list(FINDINGS)), F.col("finding")).cast("int").alias("position")
+    return describe.order_categories(found, "finding", list(FINDINGS)).select(
+        position, "finding", F.when(is_p, F.round(value, 6)).otherwise(value).alias("value"), text.alias("text"))
+
+
 # Reference SQL (DuckDB) for the jobs above; ``f`` is the feature view.
 _F = f"({FEATURES_SQL}) f"
 
@@ -209,3 +261,37 @@ SELECT CAST(year(DATE '2024-01-01' - to_months(tenure)) AS INTEGER) AS signup_ye
        100.0 * COUNT(*) FILTER (WHERE churn = 'Yes') / COUNT(*) AS churn_rate_pct
 FROM {_F} WHERE churn IS NOT NULL GROUP BY ALL
 """
+
+RETENTION_CURVE_SQL = """
+WITH s AS (
+  SELECT "Contract" AS contract, tenure, COUNT(*) AS n, COUNT(*) FILTER (WHERE "Churn" = 'Yes') AS n_churned
+  FROM telco_customers WHERE "Contract" IS NOT NULL AND tenure IS NOT NULL AND "Churn" IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, SUM(n) OVER (PARTITION BY contract ORDER BY tenure DESC) AS n_at_risk FROM s)
+SELECT contract, tenure, CAST(n_at_risk AS BIGINT) AS n_at_risk, n_churned,
+       PRODUCT(1 - n_churned / n_at_risk) OVER (PARTITION BY contract ORDER BY tenure) AS survival
+FROM r
+"""
+
+MRR_BRIDGE_SQL = """
+WITH o AS (
+  SELECT "customerID" AS id, SUM(CAST(COALESCE("MonthlyCharges", 0) AS DECIMAL(12, 2))) AS amount,
+         BOOL_OR("MonthlyCharges" IS NULL) AS unknown
+  FROM (SELECT DISTINCT * FROM telco_customers WHERE "Churn" IS DISTINCT FROM 'Yes') GROUP BY id),
+c AS (
+  SELECT "customerID" AS id, SUM(CAST(COALESCE("MonthlyCharges", 0) AS DECIMAL(12, 2))) AS amount,
+         BOOL_OR("MonthlyCharges" IS NULL) AS unknown
+  FROM (SELECT DISTINCT * FROM telco_active) GROUP BY id),
+m AS (
+  SELECT CASE WHEN COALESCE(o.id, c.id) = '0000-UNREG' OR o.unknown OR c.unknown THEN 'uncompared'
+              WHEN o.id IS NULL THEN 'new' WHEN c.id IS NULL THEN 'lost'
+              WHEN c.amount > o.amount THEN 'expansion' WHEN c.amount < o.amount THEN 'contraction'
+              ELSE 'unchanged' END AS movement,
+         COALESCE(c.amount, 0) - COALESCE(o.amount, 0) AS amount
+  FROM o FULL JOIN c ON o.id = c.id
+  UNION ALL SELECT 'opening', amount FROM o
+  UNION ALL SELECT 'closing', amount FROM c)
+SELECT n.movement, COUNT(m.movement) AS n_customers, CAST(COALESCE(SUM(m.amount), 0) AS DECIMAL(18, 2)) AS amount
+FROM (VALUES ('opening'), ('new'), ('lost'), ('expansion'), ('contraction'), ('unchanged'), ('uncompared'),
+             ('closing')) n(movement)
+LEFT JOIN m ON m.movement = n.movement GROUP BY n.movement
+"""

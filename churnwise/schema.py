@@ -58,6 +58,7 @@ CLEAN_NAMES = [RENAMES[n] for n in RAW_NAMES]
 
 ID = "customer_id"
 LABEL = "churn"
+SHARED_ID = "0000-UNREG"              # stands for every line without a customer number
 POSITIVE = "Yes"
 NEGATIVE = "No"
 

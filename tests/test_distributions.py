@@ -50,6 +50,6 @@ def test_significance_verdict_labels(spark):
     rows = spark.createDataFrame([(1e-20,), (0.2,), (None,)], "p_value double")
     out = {r["p_value"]: (r["verdict"], r["p_label"])
            for r in significance_verdict(rows).collect()}
-    assert out[1e-20] == ("significant", "< 0.001")
-    assert out[0.2] == ("not significant", "0.2000")
+    assert out[1e-20] == ("significant", "<0.001")
+    assert out[0.2] == ("not significant", "0.2")
     assert out[None][1] is None

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from churnwise.operators.describe import order_categories
 from churnwise.operators.evaluation import classify, confusion_matrix, score_drift
 from churnwise.sources.sinks import (latest_version, new_version_path, read_csv, read_csv_declared,
@@ -124,3 +126,89 @@ def test_only_whole_versions_are_current(spark, tmp_path):
     assert latest_version(spark, base) == broken
     os.rename(next(entry.path for entry in os.scandir(broken) if entry.name.endswith(".parquet")), f"{tmp_path}/lost")
     assert latest_version(spark, base) == whole
+
+
+def test_density_of_equal_scores(spark):
+    from churnwise.operators.evaluation import score_density
+    rows = spark.createDataFrame([("Yes", 0.5)] * 10 + [("No", 0.0)] * 10, "churn string, score double")
+    widths = {r["churn"]: r["bandwidth"] for r in score_density(rows).collect()}
+    assert widths == pytest.approx({"Yes": 0.45 * 10 ** -0.2, "No": 0.9 * 10 ** -0.2})
+
+
+def test_snapshot_defects_gives_every_reason(spark):
+    from churnwise.operators.profile import snapshot_defects
+    from churnwise.schema import RAW_SCHEMA
+    sound = {"tenure": 3, "MonthlyCharges": 20.0, "TotalCharges": " 60.5 ", "PhoneService": "Yes", "MultipleLines": "No",
+             "InternetService": "DSL", "StreamingTV": "No"}
+    # Made-up rows; the second part of each pair lists the reasons it must get.
+    cases = [({}, None), ({"tenure": None, "InternetService": None, "TotalCharges": "7"}, None),
+             ({"tenure": 0, "TotalCharges": " "}, None), ({"TotalCharges": "1,000"}, "unreadable total"),
+             ({"TotalCharges": "60.5\n"}, "unreadable total"), ({"TotalCharges": None}, "missing total"),
+             ({"TotalCharges": "  "}, "missing total"), ({"tenure": -1}, "negative value"),
+             ({"tenure": None, "MonthlyCharges": -0.5}, "negative value"), ({"PhoneService": "No"}, "phone conflict"),
+             ({"MultipleLines": "No phone service"}, "phone conflict"),
+             ({"InternetService": "No", "StreamingTV": "No internet service"}, None),
+             ({"StreamingTV": "No internet service"}, "internet conflict"),
+             ({"tenure": -2, "TotalCharges": "-5", "PhoneService": "No", "InternetService": "No"},
+              "unreadable total, negative value, phone conflict, internet conflict")]
+    rows = [tuple((sound | {"customerID": str(n)} | change).get(name) for name in RAW_SCHEMA.names)
+            for n, (change, _) in enumerate(cases)]
+    found = {r["customer_id"]: r["reasons"] for r in snapshot_defects(spark.createDataFrame(rows, RAW_SCHEMA)).collect()}
+    assert found == {str(n): reasons for n, (_, reasons) in enumerate(cases) if reasons}
+
+
+def test_retention_falls_to_zero(spark):
+    from churnwise.operators.describe import retention_curve
+    rows = [("a", 1, "Yes"), ("a", 1, "No"), ("a", 4, "Yes"), ("a", 4, "Yes"), ("b", 2, "No"), ("b", None, "Yes")]
+    found = retention_curve(spark.createDataFrame(rows, "contract string, tenure int, churn string")).collect()
+    assert sorted(map(tuple, found)) == [("a", 1, 4, 1, 0.75), ("a", 4, 2, 2, 0.0), ("b", 2, 1, 0, 1.0)]
+
+
+def test_revenue_bridge_names_every_movement(spark):
+    from churnwise.operators.describe import revenue_bridge
+    schema = "customerID string, line int, MonthlyCharges double"
+    # Made-up lines: repeats, several lines a number, the shared number and unknown charges.
+    before = [("up", 1, 10.0), ("up", 1, 10.0), ("down", 1, 9.0), ("down", 2, 9.0), ("same", 1, 5.1), ("left", 1, 7.25),
+              ("0000-UNREG", 1, 3.0), ("unknown", 1, None)]
+    after = [("up", 1, 10.01), ("down", 1, 9.0), ("same", 1, 5.1), ("new", 1, None), ("come", 1, 4.0), ("0000-UNREG", 1, 8.0),
+             ("0000-UNREG", 2, 8.0), ("unknown", 1, 2.0)]
+    found = revenue_bridge(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema))
+    found = {r["movement"]: (r["n_customers"], float(r["amount"])) for r in found.collect()}
+    assert found == {"opening": (6, 43.35 - 0.0), "new": (1, 4.0), "lost": (1, -7.25), "expansion": (1, 0.01),
+                     "contraction": (1, -9.0), "unchanged": (1, 0.0), "uncompared": (3, 15.0), "closing": (7, 46.11)}
+    none = revenue_bridge(spark.createDataFrame([], schema), spark.createDataFrame([], schema))
+    assert {tuple(map(float, r[1:])) for r in none.collect()} == {(0.0, 0.0)} and none.count() == 8
+
+
+def test_gains_of_uneven_deciles(spark):
+    from churnwise.operators.campaign import gains
+    rows = [(str(n), "Yes" if n < 4 else "No", (23 - n) / 23) for n in range(23)]
+    schema = "customer_id string, churn string, probability double"
+    found = sorted(map(tuple, gains(spark.createDataFrame(rows, schema)).collect()))
+    assert [r[1] for r in found] == [3] * 3 + [2] * 7 and [r[2] for r in found] == [3, 1] + [0] * 8
+    assert found[0][5] == pytest.approx(23 / 4) and [r[6] for r in found] == [0.75] + [1.0] * 9
+    none = gains(spark.createDataFrame(rows[5:8], schema)).collect()
+    assert [(r["lift"], r["captured"]) for r in none] == [(None, None)] * 3
+
+
+def test_report_text(spark):
+    from churnwise.functions.columns import format_figure, format_p_value
+    from pyspark.sql import functions as F
+    rows = spark.createDataFrame([(456116.5, 0.0009), (2.25, 0.0012345), (42.65, 0.123456), (None, 1.0), (0.0, None)],
+                                 "value double, p double")
+    found = rows.select(format_figure(F.col("value"), 0, "$"), format_figure(F.col("value"), 1, after="x"),
+                        format_p_value(F.col("p"))).collect()
+    assert [tuple(r) for r in found] == [
+        ("$456,117", "456,116.5x", "<0.001"), ("$2", "2.3x", "0.001235"), ("$43", "42.7x", "0.12346"),
+        (None, None, "1"), ("$0", "0.0x", None)]
+
+
+def test_report_findings_follow_their_jobs(spark, tiny_dir):
+    from churnwise.plans import statistics
+    found = statistics.report_findings(spark, tiny_dir).collect()
+    assert [(r["position"], r["finding"]) for r in found] == list(enumerate(statistics.FINDINGS, 1))
+    values = {r["finding"]: r["value"] for r in found}
+    revenue = {r["category"]: float(r["amount"]) for r in statistics.revenue_summary(spark, tiny_dir).collect()}
+    assert values["potential_mrr"] == revenue["Total Potential MRR"]
+    assert values["mean_charge_churned"] == statistics.welch_t_test(spark, tiny_dir).first()["mean_yes"]
+    assert all(r["text"] for r in found)

@@ -34,6 +34,9 @@ CASES = {
     "tenure_band_rates": (st.tenure_band_rates, st.TENURE_BAND_RATES_SQL),
     "signup_index_band_rates": (st.signup_index_band_rates, st.SIGNUP_INDEX_BAND_RATES_SQL),
     "segment_risk_ratio": (st.segment_risk_ratio, st.SEGMENT_RISK_RATIO_SQL),
+    "snapshot_defects": (ingest.snapshot_defects, ingest.SNAPSHOT_DEFECTS_SQL),
+    "retention_curve": (st.retention_curve, st.RETENTION_CURVE_SQL),
+    "mrr_bridge": (st.mrr_bridge, st.MRR_BRIDGE_SQL),
     "revenue_summary": (st.revenue_summary, st.REVENUE_SUMMARY_SQL),
 }
 
