@@ -11,6 +11,8 @@ Control strings start with ``<`` or ``[``. In roles and texts a backslash follow
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[\\])\\", "$1")
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once and not for every element of an inner array."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _totals(values: Column, first: Column) -> Column:
     """``first`` and the running totals after it, one more than there are values."""
     return F.aggregate(values, F.array(first),
@@ -38,8 +45,9 @@ def starts_of(lengths: Column) -> Column:
     Totals are taken over blocks first, so long conversations don't copy one growing
     array for every turn.
     """
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / _BLOCK).cast("int")),
-                         lambda block: F.slice(lengths, block * _BLOCK + 1, _BLOCK))
+    blocks = once(lengths, lambda all_of: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_of) - 1) / _BLOCK).cast("int")),
+        lambda block: F.slice(all_of, block * _BLOCK + 1, _BLOCK)))
     sums = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0).cast("long"), lambda a, b: a + b))
     return F.flatten(F.zip_with(
         blocks, F.slice(_totals(sums, F.lit(0).cast("long")), 1, F.size(sums)),
@@ -61,13 +69,14 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
                  .select("conv_id", "turn", text_of("role").alias("role"), text_of("text").alias("text"))
                  .groupBy("conv_id")
                  .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
-    same_role = lambda i, other: F.get(F.col("turns.role"), i) == F.get(F.col("turns.role"), other)
-    pieces = collected.withColumn("pieces", F.transform("turns", lambda turn, i: F.struct(
-        F.when((i > 0) & same_role(i, i - 1), F.lit(NEXT))
-        .otherwise(F.concat(F.lit(TURN), escape(turn.role), F.lit(TEXT))).alias("opening"),
-        escape(turn.text).alias("text"),
-        F.when((i < F.size("turns") - 1) & same_role(i, i + 1), F.lit("")).otherwise(F.lit(END)).alias("closing"),
-        (turn.role == trained_role).alias("trained"))))
+    same_role = lambda roles, i, other: F.get(roles, i) == F.get(roles, other)
+    pieces = collected.withColumn("pieces", once(F.col("turns.role"), lambda roles: F.transform(
+        "turns", lambda turn, i: F.struct(
+            F.when((i > 0) & same_role(roles, i, i - 1), F.lit(NEXT))
+            .otherwise(F.concat(F.lit(TURN), escape(turn.role), F.lit(TEXT))).alias("opening"),
+            escape(turn.text).alias("text"),
+            F.when((i < F.size(roles) - 1) & same_role(roles, i, i + 1), F.lit("")).otherwise(F.lit(END)).alias("closing"),
+            (turn.role == trained_role).alias("trained")))))
     placed = pieces.withColumn("starts", starts_of(F.transform(
         "pieces", lambda p: F.octet_length(F.concat(p.opening, p.text, p.closing)).cast("long"))))
     spans = F.zip_with("pieces", "starts", lambda p, start: F.struct(
@@ -92,9 +101,9 @@ def parse_turns(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, loss_mask: Column) -> Column:
     """All text under the mask, unescaped, with nothing between."""
-    as_bytes = F.encode(formatted, "UTF-8")
-    return F.array_join(F.transform(loss_mask, lambda span: unescape(F.decode(F.substring(
-        as_bytes, (span.start + 1).cast("int"), span.length.cast("int")), "UTF-8"))), "")
+    return F.array_join(once(F.encode(formatted, "UTF-8"), lambda as_bytes: F.transform(
+        loss_mask, lambda span: unescape(F.decode(F.substring(
+            as_bytes, (span.start + 1).cast("int"), span.length.cast("int")), "UTF-8")))), "")
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:

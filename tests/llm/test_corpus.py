@@ -91,6 +91,15 @@ def test_chat_format_round_trip_with_control_strings(spark):
     assert "</s>" not in text and "[INST]" not in text and text.count("<|turn|>") == 3
 
 
+def test_chat_format_of_a_long_conversation_and_of_none(spark):
+    turns = (spark.range(30_000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.concat(F.lit("t"), "id").alias(
+        "text"), F.when(F.col("id") % 3 == 0, "user").otherwise("assistant").alias("role")))
+    found = chat_format.conversation_digests(chat_format.format_conversations(turns)).first()
+    told = "".join(f"t{n}" for n in range(30_000) if n % 3)
+    assert found.n_turns == 30_000 and found.loss_sha256 == hashlib.sha256(told.encode()).hexdigest()
+    assert chat_format.format_conversations(turns.limit(0)).count() == 0
+
+
 def test_license_scan_counts_overlapping_phrases_and_evaluates_expressions(rows, nothing):
     found = license_scan.scan_text("MIT License, mit-license!\nSPDX-License-Identifier: (GPL-2.0 OR MIT) AND ISC x")
     assert found[:5] == (15, 2, 0, 2, "mit") and found[5] == "gpl,isc,mit" and found[6] == 0.95
