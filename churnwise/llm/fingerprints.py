@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUBSETS = 32
+SUBSETS = 64
 # Terms in 4 % to 20 % of the documents. A document has a bounded number of distinct
 # terms on average, so at most 25 times that many terms can reach the lower share.
 IDF_BAND = (math.log(1 / 0.20), math.log(1 / 0.04))
@@ -42,12 +42,17 @@ def known_terms(text: Column, terms: Column) -> Column:
 def fingerprint(text: Column, known: Column, subsets: int = SUBSETS) -> Column:
     """Dot-separated subset hashes of a text's ``known`` terms; a subset without any leaves its place empty.
 
-    Texts without any lexicon term (null and empty ones too) get one hash of the whole text.
+    A text without any is described by all its terms. So texts of a rare language and large
+    groups of copies, whose words lie outside the band, keep most of their fingerprint when
+    they are edited. Texts without words (null and empty ones too) get one hash of the whole
+    text. Repeated rows get equal fingerprints.
     """
     hashes = lambda found: F.transform(F.sequence(F.lit(0), F.lit(subsets - 1)), lambda subset: _subset_hash(
         F.filter(found, lambda term: F.pmod(F.shiftrightunsigned(term, 20), F.lit(subsets)) == subset)))
-    # Bound as the argument of a lambda, the terms are found once and not once a subset.
-    joined = F.get(F.transform(F.array(known), lambda found: F.when(
+    # Bound as the argument of a lambda, terms are found once and not once a subset.
+    chosen = F.transform(F.array(known), lambda found: F.when(F.size(found) > 0, found)
+                         .otherwise(F.array_sort(term_hashes(text))))
+    joined = F.get(F.transform(chosen, lambda found: F.when(
         F.size(found) > 0, F.array_join(hashes(found), "."))), F.lit(0))
     return F.coalesce(joined, F.sha2(F.encode(F.coalesce(text, F.lit("")), "UTF-8"), 256))
 

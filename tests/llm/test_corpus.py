@@ -283,3 +283,21 @@ def test_components_of_a_long_path(spark, folder):
     edges = spark.createDataFrame([(n * 7 % 101, (n + 1) * 7 % 101) for n in range(60)] + [(500, 400)], "a long, b long")
     found = dict(components.components(edges, folder).collect())
     assert {found[n * 7 % 101] for n in range(61)} == {0} and found[500] == found[400] == 400
+
+
+def test_fingerprints_outlive_edits_of_copies_and_rare_languages(spark, nothing):
+    draw = random.Random(8)
+    # Made-up words: a third of the rows are copies of one text, and one text is in a language of its own.
+    sound = lambda letters, n: ["".join(draw.choices(letters, k=5)) for _ in range(n)]
+    copied, rare, words = sound("abc", 60), sound("жзик", 60), sound("defgh", 500)
+    texts = [" ".join(copied)] * 50 + [" ".join(rare)] + [" ".join(draw.sample(words, 60)) for _ in range(99)]
+    documents = spark.createDataFrame([(text,) for text in texts], "text string")
+    terms = fingerprints.lexicon(documents).scalar()
+    edited = [(" ".join(own), " ".join(own[:-3] + sound("xyz", 3))) for own in (copied, rare)]
+    pairs = spark.createDataFrame(edited + [(" ".join(copied), " ".join(rare))], "a string, b string").select(
+        "*", fingerprints.known_terms(F.col("a"), terms).alias("a_terms"),
+        fingerprints.known_terms(F.col("b"), terms).alias("b_terms"))
+    near = [row[0] for row in pairs.select(fingerprints.likeness(
+        fingerprints.fingerprint(F.col("a"), F.col("a_terms")), fingerprints.fingerprint(F.col("b"), F.col("b_terms")))).collect()]
+    assert min(near[:2]) > 0.6 and near[2] < 0.1
+    assert fingerprints.lexicon(nothing).first().terms == []
