@@ -269,3 +269,21 @@ def revenue_bridge(opening: DataFrame, closing: DataFrame, shared_id: str = SHAR
     return found.join(every, "movement", "right").select(
         "movement", F.coalesce("n_customers", F.lit(0)).alias("n_customers"),
         F.coalesce("amount", F.lit(0)).cast("decimal(18,2)").alias("amount"))
+
+
+def expected_months(curve: DataFrame, stays: DataFrame, months: int = 12) -> DataFrame:
+    """How many of the next ``months`` a customer is expected to stay, per contract and tenure in ``stays``.
+
+    ``curve`` is a :func:`retention_curve`. Both inputs have at most one row per contract and
+    month of tenure. The result is null where the curve knows nothing or nobody stayed.
+    """
+    steps = curve.groupBy("contract").agg(F.array_sort(F.collect_list(F.struct("tenure", "survival"))).alias("steps"))
+
+    def survival(tenure: Column) -> Column:
+        reached = F.filter("steps", lambda step: step.tenure <= tenure)
+        return F.coalesce(F.try_element_at(reached, F.lit(-1)).survival, F.lit(1.0))
+
+    ahead = F.aggregate(F.sequence(F.lit(1), F.lit(months)), F.lit(0.0),
+                        lambda total, month: total + survival(F.col("tenure") + month))
+    return stays.join(steps, "contract").select("contract", "tenure", F.when(
+        F.col("tenure").isNotNull(), F.try_divide(ahead, survival(F.col("tenure")))).alias("expected_months"))

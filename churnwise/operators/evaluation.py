@@ -15,7 +15,8 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.columns import is_labelled
+from churnwise.functions.columns import is_labelled, rate
+from churnwise.operators.describe import long_values
 from churnwise.operators.ordering import exact_quantiles, running_sums
 from churnwise.schema import LABEL, NEGATIVE, POSITIVE
 from churnwise.session import collect_bounded, small_frame
@@ -228,3 +229,17 @@ def score_drift(expected: DataFrame, actual: DataFrame, score: str = "score",
         [(*r, psi) for r in out],
         "bin int, lower double, upper double, n_expected bigint, n_actual bigint, "
         "expected_share double, actual_share double, psi double")
+
+
+def group_error_rates(scored: DataFrame, columns: list[str], label: str = LABEL, score: str = "churn_risk_score",
+                      predicted: str = "predicted_churn") -> DataFrame:
+    """How often each group is flagged: of all its rows, of its churners and of those who stayed."""
+    groups = long_values(scored, columns, keep=[label, score, predicted]).groupBy("column_name", "value")
+    churned, stayed, flagged = F.col(label) == POSITIVE, F.col(label) == NEGATIVE, F.col(predicted) == POSITIVE
+    return groups.agg(
+        F.count("*").alias("n_rows"), F.count_if(churned).alias("n_churned"),
+        rate(F.count_if(churned), F.count("*"), 100.0).alias("churn_rate_pct"),
+        rate(F.count_if(flagged), F.count("*"), 100.0).alias("flagged_pct"),
+        rate(F.count_if(flagged & churned), F.count_if(churned), 100.0).alias("recall_pct"),
+        rate(F.count_if(flagged & stayed), F.count_if(stayed), 100.0).alias("false_alarm_pct"),
+        F.avg(score).alias("mean_score"))

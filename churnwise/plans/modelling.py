@@ -24,7 +24,7 @@ from churnwise.functions.columns import label_value
 from churnwise.operators import campaign, encoding, ensembles, evaluation, features as feat, models, sampling
 from churnwise.plans import tables
 from churnwise.plans.customer_view import MODEL_FRAME_SQL
-from churnwise.schema import FEATURE_NAMES, FEATURE_SCHEMA, ID, LABEL
+from churnwise.schema import DEMOGRAPHIC, FEATURE_NAMES, FEATURE_SCHEMA, ID, LABEL
 from churnwise.session import work_path
 from churnwise.sources.sinks import (data_files, latest_version, mark_complete, new_version_path,
                                      read_csv_declared, write_csv_replace, write_version)
@@ -321,14 +321,23 @@ def holdout_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_curve(score_holdout(spark, data_dir), score="probability")
 
 
-def scored_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout customers with features, score and class, written as headed CSV."""
-    s = store(spark, data_dir)
+def scored_holdout(s: ModelStore) -> DataFrame:
+    """Holdout customers with features, score and class."""
     rows = s.holdout().select(*FEATURE_NAMES)
     design = F.array(*encoding.design_columns(s.levels()))
     scored = ensembles.with_probability(rows.withColumn("features", design), s.trees("boosted")).drop("features")
-    out = evaluation.classify(scored.withColumnRenamed("probability_yes", "churn_risk_score"),
-                              "churn_risk_score", name="predicted_churn")
+    return evaluation.classify(scored.withColumnRenamed("probability_yes", "churn_risk_score"),
+                               "churn_risk_score", name="predicted_churn")
+
+
+def group_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the final model flags or misses some groups of people more than others."""
+    return evaluation.group_error_rates(scored_holdout(store(spark, data_dir)), DEMOGRAPHIC)
+
+
+def scored_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored holdout customers, written as headed CSV."""
+    out = scored_holdout(store(spark, data_dir))
     path = work_path(spark, "exports", "scored_roster")
     write_csv_replace(out, path)
     schema = T.StructType(FEATURE_SCHEMA.fields + [

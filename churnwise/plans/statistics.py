@@ -10,7 +10,9 @@ from churnwise.operators import describe, inference
 from churnwise.plans import tables
 from churnwise.plans.customer_view import FEATURES_SQL
 from churnwise.schema import POSITIVE, SCREENED
-from churnwise.session import small_frame
+from churnwise.session import collect_bounded, small_frame
+
+MAX_STAYS = 100_000
 
 
 def churn_rate_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +90,18 @@ def mrr_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.revenue_bridge(stayed, tables.active(spark, data_dir))
 
 
+def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue that each active customer is expected to bring over the next twelve months."""
+    rows = tables.active(spark, data_dir).select(
+        F.col("customerID").alias("customer_id"), F.col("Contract").alias("contract"), "tenure",
+        F.col("MonthlyCharges").alias("monthly_charges"))
+    months = describe.expected_months(retention_curve(spark, data_dir), rows.select("contract", "tenure").distinct())
+    # One row per contract and month of tenure, collected with a bound so that the broadcast is small.
+    months = small_frame(spark, collect_bounded(months, MAX_STAYS, "contracts x tenures"), months.schema)
+    return rows.join(F.broadcast(months), ["contract", "tenure"], "left").select(
+        *rows.columns, "expected_months", (F.col("monthly_charges") * F.col("expected_months")).alias("expected_revenue"))
+
+
 # Report figures in their order, and how each is written.
 FINDINGS = {
     "month_to_month_churn": lambda value: format_figure(value, 1, after="%"),

@@ -67,6 +67,7 @@ CATEGORICAL = [
     RENAMES[n] for n, t in RAW_COLUMNS
     if isinstance(t, T.StringType) and n not in ("customerID", "TotalCharges", "Churn")
 ]
+DEMOGRAPHIC = ["gender", "senior_citizen", "partner", "dependents"]
 # Columns screened for churn drivers: the text predictors plus the senior flag.
 SCREENED = CATEGORICAL[:1] + ["senior_citizen"] + CATEGORICAL[1:]
 # Numeric predictors, in design order.

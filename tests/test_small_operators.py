@@ -212,3 +212,31 @@ def test_report_findings_follow_their_jobs(spark, tiny_dir):
     assert values["potential_mrr"] == revenue["Total Potential MRR"]
     assert values["mean_charge_churned"] == statistics.welch_t_test(spark, tiny_dir).first()["mean_yes"]
     assert all(r["text"] for r in found)
+
+
+def test_expected_months_follow_the_curve(spark):
+    from churnwise.operators.describe import expected_months
+    curve = spark.createDataFrame([("a", 1, 0.8), ("a", 4, 0.4), ("a", 9, 0.0)], "contract string, tenure int, survival double")
+    stays = spark.createDataFrame([("a", 0), ("a", 3), ("a", 9), ("a", None), ("b", 2), (None, 1)], "contract string, tenure int")
+    found = {r["tenure"]: r["expected_months"] for r in expected_months(curve, stays).collect()}
+    # From 0: three months at 0.8 and five at 0.4. From 3: five months at half the share.
+    assert found == {0: pytest.approx(4.4), 3: pytest.approx(2.5), 9: None, None: None}
+
+
+def test_group_error_rates_without_anyone_to_count(spark):
+    from churnwise.operators.evaluation import group_error_rates
+    rows = [("f", "Yes", 0.9, "Yes"), ("f", "Yes", 0.2, "No"), ("f", "No", 0.7, "Yes"), ("f", "No", 0.2, "No"), ("m", "No", 0.1, "No")]
+    scored = spark.createDataFrame(rows, "gender string, churn string, churn_risk_score double, predicted_churn string")
+    assert sorted(map(tuple, group_error_rates(scored, ["gender"]).collect())) == [
+        ("gender", "f", 4, 2, 50.0, 50.0, 50.0, 50.0, 0.5), ("gender", "m", 1, 0, 0.0, 0.0, None, 0.0, 0.1)]
+
+
+def test_outcomes_keep_upper_limits_in_their_band(spark):
+    from churnwise.operators.campaign import outcomes_by_band
+    rows = [(0.8, 10.0, True), (0.81, 7.5, False), (0.3, None, True), (None, 2.5, True)]
+    found = outcomes_by_band(spark.createDataFrame(rows, "churn_risk_score double, monthly_charges double, `left` boolean"))
+    found = {r["band"]: (r["n_customers"], r["n_left"], r["left_pct"], r["mean_score"], float(r["revenue_left"]))
+             for r in found.collect()}
+    assert found == {"above 0.80": (1, 0, 0.0, 0.81, 0.0), "above 0.55": (1, 1, 100.0, 0.8, 10.0),
+                     "above 0.30": (0, 0, None, None, 0.0), "up to 0.30": (1, 1, 100.0, 0.3, 0.0),
+                     "unscored": (1, 1, 100.0, None, 2.5)}
