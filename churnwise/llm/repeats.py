@@ -1,14 +1,15 @@
 """Removal of passages that an earlier document already holds, by byte-exact suffix order.
 
-Equal strings of 50 bytes contain the same anchor: their smallest hash of 20 bytes. Only
-anchors that several texts share can stand in a repeat, so just the snippets around
-these are brought together, by anchor, and put in suffix order. Suffixes that share 50
+Equal strings of 50 bytes contain the same anchor: their smallest hash of 20 bytes. The
+bytes that the strings of one anchor cover are a snippet. Snippets that are equal are
+merged: all but those of the smallest id go. Where an anchor stands in different
+snippets, one of each is put in suffix order with the others. Suffixes that share 50
 bytes with their neighbours are equal strings; all but those of the smallest id go.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,32 +21,46 @@ from churnwise.llm.suffix_order import sorted_suffixes
 
 WINDOW, GRAM = 50, 20
 STARTS = WINDOW - GRAM + 1
-SEGMENT = 1 << 23
-SNIPPETS_AT_ONCE = 20_000
+SEGMENT = 1 << 21
+ROWS_AT_ONCE = 500_000
+SNIPPETS_AT_ONCE = 4_000
 SNIPPETS_PER_ANCHOR = 4096
-SHARES = 256                # tasks that the rows of one common string can be dealt to
 NO_ID = (1 << 63) - 1
+BASE = 0x9E3779B97F4A7C15
 _random = np.random.default_rng(20240102)
 _BYTE_VALUE = _random.integers(1, 1 << 63, 256, np.uint64)
 
+# A run of starts of 50-byte strings in one text. A negative count marks runs that are to go.
+STRINGS = ["anchor", "snippet", "owner", "text_key", "first", "count"]
+STRINGS_DDL = ", ".join(f"{name} long" for name in STRINGS)
+RUNS_DDL = "owner long, text_key long, first long, count long"
 
-def gram_hashes(raw: np.ndarray) -> np.ndarray:
-    """A hash of each run of 20 bytes, built from those of 1, 2, 4, 8 and 16."""
-    base, hashes = 0x9E3779B97F4A7C15, {1: _BYTE_VALUE[raw]}
-    for size in (1, 2, 4, 8):
-        shift = np.uint64(pow(base, size, 1 << 64))
-        hashes[2 * size] = hashes[size][:-size] * shift + hashes[size][size:]
-    found = hashes[16][:-4] * np.uint64(pow(base, 4, 1 << 64)) + hashes[4][16:]
-    found ^= found >> np.uint64(31)
-    found *= np.uint64(0xD6E8FEB86659FD93)
-    return found ^ (found >> np.uint64(32))
 
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes whose bits all depend on each other."""
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
 
-def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of 50-byte strings with one anchor: its hash, the first start and the number of starts."""
+
+def string_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each run of 20 bytes and of each run of 50, built from shorter ones."""
+    hashes = {1: _BYTE_VALUE[raw]}
+
+    def join(left: int, right: int) -> None:
+        count = max(0, len(raw) - left - right + 1)
+        shift = np.uint64(pow(BASE, right, 1 << 64))
+        hashes[left + right] = hashes[left][:count] * shift + hashes[right][left:left + count]
+
+    for left, right in ((1, 1), (2, 2), (4, 4), (8, 8), (16, 4), (16, 16), (32, 16), (48, 2)):
+        join(left, right)
+    return mixed(hashes[GRAM]), mixed(hashes[WINDOW])
+
+
+def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of 50-byte strings with one anchor: hashes of anchor and snippet, first start, number of starts."""
     found = []
     for at in range(0, max(0, len(raw) - WINDOW + 1), SEGMENT):
-        hashes = gram_hashes(raw[at:at + SEGMENT + WINDOW - 1])
+        hashes, strings = string_hashes(raw[at:at + SEGMENT + WINDOW - 1])
         # The low bits hold the place, so that equal hashes yield the leftmost.
         least = (hashes & ~np.uint64(2 * SEGMENT - 1)) | np.arange(len(hashes), dtype=np.uint64)
         for size in (1, 2, 4, 8):
@@ -53,126 +68,172 @@ def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least = np.minimum(least[:-(STARTS - 16)], least[STARTS - 16:])
         first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         place = (least[first] & np.uint64(2 * SEGMENT - 1)).astype(np.int64)
-        found.append((hashes[place].view(np.int64), first + at, np.diff(np.append(first, len(least)))))
-    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 3
+        count = np.diff(np.append(first, len(least)))
+        # The first and the last string cover the whole snippet.
+        snippet = mixed(strings[first] * np.uint64(BASE) + strings[first + count - 1] + count.astype(np.uint64))
+        found.append((hashes[place].view(np.int64), snippet.view(np.int64), first + at, count))
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 4
+
+
+def merge_in_task(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+    """Rows of STRINGS, where those that a smaller owner in the same task also has are marked and joined."""
+    rows = [np.concatenate(parts) for parts in zip(*held)]
+    anchor, snippet, owner, text_key, first, count = rows
+    order = np.lexsort((owner, snippet))
+    opens = np.diff(snippet[order], prepend=~snippet[order[:1]]) != 0
+    gone = np.zeros(len(order), bool)
+    gone[order] = owner[order] > owner[order][opens][np.cumsum(opens) - 1]
+    rest, rows = [column[~gone] for column in rows], [column[gone] for column in rows]
+    if gone.any():
+        anchor, snippet, owner, text_key, first, count = rows
+        opens = np.ones(len(first), bool)
+        opens[1:] = (first[1:] != first[:-1] + count[:-1]) | (text_key[1:] != text_key[:-1]) | (owner[1:] != owner[:-1])
+        starts = np.flatnonzero(opens)
+        rows = [column[starts] for column in rows[:5]] + [-np.add.reduceat(count, starts)]
+    return pa.record_batch([np.concatenate(parts) for parts in zip(rest, rows)], names=STRINGS)
 
 
 def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text_key, text) to (anchor, text_key, place); place holds the first start and count - 1."""
+    """(owner, text_key, text) to the runs of strings with one anchor."""
+    held, size = [], 0
     for batch in batches:
-        held, size = [], 0
-        for key, text in zip(batch["text_key"].to_pylist(), batch["text"]):
-            found, first, count = anchors(np.frombuffer((text.as_py() or "").encode("utf-8", "surrogatepass"), np.uint8))
-            held.append((found, np.full(len(found), key), first << 5 | count - 1))
-            size += len(found)
-            if size > 500_000:
-                yield pa.record_batch(list(map(np.concatenate, zip(*held))), names=["anchor", "text_key", "place"])
+        for owner, key, text in zip(batch["owner"].to_pylist(), batch["text_key"].to_pylist(), batch["text"]):
+            raw = np.frombuffer((text.as_py() or "").encode("utf-8", "surrogatepass"), np.uint8)
+            anchor, snippet, first, count = anchors(raw)
+            held.append([anchor, snippet, np.full(len(first), owner), np.full(len(first), key), first, count])
+            size += len(first)
+            if size > ROWS_AT_ONCE:
+                yield merge_in_task(held)
                 held, size = [], 0
-        if held:
-            yield pa.record_batch(list(map(np.concatenate, zip(*held))), names=["anchor", "text_key", "place"])
+    if size:
+        yield merge_in_task(held)
 
 
-def shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of anchors that several texts have, from rows sorted by anchor and text."""
-    waiting = tuple(np.zeros(0, np.int64) for _ in range(3))
-    known = None                      # the last anchor, once two of its texts were seen
+def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge equal snippets of rows sorted by anchor, snippet and owner.
+
+    Rows that a smaller owner also has are marked. Of the others, only those whose anchor
+    stands in several snippets are passed on. No group is held, whatever its size.
+    """
+    held, told, known = [np.zeros(0, np.int64)] * len(STRINGS), 0, None
     for batch in batches:
-        rows = tuple(np.concatenate([old, new.to_numpy()]) for old, new in zip(waiting, batch.columns))
-        anchor, text = rows[:2]
+        new = [column.to_numpy() for column in batch.columns]
+        marked = new[-1] < 0
+        yield pa.record_batch([column[marked] for column in new], names=STRINGS)
+        rows = [np.concatenate([old, column[~marked]]) for old, column in zip(held, new)]
+        anchor, snippet, owner = rows[:3]
         if not len(anchor):
             continue
-        first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-        last = np.append(first[1:], len(anchor)) - 1
-        is_shared = (text[first] != text[last]) | (anchor[first] == known if known is not None else False)
-        keep = np.repeat(is_shared, last - first + 1)
-        known = int(anchor[-1]) if is_shared[-1] else None
-        waiting = tuple(column[len(anchor) if is_shared[-1] else first[-1]:] for column in rows)
-        yield pa.record_batch([column[keep] for column in rows], names=["anchor", "text_key", "place"])
+        opens_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+        opens = opens_anchor | np.concatenate([[True], snippet[1:] != snippet[:-1]])
+        gone = owner > owner[opens][np.cumsum(opens) - 1]
+        group = np.cumsum(opens_anchor) - 1
+        several = (np.bincount(group, opens) > 1)[group]
+        if known is not None:
+            several |= anchor == known
+        out = gone | several
+        out[:told] = False
+        yield pa.record_batch([column[out] for column in rows[:-1]] + [np.where(gone, -rows[-1], rows[-1])[out]],
+                              names=STRINGS)
+        # The last snippet may go on in the next batch, and so may its anchor.
+        last = int(np.flatnonzero(opens)[-1])
+        known, told = (int(anchor[-1]), 1) if several[-1] else (None, 0)
+        keep = [last] if told else last + np.flatnonzero(~gone[last:])
+        held = [column[keep] for column in rows]
+
+
+def merged(rows: DataFrame) -> DataFrame:
+    """Rows of STRINGS with equal snippets merged over all tasks."""
+    return (rows.repartition("anchor").sortWithinPartitions("anchor", "snippet", "owner")
+            .mapInArrow(merge_sorted, STRINGS_DDL))
+
+
+def cut(batch: pa.RecordBatch) -> tuple[list[np.ndarray], list[bytes]]:
+    """Anchor, owner, text_key, first and count of each hit, and its snippet."""
+    rows, snippets = [], []
+    for key, owner, text, hits in zip(*(batch[c] for c in ("text_key", "owner", "text", "hits"))):
+        raw = text.as_py().encode("utf-8", "surrogatepass")
+        anchor, first, count = (hits.values.field(name).to_numpy() for name in ("anchor", "first", "count"))
+        rows.append([anchor, np.full(len(first), owner.as_py()), np.full(len(first), key.as_py()), first, count])
+        snippets += [raw[a:b] for a, b in zip(first.tolist(), (first + count + WINDOW - 1).tolist())]
+    return [np.concatenate(parts) for parts in zip(*rows)], snippets
 
 
 def cut_snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes that the strings of each shared anchor cover."""
+    """The bytes that the strings of each hit cover."""
+    for batch in batches:
+        if batch.num_rows:
+            (anchor, owner, text_key, first, _), snippets = cut(batch)
+            yield pa.record_batch([anchor, owner, text_key, first, pa.array(snippets, pa.binary())],
+                                  names=["anchor", "owner", "text_key", "first", "snippet"])
+
+
+def cut_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each 50-byte string of each hit, as an anchor of its own."""
     for batch in batches:
-        rows = []
-        for key, owner, text, hits in zip(*(batch[c] for c in ("text_key", "owner", "text", "hits"))):
-            raw, key, owner = text.as_py().encode("utf-8", "surrogatepass"), key.as_py(), owner.as_py()
-            for hit in hits.as_py():
-                first, count = hit["place"] >> 5, (hit["place"] & 31) + 1
-                rows.append((hit["anchor"], key, owner, first, raw[first:first + count + WINDOW - 1]))
-        yield pa.record_batch([pa.array(c, kind) for c, kind in zip(
-            list(zip(*rows)) or [()] * 5, [pa.int64()] * 4 + [pa.binary()])],
-            names=["anchor", "text_key", "owner", "first", "snippet"])
+        if batch.num_rows:
+            (_, owner, text_key, first, count), snippets = cut(batch)
+            _, hashes = string_hashes(np.frombuffer(b"".join(snippets), np.uint8))
+            within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            size = count + WINDOW - 1
+            string = hashes[np.repeat(np.cumsum(size) - size, count) + within].view(np.int64)
+            yield merge_in_task([[string, string, np.repeat(owner, count), np.repeat(text_key, count),
+                                  np.repeat(first, count) + within, np.ones(len(string), np.int64)]])
 
 
-def least_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each snippet, runs of starts whose string has a smaller owner elsewhere.
+def repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of strings that a smaller owner also has, by suffix order of the snippets.
 
     Rows come sorted by ``anchor``; those of one anchor are compared together.
     """
     def compare(rows: pa.Table) -> pa.RecordBatch:
         snippets = rows["snippet"].to_pylist()
         string, length, common = sorted_suffixes(snippets)
-        whole = length >= WINDOW
         group = np.cumsum(common < WINDOW) - 1
-        owner = rows["owner"].to_numpy()[string]
-        least = np.minimum.reduceat(owner, np.flatnonzero(np.diff(group, prepend=-1)))[group]
+        owner = rows["owner"].to_numpy()
+        least = np.minimum.reduceat(owner[string], np.flatnonzero(np.diff(group, prepend=-1)))[group]
         start = np.array([len(s) for s in snippets])[string] - length
-        found = np.flatnonzero(whole & (least < rows["last_owner"].to_numpy()[string]))
+        found = np.flatnonzero((length >= WINDOW) & (least < owner[string]))
         found = found[np.lexsort((start[found], string[found]))]
-        string, start, least = string[found], start[found], least[found]
+        string, start = string[found], start[found]
         opens = np.ones(len(found), bool)
-        opens[1:] = (string[1:] != string[:-1]) | (least[1:] != least[:-1]) | (start[1:] != start[:-1] + 1)
+        opens[1:] = (string[1:] != string[:-1]) | (start[1:] != start[:-1] + 1)
         first = np.flatnonzero(opens)
-        last = np.append(first[1:], len(found))[:len(first)] - 1
-        take = lambda name: rows[name].to_numpy()[string[first]]
-        return pa.record_batch([take("anchor"), take("snippet_key"), start[first], start[last], least[first]],
-                               names=["anchor", "snippet_key", "from", "to", "least"])
+        row = string[first]
+        return pa.record_batch([owner[row], rows["text_key"].to_numpy()[row], rows["first"].to_numpy()[row] + start[first],
+                                np.diff(np.append(first, len(found)))], names=["owner", "text_key", "first", "count"])
 
     held, size = [], 0
     for batch in batches:
         anchor = batch["anchor"].to_numpy()
         # The last anchor of a batch may go on in the next one.
-        cut = int(np.flatnonzero(anchor != anchor[-1:]).max(initial=-1)) + 1
-        if size + cut >= SNIPPETS_AT_ONCE and cut:
-            yield compare(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-            held, size, batch = [], 0, batch.slice(cut)
-        held.append(batch)
-        size += batch.num_rows
+        ends = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
+        if held and len(anchor) and anchor[0] != held[-1]["anchor"][-1].as_py():
+            ends = np.append(0, ends)
+        at = 0
+        for end in ends.tolist():
+            if size + end - at >= SNIPPETS_AT_ONCE:
+                yield compare(pa.Table.from_batches([*held, batch.slice(at, end - at)]))
+                held, size, at = [], 0, end
+        if at < batch.num_rows:
+            held.append(batch.slice(at))
+            size += batch.num_rows - at
     if size:
         yield compare(pa.Table.from_batches(held))
 
 
-def least_owners_by_string(snippets: DataFrame) -> DataFrame:
-    """What ``least_owners`` finds, for anchors in very many surroundings.
-
-    Each 50-byte string is merged before its smallest owner goes back to the snippets, so
-    one that most texts hold fills no task.
-    """
-    strings = snippets.withColumn("at", F.explode(F.sequence(F.lit(0), F.octet_length("snippet") - WINDOW))).select(
-        "anchor", "snippet_key", "owner", "last_owner", F.col("at").cast("long").alias("at"),
-        F.substring("snippet", F.col("at") + 1, F.lit(WINDOW)).alias("string"),
-        F.pmod("snippet_key", F.lit(SHARES)).alias("share"))
-    shares = strings.groupBy("string", "share").agg(F.min("owner").alias("owner"), F.max("last_owner").alias("last"))
-    least = (shares.groupBy("string").agg(F.min("owner").alias("least"), F.max("last").alias("last"))
-             .where("least < last").select("string", "least"))
-    return (strings.join(shares.select("string", "share").join(least, "string"), ["string", "share"])
-            .where("least < last_owner")
-            .select("anchor", "snippet_key", F.col("at").alias("from"), F.col("at").alias("to"), "least"))
-
-
 def keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row with its remaining bytes and the runs that were removed."""
     for batch in batches:
         rows = batch["row"]
         kept, removed = [], []
-        for text, spans, copied in zip(rows.field("text"), batch["spans"], batch["copied"]):
+        for text, runs in zip(rows.field("text"), batch["runs"]):
             raw = np.frombuffer((text.as_py() or "").encode("utf-8", "surrogatepass"), np.uint8)
             change = np.zeros(len(raw) + 1, np.int32)
-            if copied.as_py() and len(raw) >= WINDOW:
-                change[0] = 1
-            for span in spans.as_py() or ():
-                change[span["from"]] += 1
-                change[span["to"]] -= 1
+            if runs.is_valid:
+                first, count = (runs.values.field(name).to_numpy() for name in ("first", "count"))
+                np.add.at(change, first, 1)
+                np.add.at(change, first + count + WINDOW - 1, -1)
             gone = np.cumsum(change[:-1]) > 0
             edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))).tolist()
             kept.append(raw[~gone].tobytes())
@@ -188,49 +249,35 @@ def remove_repeats(documents: DataFrame, folder: str) -> DataFrame:
     A byte goes if a 50-byte string over it also starts in a document with a smaller id.
     All strings are judged on the texts as given. Null texts are empty, rows that share
     an id never clear each other, and rows without an id count as the last ones. Other
-    columns stay, except that kept and removed are replaced. Anchors shared by several
-    texts and the snippets around them are written under ``folder``.
+    columns stay, except that kept and removed are replaced. Strings that several texts
+    may share are written under ``folder``.
     """
-    spark = documents.sparkSession
+    spark, keys = documents.sparkSession, ["text_key", "owner"]
     keyed = documents.drop("kept", "removed").select(F.struct("*").alias("row")).select(
         "row", F.xxhash64(F.coalesce("row.text", F.lit(""))).alias("text_key"),
         F.coalesce(F.col("row.doc_id").cast("long"), F.lit(NO_ID)).alias("owner"))
-    (keyed.select("text_key", F.col("row.text").alias("text"))
-     .mapInArrow(anchor_rows, "anchor long, text_key long, place long")
-     .repartition("anchor").sortWithinPartitions("anchor", "text_key")
-     .mapInArrow(shared_rows, "anchor long, text_key long, place long")
-     .write.parquet(f"{folder}/anchors"))
-    hits = (spark.read.parquet(f"{folder}/anchors").groupBy("text_key")
-            .agg(F.collect_set(F.struct("anchor", "place")).alias("hits")))
-
-    # Texts are dealt out once; every join below reuses that exchange.
-    dealt, keys = keyed.repartition("text_key", "owner"), ["text_key", "owner"]
-    firsts = keyed.groupBy("text_key").agg(F.min("owner").alias("owner"))
-    found = (dealt.join(hits.join(firsts, "text_key"), keys)
-             .select(*keys, F.col("row.text").alias("text"), "hits")
-             .mapInArrow(cut_snippets, "anchor long, text_key long, owner long, first long, snippet binary")
-             .withColumn("snippet_key", F.xxhash64("snippet")))
-    (found.groupBy("anchor", "snippet_key").agg(
-        F.first("snippet").alias("snippet"), F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-     .write.parquet(f"{folder}/snippets"))
-    snippets = spark.read.parquet(f"{folder}/snippets")
-    # At most one anchor for every 4,096 snippets, so these few are broadcast.
-    many = F.broadcast(snippets.groupBy("anchor").count().where(F.col("count") > SNIPPETS_PER_ANCHOR).select("anchor"))
-    repeats = (snippets.join(many, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(least_owners, "anchor long, snippet_key long, from long, to long, least long")
-               .unionByName(least_owners_by_string(snippets.join(many, "anchor", "left_semi"))))
-    spans = (found.drop("snippet").join(repeats, ["anchor", "snippet_key"]).where("least < owner")
-             .groupBy(*keys).agg(F.collect_set(F.struct(
-                 (F.col("first") + F.col("from")).alias("from"),
-                 (F.col("first") + F.col("to") + WINDOW).alias("to"))).alias("spans")))
-    copies = (keyed.select(*keys).join(firsts.withColumnRenamed("owner", "first_owner"), "text_key")
-              .where("owner > first_owner").select(*keys).distinct())
-    marks = (spans.withColumn("copied", F.lit(False))
-             .unionByName(copies.withColumn("copied", F.lit(True)), allowMissingColumns=True))
-    marked = dealt.join(marks, keys, "left").select("row", "spans", F.coalesce("copied", F.lit(False)).alias("copied"))
+    merged(keyed.select(*keys, F.col("row.text").alias("text")).mapInArrow(anchor_rows, STRINGS_DDL)).write.parquet(
+        f"{folder}/strings")
+    strings = spark.read.parquet(f"{folder}/strings")
+    marked, apart = strings.where("count < 0"), strings.where("count > 0")
+
+    def cut_out(hits: DataFrame, function: Callable, schema: str) -> DataFrame:
+        hits = hits.groupBy(*keys).agg(F.collect_list(F.struct("anchor", "first", "count")).alias("hits"))
+        texts = keyed.select(*keys, F.col("row.text").alias("text")).dropDuplicates(keys)
+        return texts.join(hits, keys).select(*keys, "text", "hits").mapInArrow(function, schema)
+
+    # An anchor in very many surroundings is split into its strings, which lie in different tasks.
+    busy = apart.groupBy("anchor").count().where(F.col("count") > SNIPPETS_PER_ANCHOR).select("anchor")
+    ordered = (cut_out(apart.join(busy, "anchor", "left_anti"), cut_snippets,
+                       "anchor long, owner long, text_key long, first long, snippet binary")
+               .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated_strings, RUNS_DDL))
+    split = merged(cut_out(apart.join(busy, "anchor", "left_semi"), cut_strings, STRINGS_DDL)).where("count < 0")
+    runs = (marked.unionByName(split).withColumn("count", -F.col("count")).select("owner", "text_key", "first", "count")
+            .unionByName(ordered).groupBy(*keys).agg(F.collect_list(F.struct("first", "count")).alias("runs")))
     result = StructType([keyed.schema["row"], *StructType.fromDDL(
         "kept binary, removed array<struct<start: bigint, length: bigint>>")])
-    return marked.mapInArrow(keep_rest, result).select("row.*", "kept", "removed")
+    return keyed.join(runs, keys, "left").select("row", "runs").mapInArrow(keep_rest, result).select(
+        "row.*", "kept", "removed")
 
 
 def remaining_text(kept: str = "kept", removed: str = "removed") -> Column:

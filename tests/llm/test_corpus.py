@@ -142,7 +142,7 @@ def test_repeats_match_brute_force(rows, nothing, folder, monkeypatch, per_ancho
 
 def test_a_passage_in_many_surroundings_fills_no_task(spark, folder, monkeypatch):
     monkeypatch.setattr(repeats, "SNIPPETS_PER_ANCHOR", 8)
-    compare = repeats.least_owners
+    compare = repeats.repeated_strings
 
     def bounded(batches):
         for batch in batches:
@@ -152,7 +152,7 @@ def test_a_passage_in_many_surroundings_fills_no_task(spark, folder, monkeypatch
             assert most <= 8
             yield from compare(iter([batch]))
 
-    monkeypatch.setattr(repeats, "least_owners", bounded)
+    monkeypatch.setattr(repeats, "repeated_strings", bounded)
     draw = random.Random(4)
     # Made-up texts that hold one passage between words of their own and a sign that no other has.
     own = lambda: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(9))
