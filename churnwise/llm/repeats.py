@@ -17,15 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnwise.llm.suffix_order import sorted_suffixes
+from churnwise.llm.suffix_order import sorted_suffixes, symbols_of
 
 WINDOW, GRAM = 50, 20
 STARTS = WINDOW - GRAM + 1
 SEGMENT = 1 << 21
 ROWS_AT_ONCE = 500_000
-SNIPPETS_AT_ONCE = 4_000
+SYMBOL = 5                  # bytes that the suffix order takes at once; divides WINDOW
+SNIPPETS_AT_ONCE = 500
 SNIPPETS_PER_ANCHOR = 4096
 NO_ID = (1 << 63) - 1
+SHORT = -1 << 16            # hashes of 48 bits, whose zeros take no room in a shuffle
 BASE = 0x9E3779B97F4A7C15
 _random = np.random.default_rng(20240102)
 _BYTE_VALUE = _random.integers(1, 1 << 63, 256, np.uint64)
@@ -71,7 +73,7 @@ def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         count = np.diff(np.append(first, len(least)))
         # The first and the last string cover the whole snippet.
         snippet = mixed(strings[first] * np.uint64(BASE) + strings[first + count - 1] + count.astype(np.uint64))
-        found.append((hashes[place].view(np.int64), snippet.view(np.int64), first + at, count))
+        found.append((hashes[place].view(np.int64) & SHORT, snippet.view(np.int64), first + at, count))
     return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 4
 
 
@@ -188,12 +190,13 @@ def repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """
     def compare(rows: pa.Table) -> pa.RecordBatch:
         snippets = rows["snippet"].to_pylist()
-        string, length, common = sorted_suffixes(snippets)
-        group = np.cumsum(common < WINDOW) - 1
+        symbols, lengths = symbols_of(snippets, SYMBOL)
+        part, length, common = sorted_suffixes(symbols, lengths)
+        string, start = part // SYMBOL, part % SYMBOL + SYMBOL * (lengths[part] - length)
+        group = np.cumsum(common < WINDOW // SYMBOL) - 1
         owner = rows["owner"].to_numpy()
         least = np.minimum.reduceat(owner[string], np.flatnonzero(np.diff(group, prepend=-1)))[group]
-        start = np.array([len(s) for s in snippets])[string] - length
-        found = np.flatnonzero((length >= WINDOW) & (least < owner[string]))
+        found = np.flatnonzero((length >= WINDOW // SYMBOL) & (least < owner[string]))
         found = found[np.lexsort((start[found], string[found]))]
         string, start = string[found], start[found]
         opens = np.ones(len(found), bool)
@@ -254,7 +257,7 @@ def remove_repeats(documents: DataFrame, folder: str) -> DataFrame:
     """
     spark, keys = documents.sparkSession, ["text_key", "owner"]
     keyed = documents.drop("kept", "removed").select(F.struct("*").alias("row")).select(
-        "row", F.xxhash64(F.coalesce("row.text", F.lit(""))).alias("text_key"),
+        "row", F.xxhash64(F.coalesce("row.text", F.lit(""))).bitwiseAND(F.lit(SHORT)).alias("text_key"),
         F.coalesce(F.col("row.doc_id").cast("long"), F.lit(NO_ID)).alias("owner"))
     merged(keyed.select(*keys, F.col("row.text").alias("text")).mapInArrow(anchor_rows, STRINGS_DDL)).write.parquet(
         f"{folder}/strings")

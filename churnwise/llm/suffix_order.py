@@ -3,18 +3,13 @@
 The collection's Burrows-Wheeler transform starts from the empty suffixes. Each round
 puts the next symbol to the left of every string's newest suffix, finds where the longer
 suffixes belong from symbol ranks alone, and inserts them. Common prefixes of neighbours
-follow from those of the suffixes they extend. Between rounds the columns lie in files
-that are read and written front to back.
+follow from those of the suffixes they extend.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 import numpy as np
 
-_COLUMNS = {"symbol": np.int16, "common": np.uint16, "string": np.int32, "length": np.uint16}
 ENDED = -1
 
 
@@ -28,26 +23,39 @@ def range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.
     return found
 
 
-def sorted_suffixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All suffixes in order: their string, their length, and the prefix shared with the one before."""
-    lengths = np.array([len(string) for string in strings])
-    rounds, count = int(lengths.max()), len(strings)
-    symbols = np.full((count, rounds), ENDED, np.int16)
-    symbols[np.arange(rounds) < lengths[:, None]] = np.frombuffer(b"".join(strings), np.uint8)
+def symbols_of(strings: list[bytes], width: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Strings as rows of symbols, each the rank of ``width`` bytes, and their numbers of symbols.
+
+    A string gives ``width`` rows, which begin at its first bytes, so that each place
+    starts a symbol in one of them.
+    """
+    sizes = np.array([len(string) for string in strings])
+    raw = np.frombuffer(b"".join(strings) + bytes(width), np.uint8).astype(np.int64)
+    codes = np.zeros(len(raw) - width + 1, np.int64)
+    for at in range(width):
+        codes = codes << 8 | raw[at:at + len(codes)]
+    phase = np.tile(np.arange(width), len(strings))
+    lengths = np.maximum(np.repeat(sizes, width) - phase, 0) // width
+    rounds = np.arange(lengths.max())
+    places = (np.repeat(np.cumsum(sizes) - sizes, width) + phase)[:, None] + width * rounds
+    is_held = rounds < lengths[:, None]
+    values, ranks = np.unique(codes[places[is_held]], return_inverse=True)
+    # Sorting is fastest for short integers.
+    symbols = np.full(is_held.shape, ENDED, np.int16 if len(values) < 1 << 15 else np.int32)
+    symbols[is_held] = ranks
+    return symbols, lengths
+
+
+def sorted_suffixes(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All suffixes in order: their row, their length, and the prefix shared with the one before."""
+    count = len(lengths)
     newest = np.arange(count)
-    columns = {"symbol": np.full(count, ENDED, np.int16), "common": np.zeros(count, np.uint16),
+    columns = {"symbol": np.full(count, ENDED, symbols.dtype), "common": np.zeros(count, np.uint16),
                "string": np.arange(count, dtype=np.int32), "length": np.zeros(count, np.uint16)}
-    with tempfile.TemporaryDirectory() as folder:
-        path = lambda name: os.path.join(folder, name)
-        for name, column in columns.items():
-            column.tofile(path(name))
-        for done in range(rounds):
-            columns = {name: np.fromfile(path(name), kind) for name, kind in _COLUMNS.items()}
-            active = np.flatnonzero(lengths > done)
-            columns["symbol"][newest[active]] = symbols[active, lengths[active] - done - 1]
-            columns, newest[active] = insert_round(columns, newest[active], active, done + 1, count)
-            for name, column in columns.items():
-                column.tofile(path(name))
+    for done in range(symbols.shape[1]):
+        active = np.flatnonzero(lengths > done)
+        columns["symbol"][newest[active]] = symbols[active, lengths[active] - done - 1]
+        columns, newest[active] = insert_round(columns, newest[active], active, done + 1, count)
     return tuple(columns[name][count:] for name in ("string", "length", "common"))
 
 

@@ -115,7 +115,7 @@ def test_suffix_order_matches_sorting():
     draw = random.Random(1)
     for _ in range(100):
         strings = [bytes(draw.choices(b"ab\0", k=draw.randint(1, 9))) for _ in range(draw.randint(1, 8))]
-        string, length, common = suffix_order.sorted_suffixes(strings)
+        string, length, common = suffix_order.sorted_suffixes(*suffix_order.symbols_of(strings))
         found = [strings[s][len(strings[s]) - n:] for s, n in zip(string, length)]
         assert found == sorted(text[at:] for text in strings for at in range(len(text)))
         assert common[1:].tolist() == [len(os.path.commonprefix(pair)) for pair in zip(found, found[1:])]
