@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import format_figure, format_p_value
-from churnwise.operators import describe, inference
+from churnwise.operators import describe, hotspots, inference
 from churnwise.plans import tables
 from churnwise.plans.customer_view import FEATURES_SQL
 from churnwise.schema import POSITIVE, SCREENED
@@ -23,6 +23,11 @@ def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.churn_rate_by_category(tables.features(spark, data_dir))
 
 
+def churn_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs and triples of customer attributes that churn more than each part of them."""
+    return hotspots.churn_hotspots(tables.features(spark, data_dir))
+
+
 def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.segment_shares(tables.features(spark, data_dir))
 
