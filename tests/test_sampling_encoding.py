@@ -1,8 +1,11 @@
 """Split, folds, levels and encodings against their SQL statements, plus laws."""
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.operators import sampling
 from churnwise.plans import modelling as md
 from oracle import check_job
 
@@ -28,3 +31,33 @@ def test_fold_sizes_balanced(spark, odd_dir):
     sizes = folds.groupBy("churn", "fold").count().groupBy("churn").agg(
         (F.max("count") - F.min("count")).alias("spread")).collect()
     assert all(r["spread"] <= 1 for r in sizes)
+
+
+def test_positions_hold_when_one_customer_number_crowds_a_range(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "CROWDED", 50)
+    # Made-up rows; a third of them share one customer number.
+    rows = [("shared" if n % 3 == 0 else str(n), n, "Yes" if n % 4 == 0 else "No") for n in range(900)]
+    frame = spark.createDataFrame(rows, "customer_id string, tenure int, churn string")
+
+    def ordered(rows, salt, churn):
+        key = lambda r: (hashlib.md5(f"{salt}:{r[0]}".encode()).hexdigest(), r[0], r[1])
+        return sorted((r for r in rows if r[2] == churn), key=key)
+
+    expected, folds = {}, {}
+    for churn in ("Yes", "No"):
+        own = ordered(rows, "42", churn)
+        train = own[:-(-7 * len(own) // 10)]
+        expected |= {r[1]: "train" if r in train else "holdout" for r in own}
+        folds |= {r[1]: place % 10 for place, r in enumerate(ordered(train, "fold:42", churn))}
+    split = sampling.stratified_split(frame)
+    assert {r["tenure"]: r["split"] for r in split.collect()} == expected
+    found = sampling.stratified_folds(split.where("split = 'train'").drop("split"))
+    assert {r["tenure"]: r["fold"] for r in found.collect()} == folds
+
+
+def test_ordinary_rows_are_placed_without_a_global_sort(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "positions", None)
+    frame = spark.range(5000).selectExpr("cast(id as string) customer_id", "if(id % 4 = 0, 'Yes', 'No') churn")
+    split = sampling.stratified_split(frame)
+    assert sorted(map(tuple, split.groupBy("churn", "split").count().collect())) == [
+        ("No", "holdout", 1125), ("No", "train", 2625), ("Yes", "holdout", 375), ("Yes", "train", 875)]
