@@ -73,6 +73,28 @@ def test_every_row_of_a_fold_is_scored(store):
     design.unpersist()
 
 
+def test_fold_metrics_equal_counting_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(models, "SCORED_AT_ONCE", 150)
+    # Made-up rows; whole numbers give many equal scores.
+    random = np.random.default_rng(5)
+    x = random.integers(0, 6, (600, 3)).astype(float)
+    y = (x.sum(axis=1) + random.normal(0, 3, 600) > 8).astype(float)
+    fold = np.arange(600) % 2
+    design = spark.createDataFrame([(a.tolist(), float(b), int(c)) for a, b, c in zip(x, y, fold)],
+                                   "features array<double>, label double, fold int")
+    trees = {f: ensembles.fit_boosted(x[fold != f], y[fold != f], 6, 2, 1) for f in (0, 1)}
+    settings = models.boosted_settings((2, 6), (2,))
+    found = models.score_folds(design, settings, {f: ensembles.TreeSums(t) for f, t in trees.items()}, slices=4)
+    assert len(found) == 4
+    for (_, params, f, *metrics), count in zip(found, (2, 2, 6, 6)):
+        own = trees[f][:count]
+        sums = own[0]["base"] + sum(ensembles.tree_values(tree, x[fold == f]) for tree in own)
+        score, label = 1 / (1 + np.exp(-sums)), y[fold == f] == 1
+        above = score[label][:, None] - score[~label][None, :]
+        expected = ((above > 0) + 0.5 * (above == 0)).mean(), (score[label] > 0.5).mean(), (score[~label] <= 0.5).mean()
+        assert params == f"trees={count},depth=2" and metrics == pytest.approx(expected)
+
+
 def test_probabilities_in_unit_interval(store):
     for family in models.FAMILIES:
         p = store.holdout_probabilities(family)
