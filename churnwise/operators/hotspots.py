@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.columns import is_positive, rate
 from churnwise.operators.describe import churn_rate_by_category
 from churnwise.schema import LABEL, SCREENED
-from churnwise.session import collect_bounded
+from churnwise.session import collect_bounded, shared_dir
 
 NONE = -1                       # stands for the attribute that a smaller combination lacks
 PARTS = ["first", "second", "third"]
@@ -44,12 +44,14 @@ def combination_counts(df: DataFrame, attributes: list[tuple[str, str]], columns
             .groupBy("held").agg(F.count("*").alias("n"), F.sum("churned").alias("churned")))
     most = len(columns)
     none = F.array(F.lit(NONE))
-    one = rows.select("n", "churned", "held", F.posexplode("held").alias("at", "first"))
-    one = one.select("n", "churned", "first", F.slice("held", F.col("at") + 2, most).alias("held"))
-    two = one.select("n", "churned", "first", "held", F.posexplode(F.concat(none, "held")).alias("at", "second"))
+    # The outer forms keep Spark from testing each list for emptiness before it is built, which would
+    # repeat the long expression behind "held" many times over in the plan.
+    one = rows.select("n", "churned", "held", F.posexplode_outer("held").alias("at", "first"))
+    one = one.where("first is not null").select("n", "churned", "first", F.slice("held", F.col("at") + 2, most).alias("held"))
+    two = one.select("n", "churned", "first", "held", F.posexplode_outer(F.concat(none, "held")).alias("at", "second"))
     # After "none" there is no third attribute.
     rest = F.slice("held", F.col("at") + 1, F.when(F.col("at") == 0, 0).otherwise(most))
-    three = two.select("n", "churned", "first", "second", F.explode(F.concat(none, rest)).alias("third"))
+    three = two.select("n", "churned", "first", "second", F.explode_outer(F.concat(none, rest)).alias("third"))
     return three.groupBy(*PARTS).agg(F.sum("n").alias("n_rows"), F.sum("churned").alias("n_churned"))
 
 
@@ -60,8 +62,10 @@ def churn_hotspots(df: DataFrame, columns: list[str] = SCREENED, min_share: floa
     ``excess_pct`` is the distance to the part that churns most.
     """
     total, attributes = common_attributes(df, columns, min_share)
+    shared_dir(df.sparkSession)
+    # Written once, as each combination is compared with others.
     counts = (combination_counts(df, attributes, columns).where(F.col("n_rows") >= min_share * total)
-              .withColumn("churn_rate_pct", rate(F.col("n_churned"), F.col("n_rows"), 100.0)))
+              .withColumn("churn_rate_pct", rate(F.col("n_churned"), F.col("n_rows"), 100.0)).checkpoint())
     a, b, c, none = *map(F.col, PARTS), F.lit(NONE)
     part = lambda *numbers: F.struct(*(n.alias(f"part_{name}") for n, name in zip(numbers, PARTS)))
     singles, pairs = [part(a, none, none), part(b, none, none)], [part(a, b, none), part(a, c, none), part(b, c, none)]

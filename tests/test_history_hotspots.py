@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from churnwise.operators.history import merge_delivery
-from churnwise.operators.hotspots import churn_hotspots
+from churnwise.operators.hotspots import churn_hotspots, combination_counts
 from churnwise.plans import history, tables
 from churnwise.schema import SCREENED
 
@@ -62,3 +62,15 @@ def test_hotspots_match_counting_every_combination(spark, request, which):
              (r["n_rows"], r["n_churned"], r["excess_pct"]) for r in churn_hotspots(df, columns).collect()}
     assert found.keys() == expected.keys() and expected
     assert all(found[key] == pytest.approx(value) for key, value in expected.items())
+
+
+def test_counting_combinations_states_each_attribute_once(spark, capsys):
+    columns = ["first", "second", "third", "fourth"]
+    df = spark.createDataFrame([(*"abcd", "Yes"), (*"abce", "No")], [*columns, "churn"])
+    attributes = [(column, value) for column, value in zip(columns, "abcd")]
+    counts = combination_counts(df, attributes, columns)
+    counts.explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("= d)") == 1
+    found = {(r["first"], r["second"], r["third"]): (r["n_rows"], r["n_churned"]) for r in counts.collect()}
+    assert len(found) == 14 and found[0, 1, 2] == (2, 1) and found[2, 3, -1] == (1, 1) and found[3, -1, -1] == (1, 1)
