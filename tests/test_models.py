@@ -122,3 +122,28 @@ def test_unseen_level_stops_scoring(store):
     rows = store.holdout().limit(5).withColumn("contract", F.lit("Three year"))
     with pytest.raises(Exception, match="outside the trained levels"):
         score_rows(store.levels(), store.trees("boosted"), rows).collect()
+
+
+def test_logistic_fits_balance_chances_and_labels(spark):
+    # Made-up rows; the last column never varies, and each fold is left out once.
+    random = np.random.default_rng(3)
+    x = np.column_stack([random.normal(50, 20, 900), random.integers(0, 2, 900), np.full(900, 7.0)])
+    y = (x[:, 0] / 20 + x[:, 1] + random.logistic(0, 1, 900) > 3).astype(float)
+    fold = np.arange(900) % 3
+    design = spark.createDataFrame([(a.tolist(), float(b), int(c)) for a, b, c in zip(x, y, fold)],
+                                   "features array<double>, label double, fold int").repartition(5)
+    fits = models.fit_logistic(design, [0, 1, 2], [None, 0, 1, 2])
+    for own, fit in fits.items():
+        used = fold != (-1 if own is None else own)
+        slope = x[used].T @ (y[used] - fit.probabilities(x[used])[0])
+        assert np.abs(slope).max() < 1e-6 and fit.weights[2] == pytest.approx(0, abs=1e-12)
+    direct = models.logistic_probability(fits[None], design).toPandas()
+    assert direct["probability_yes"].to_numpy() == pytest.approx(fits[None].probabilities(np.array(direct["features"].tolist()))[0])
+
+
+def test_logistic_fits_share_passes_and_shuffle_no_rows(spark, monkeypatch):
+    passes, step = [], models.newton_sums
+    monkeypatch.setattr(models, "newton_sums", lambda *given: passes.append(1) or step(*given))
+    design = spark.createDataFrame([([float(n % 7)], float(n % 3 == 0), n % 10) for n in range(300)],
+                                   "features array<double>, label double, fold int")
+    assert len(models.fit_logistic(design, [0], range(10))) == 10 and len(passes) < 10
