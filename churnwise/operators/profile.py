@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwise.functions.columns import is_blank_amount
+from churnwise.functions.columns import is_blank_amount, row_digest
 
 
 def quality_audit(raw: DataFrame, id_col: str = "customerID",
@@ -95,7 +95,8 @@ def preview(raw: DataFrame, n: int = 100, first: str = "customerID") -> DataFram
 
 def duplicate_ids(raw: DataFrame, id_col: str = "customerID") -> DataFrame:
     """Customer numbers on two or more rows, exact repeats told from conflicts."""
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rest = row_digest(raw, [c for c in raw.columns if c != id_col])
+    per_row = raw.select(id_col, rest.alias("_rest")).groupBy(id_col, "_rest").agg(F.count(F.lit(1)).alias("_copies"))
     per_id = per_row.groupBy(F.col(id_col).alias("customer_id")).agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"))

@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from churnwise.functions.columns import row_digest
 from churnwise.operators.describe import order_categories
 from churnwise.operators.evaluation import classify, confusion_matrix, score_drift
 from churnwise.sources.sinks import (latest_version, new_version_path, read_csv, read_csv_declared,
@@ -240,3 +241,11 @@ def test_outcomes_keep_upper_limits_in_their_band(spark):
     assert found == {"above 0.80": (1, 0, 0.0, 0.81, 0.0), "above 0.55": (1, 1, 100.0, 0.8, 10.0),
                      "above 0.30": (0, 0, None, None, 0.0), "up to 0.30": (1, 1, 100.0, 0.3, 0.0),
                      "unscored": (1, 1, 100.0, None, 2.5)}
+
+
+def test_row_digest_tells_rows_apart_as_grouping_does(spark):
+    rows = [(0.0, None, "a"), (-0.0, None, "a"), (0.0, "a", None), (None, "a", None), (0.0, "", "a"), (0.0, None, "a ")]
+    df = spark.createDataFrame(rows, "amount double, first string, second string")
+    digests = [r[0] for r in df.select(row_digest(df, df.columns)).collect()]
+    assert digests[0] == digests[1] and len(set(digests)) == 5 == df.distinct().count()
+    assert all(len(digest) == 16 for digest in digests)
