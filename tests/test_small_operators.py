@@ -6,8 +6,9 @@ import tempfile
 import pytest
 
 from churnwise.functions.columns import row_digest
-from churnwise.operators.describe import order_categories
+from churnwise.operators.describe import order_categories, revenue_bridge
 from churnwise.operators.evaluation import classify, confusion_matrix, score_drift
+from churnwise.operators.profile import duplicate_ids
 from churnwise.sources.sinks import (latest_version, new_version_path, read_csv, read_csv_declared,
                                      write_csv_replace, write_version)
 
@@ -249,3 +250,19 @@ def test_row_digest_tells_rows_apart_as_grouping_does(spark):
     digests = [r[0] for r in df.select(row_digest(df, df.columns)).collect()]
     assert digests[0] == digests[1] and len(set(digests)) == 5 == df.distinct().count()
     assert all(len(digest) == 16 for digest in digests)
+
+
+def test_repeats_are_compared_without_shuffling_whole_rows(spark, capsys):
+    # Made-up customers: one repeated exactly, one in conflict, one on a single row.
+    rows = [("1", "a", None, 5.0), ("1", "a", None, 5.0), ("2", "a", None, 5.0), ("2", None, "a", 5.0), ("3", "a", "b", 1.0)]
+    raw = spark.createDataFrame(rows, "customerID string, Contract string, Partner string, MonthlyCharges double")
+    found = duplicate_ids(raw)
+    assert sorted(map(tuple, found.collect())) == [("1", 2, 1, False), ("2", 2, 2, True)]
+    bridge = revenue_bridge(raw.where("customerID < 3"), raw.where("customerID > 1"))
+    assert {r["movement"]: float(r["amount"]) for r in bridge.collect() if r["amount"]} == {
+        "opening": 15.0, "closing": 11.0, "lost": -5.0, "new": 1.0}
+    for result in (found, bridge):
+        capsys.readouterr()
+        result.explain()
+        shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffles and not any("Partner" in line for line in shuffles)
