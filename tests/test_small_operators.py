@@ -266,3 +266,10 @@ def test_repeats_are_compared_without_shuffling_whole_rows(spark, capsys):
         result.explain()
         shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
         assert shuffles and not any("Partner" in line for line in shuffles)
+
+
+def test_written_csv_files_stay_bounded(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "t")
+    version = write_csv_replace(spark.range(0, 1_000_005, 1, 1), out)
+    assert len([name for name in os.listdir(version) if name.endswith(".csv")]) == 2
+    assert read_csv_declared(spark, out, "id long").count() == 1_000_005
