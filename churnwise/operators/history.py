@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.functions.columns import row_digest
 from churnwise.schema import ID, SHARED_ID
 
 VALIDITY = ["valid_from", "valid_to"]
@@ -21,9 +22,15 @@ def one_row_each(delivery: DataFrame, tracked: list[str]) -> tuple[DataFrame, Da
 
     The number that lines without a customer share is in neither.
     """
-    distinct = delivery.where(F.col(ID) != SHARED_ID).groupBy(ID, *tracked).agg(F.lit(1).alias("one"))
-    found = distinct.groupBy(ID).agg(F.count("*").alias("n_variants"), *(F.first(c).alias(c) for c in tracked))
-    return found.where("n_variants = 1").drop("n_variants"), found.where("n_variants > 1").select(ID)
+    own = delivery.where(F.col(ID) != SHARED_ID)
+
+    def range_of(values: Column) -> DataFrame:
+        return own.select(ID, values.alias("values")).groupBy(ID).agg(F.min("values").alias("least"), F.max("values").alias("most"))
+
+    # The rows of a customer agree if the least and the greatest are the same.
+    agree = F.col("least").eqNullSafe(F.col("most"))
+    return (range_of(F.struct(*tracked)).where(agree).select(ID, "least.*"),
+            range_of(row_digest(own, tracked)).where(~agree).select(ID))
 
 
 def merge_delivery(history: DataFrame, delivery: DataFrame, day: dt.date, tracked: list[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from churnwise.operators.history import merge_delivery
+from churnwise.operators.history import merge_delivery, one_row_each
 from churnwise.operators.hotspots import churn_hotspots, combination_counts
 from churnwise.plans import history, tables
 from churnwise.schema import SCREENED
@@ -74,3 +74,13 @@ def test_counting_combinations_states_each_attribute_once(spark, capsys):
     assert plan.count("= d)") == 1
     found = {(r["first"], r["second"], r["third"]): (r["n_rows"], r["n_churned"]) for r in counts.collect()}
     assert len(found) == 14 and found[0, 1, 2] == (2, 1) and found[2, 3, -1] == (1, 1) and found[3, -1, -1] == (1, 1)
+
+
+def test_customers_whose_rows_disagree_have_no_single_row(spark, capsys):
+    rows = [("same", "a", None), ("same", "a", None), ("apart", "a", None), ("apart", None, "a"), ("0000-UNREG", "a", "b")]
+    agreed, apart = one_row_each(spark.createDataFrame(rows, "customer_id string, contract string, partner string"), ["contract", "partner"])
+    assert [tuple(r) for r in agreed.collect()] == [("same", "a", None)] and [tuple(r) for r in apart.collect()] == [("apart",)]
+    for found in (agreed, apart):
+        capsys.readouterr()
+        found.explain()
+        assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
