@@ -6,6 +6,7 @@ covers every setting and fold, and the nightly path reproduces the holdout score
 """
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,25 @@ def test_tree_splits_where_the_labels_change():
     assert tree["feature"][0] == 0 and 140 <= tree["cut"][0] <= 200
 
 
+def test_rows_reach_their_leaves_and_share_conditions():
+    # Made-up rows, some with a missing value, in a number that fills no whole word of bits.
+    random = np.random.default_rng(8)
+    x = np.column_stack([random.normal(size=1003), random.integers(0, 2, (1003, 3))])
+    trees = ensembles.fit_forest(x, (x.sum(axis=1) + random.normal(size=1003) > 1).astype(float), 2, range(30), 4)
+    x[::50, 0] = np.nan
+    sums = ensembles.TreeSums(trees)
+    for found, count in zip(sums.probabilities(x, [30, 0, 7]), (30, 0, 7)):
+        assert found.tolist() == (sum((ensembles.tree_values(tree, x) for tree in trees[:count]), np.zeros(1003)) / max(1, count)).tolist()
+    splits = sum(child >= 0 for tree in trees for child in tree["child"])
+    assert len(sums.conditions(x)) <= 3 + ensembles.BINS < splits
+    assert len(ensembles.TreeSums([]).probabilities(x)[0]) == 1003
+
+
+def test_small_batches_are_scored_together():
+    batches = [pa.record_batch([pa.array(range(n))], names=["n"]) for n in (4, 0, 5, 3, 9, 1)]
+    assert [sum(map(len, rows)) for rows in models.joined_batches(iter(batches), 8)] == [9, 12, 1]
+
+
 def test_cross_validation_covers_every_setting_and_fold(store):
     for family in models.FAMILIES:
         cv = store.cv(family)
