@@ -61,3 +61,16 @@ def test_ordinary_rows_are_placed_without_a_global_sort(spark, monkeypatch):
     split = sampling.stratified_split(frame)
     assert sorted(map(tuple, split.groupBy("churn", "split").count().collect())) == [
         ("No", "holdout", 1125), ("No", "train", 2625), ("Yes", "holdout", 375), ("Yes", "train", 875)]
+
+
+def test_folds_shuffle_numbers_in_place_of_texts(spark, monkeypatch):
+    # Made-up rows that share customer numbers, so that their other columns decide the order.
+    texts = [None, "a", "b", "é"]
+    rows = [(str(n % 40), texts[n % 4], texts[n // 4 % 4], n % 3, texts[n // 16 % 4], "Yes" if n % 5 else "No") for n in range(700)]
+    frame = spark.createDataFrame(rows, "customer_id string, p string, q string, n int, r string, churn string")
+    levels, shuffled = {c: texts[1:] for c in "pqr"} | {"churn": ["No", "Yes"]}, []
+    place = sampling.class_positions
+    monkeypatch.setattr(sampling, "class_positions", lambda *given: shuffled.append(place(*given)) or shuffled[-1])
+    found, plain = (sampling.stratified_folds(frame, levels=given) for given in (levels, None))
+    assert [list(dict(placed.dtypes).values()).count("string") for placed in shuffled] == [2, 5]
+    assert found.schema.names == plain.schema.names and found.exceptAll(plain).isEmpty() and found.count() == 700
