@@ -301,3 +301,17 @@ def test_fingerprints_outlive_edits_of_copies_and_rare_languages(spark, nothing)
         fingerprints.fingerprint(F.col("a"), F.col("a_terms")), fingerprints.fingerprint(F.col("b"), F.col("b_terms")))).collect()]
     assert min(near[:2]) > 0.6 and near[2] < 0.1
     assert fingerprints.lexicon(nothing).first().terms == []
+
+
+def test_only_texts_with_companions_are_read_again(spark, folder):
+    # Made-up texts that share a long passage, too short a part to be alike, and two that differ in one word.
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    passage = [word() for _ in range(60)]
+    texts = [" ".join([*passage, *(word() for _ in range(90))]) for _ in range(60)]
+    texts.append(texts[0] + " more")
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table, folder).collect()}
+    assert found == {n: n % 60 for n in range(61)}
+    assert spark.read.parquet(f"{folder}/members").select("node").distinct().count() > 30
+    assert spark.read.parquet(f"{folder}/texts").count() < 10
