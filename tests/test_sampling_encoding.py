@@ -74,3 +74,27 @@ def test_folds_shuffle_numbers_in_place_of_texts(spark, monkeypatch):
     found, plain = (sampling.stratified_folds(frame, levels=given) for given in (levels, None))
     assert [list(dict(placed.dtypes).values()).count("string") for placed in shuffled] == [2, 5]
     assert found.schema.names == plain.schema.names and found.exceptAll(plain).isEmpty() and found.count() == 700
+
+
+def test_level_codes_are_compiled(spark):
+    texts = {c: [f"{c}{n}" for n in range(3)] for c in "abcdefghijklmnop"}
+    rows = spark.range(100).select(*(F.concat(F.lit(c), (F.col("id") % 3).cast("string")).alias(c) for c in texts))
+    packed, _ = sampling.level_codes(rows.columns, texts)
+    coded = rows.repartition(2).select(*packed)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = coded._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(packed) == 1 and "*(2) Project" in plan
+    with pytest.raises(Exception, match="without a level"):
+        rows.select(*sampling.level_codes(rows.columns, texts | {"a": ["a0", "a1"]})[0]).collect()
+
+
+def test_copies_are_numbered_in_their_fold(spark):
+    # Made-up rows; each customer number below 5 stands for 34 exact copies.
+    frame = spark.range(300).selectExpr("cast(if(id < 170, id % 5, id) as string) customer_id", "'No' churn")
+    found = sampling.stratified_folds(frame, numbered=True).groupBy("customer_id", "fold").agg(
+        F.sort_array(F.collect_list("copy")).alias("copies")).collect()
+    assert all(r["copies"] == list(range(len(r["copies"]))) for r in found)
+    assert max(len(r["copies"]) for r in found) == 4 and len(found) == 180
