@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators import ensembles, models
+from churnwise.operators import ensembles, models, sampling
 from churnwise.plans import modelling
 from churnwise.plans.modelling import ModelStore
 from churnwise.plans.scoring import score_rows
@@ -167,3 +167,22 @@ def test_logistic_fits_share_passes_and_shuffle_no_rows(spark, monkeypatch):
     design = spark.createDataFrame([([float(n % 7)], float(n % 3 == 0), n % 10) for n in range(300)],
                                    "features array<double>, label double, fold int")
     assert len(models.fit_logistic(design, [0], range(10))) == 10 and len(passes) < 10
+
+
+def test_numbered_rows_are_chosen_without_grouping_them(spark, monkeypatch):
+    # Made-up rows with many exact copies; those of customer 7 bring no number.
+    rows = spark.range(4000).selectExpr("cast(if(id < 2000, id % 50, id) as string) customer_id", "'No' churn")
+    design = sampling.stratified_folds(rows, numbered=True).selectExpr(
+        "customer_id", "array(cast(customer_id as double)) features", "1.0D label", "fold", "if(customer_id = '7', null, copy) copy")
+    plain, grouped, number = models.labelled_arrays(design.drop("copy"), 300), [], models.numbered_copies
+    monkeypatch.setattr(models, "numbered_copies", lambda *given: grouped.append(given[0].count()) or number(*given))
+    found = models.labelled_arrays(design, 300)
+    assert grouped == [40] and len(found[0]) == 300
+    assert all((a == b).all() for a, b in zip(found, plain))
+
+
+def test_boosted_settings_score_the_folds_in_one_pass(store, monkeypatch):
+    passes, score = [], models.score_groups
+    monkeypatch.setattr(models, "score_groups", lambda *given: passes.append(len(given[1])) or score(*given))
+    found = models.cross_validate(store.train_design(), store.levels(), models.boosted_settings((2, 4), (1, 2, 3)), folds=2, labelled_rows=200)
+    assert passes == [3] and len(found) == 12
